@@ -5,8 +5,7 @@ named after the table) and returns its result as a DataFrame. Jobs that store
 data (the campaign store, snapshots, layouts, stream state) write under the
 shared folder named by ``spark.checkpoint.dir``, each run in a fresh folder.
 
-The standard run reviews the campaign on 2024-06-15: demand is read from the
-four months before June, stock is taken at 00:00 that day. Every job also
+Jobs default to the standard run of ``clearstock.runs``; every job also
 accepts ``cfg`` to change any parameter.
 """
 
@@ -19,27 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from clearstock.config import CampaignConfig
 from clearstock.operators import checks, demand, hierarchy, ledger, sales, tiers
 from clearstock.plans import campaign, reports, sales_campaign
+from clearstock.runs import (
+    BACKDATED_RUN,
+    EARLY_YEAR_RUN,
+    REVIEW_DATE,
+    REVIEW_ITEM,
+    REVIEW_PAIR,
+    SLICE_MONTHS,
+    SLICE_YEAR,
+    STANDARD_RUN,
+)
 from clearstock.sources import loaders, store
 from clearstock.sources.paths import fresh_dir
 from clearstock.sources.tables import Tables, stream_path, table_path
 from clearstock.streaming import ledger_stock
 
-REVIEW_DATE = datetime(2024, 6, 15)
-STANDARD_RUN = CampaignConfig(run_date=REVIEW_DATE, as_of=REVIEW_DATE)
-# The item checked by hand in single-item jobs, and the second one of the pair
-# whose sales are compared.
-REVIEW_ITEM = "JT 0000001 MX"
-REVIEW_PAIR = ("JT 0000001 MX", "KIT 0000002")
-# A year and month range of consumption shown for the review item.
-SLICE_YEAR, SLICE_MONTHS = 2023, (6, 9)
-
-# Parameters of the alternative campaign runs.
-EARLY_YEAR_RUN = CampaignConfig(
-    run_date=datetime(2024, 3, 10), as_of=datetime(2024, 3, 10), rolling_window=True
-)
-BACKDATED_RUN = CampaignConfig(
-    currency="S", avg_months=6, as_of=datetime(2023, 12, 31, 23, 59, 59), run_date=REVIEW_DATE
-)
 SNAPSHOT_VIEW = "campaign_snapshot"
 
 

@@ -1,18 +1,20 @@
 """Reference SQL: DuckDB statements that state what a job returns.
 
-Each ``.sql`` file sits beside the code of the job it describes and is named
-after that job. The statements read the raw input tables, registered as views
-under their table names, and apply the same rules as the jobs; the tests run
-both and compare. They are specifications, not part of any job.
+The statements live beside the code they describe, in each package's
+``reference_sql`` module, and are keyed by job name. They read the raw input
+tables, registered as views under their table names, and apply the same rules
+as the jobs; the tests run both and compare. They are specifications, not part
+of any job.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from clearstock.operators.reference_sql import REFERENCE_SQL as OPERATOR_SQL
+from clearstock.plans.reference_sql import REFERENCE_SQL as PLAN_SQL
 
-PACKAGE_DIR = Path(__file__).resolve().parent
+ORDERED = frozenset({"tier_list", "campaign_group_list", "monthly_sales_sorted"})
 
 
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has a reference statement."""
-    return {path.stem: path.read_text() for path in sorted(PACKAGE_DIR.rglob("*.sql"))}
+    return {**OPERATOR_SQL, **PLAN_SQL}
