@@ -267,6 +267,12 @@ def item_movement_types(
     return ledger.item_movement_types(t.movements, t.movement_types, item_id, cfg.receipt_cutoff)
 
 
+def valued_ledger_lookup(spark: SparkSession, tables_dir: str, item_id: str = REVIEW_ITEM) -> DataFrame:
+    """The review item's rows of the valued ledger, every column passed through."""
+    t = _tables(spark, tables_dir)
+    return ledger.valued_ledger_lookup(ledger.valued_ledger(t.movements, t.prices), item_id)
+
+
 def described_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return ledger.described_movements(t.movements, t.movement_types)

@@ -93,21 +93,48 @@ def tier_width_violations(tiers: DataFrame) -> DataFrame:
     return width_violations(tiers, "tier_id", TIER_WIDTHS)
 
 
+def raise_on_violations(checks: list[tuple[str, DataFrame]], sample: int = 20) -> None:
+    """Run several checks as one Spark job; raise ``ValidationError`` listing what failed.
+
+    Each check is a label and a DataFrame of violations. Only a few examples of
+    each are brought to the driver.
+    """
+    parts = [
+        df.select(F.lit(label).alias("check"), F.to_json(F.struct(*df.columns)).alias("detail")).limit(sample)
+        for label, df in checks
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found: dict[str, list[str]] = {}
+    for row in union.collect():
+        found.setdefault(row["check"], []).append(row["detail"])
+    if found:
+        raise ValidationError("; ".join(f"{label}: {', '.join(details)}" for label, details in found.items()))
+
+
 def raise_if_any(violations: DataFrame, what: str, sample: int = 20) -> None:
     """Raise ``ValidationError`` listing a few violations, if there are any."""
-    found = violations.limit(sample).collect()
-    if found:
-        shown = "; ".join(", ".join(f"{k}={v!r}" for k, v in r.asDict().items()) for r in found)
-        raise ValidationError(f"{what}: {shown}")
+    raise_on_violations([(what, violations)], sample)
+
+
+def tier_checks(tiers: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Tier rows need a unique non-NULL id, the required values and fitting widths."""
+    return [
+        ("tier key violations", primary_key_violations(tiers, "tiers", ["tier_id"])),
+        ("tier rows missing required values", tier_null_violations(tiers)),
+        ("tier values too wide", tier_width_violations(tiers)),
+    ]
+
+
+def price_checks(prices: DataFrame) -> list[tuple[str, DataFrame]]:
+    """A price list holds at most one row per item."""
+    return [("price key violations", primary_key_violations(prices, "prices", ["item_id"]))]
 
 
 def validate_tiers(tiers: DataFrame) -> None:
-    """Tier rows must have a unique non-NULL id, the required values and fitting widths."""
-    raise_if_any(primary_key_violations(tiers, "tiers", ["tier_id"]), "tier key violations")
-    raise_if_any(tier_null_violations(tiers), "tier rows missing required values")
-    raise_if_any(tier_width_violations(tiers), "tier values too wide")
+    raise_on_violations(tier_checks(tiers))
 
 
 def validate_prices(prices: DataFrame) -> None:
-    """A price list must hold at most one row per item."""
-    raise_if_any(primary_key_violations(prices, "prices", ["item_id"]), "price key violations")
+    raise_on_violations(price_checks(prices))

@@ -263,3 +263,39 @@ def monthly_stock_positions(movements: DataFrame, cfg: CampaignConfig, through:
         F.col("stock").cast(T.DecimalType(28, 4)).alias("stock"),
         F.when(F.col("gap") == 0, F.col("n_movements")).otherwise(F.lit(0)).cast("bigint").alias("n_movements"),
     )
+
+
+def valued_ledger(movements: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every movement valued at list price: the signed quantity times the item's price.
+
+    Stands in for a valued-ledger view kept elsewhere. The price list is reduced
+    to one row per item first, so no movement is ever doubled.
+    """
+    rows = distinct_movements(movements)
+    unit = prices.groupBy("item_id").agg(F.max("net_price").alias("net_price"), F.count(F.lit(1)).alias("n"))
+    unit = unit.select(
+        "item_id",
+        F.when(F.col("n") > 1, F.raise_error(F.concat(F.lit("prices hold more than one row for item "), "item_id")))
+        .otherwise(F.col("net_price"))
+        .cast(T.DecimalType(14, 4))
+        .alias("net_price"),
+    )
+    signed = _signed(CampaignConfig()).cast(T.DecimalType(18, 4))
+    return rows.join(unit, "item_id", "left").select(
+        "movement_id",
+        "item_id",
+        blank_to_null("warehouse_id").alias("warehouse_id"),
+        blank_to_null("direction").alias("direction"),
+        "qty",
+        blank_to_null("status").alias("status"),
+        blank_to_null("movement_type").alias("movement_type"),
+        "moved_at",
+        signed.alias("signed_qty"),
+        "net_price",
+        (signed * F.col("net_price")).cast(T.DecimalType(33, 8)).alias("value"),
+    )
+
+
+def valued_ledger_lookup(view: DataFrame, item_id: str) -> DataFrame:
+    """One item's rows of a valued-ledger view, every column passed through."""
+    return view.where(F.col("item_id") == F.lit(item_id))

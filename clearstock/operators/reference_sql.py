@@ -15,6 +15,7 @@ CUTOFF = "TIMESTAMP '2023-01-01 00:00:00'"
 ITEM = f"'{REVIEW_ITEM}'"
 POSTED_F0 = "warehouse_id = 'F0' AND status <> '9' AND status <> ''"
 SIGNED = "CASE WHEN direction = 'S' THEN -qty ELSE qty END"
+SIGNED_M = "CASE WHEN m.direction = 'S' THEN -m.qty ELSE m.qty END"
 SALES_WINDOW = "issued_at BETWEEN TIMESTAMP '2024-02-01 00:00:00' AND TIMESTAMP '2024-05-31 00:00:00'"
 VALID_DOC = "status IS DISTINCT FROM '9' AND doc_type IN ('01', '03')"
 DEMAND_WINDOW = "year = 2024 AND month BETWEEN 2 AND 5"
@@ -305,8 +306,20 @@ FROM (SELECT DISTINCT movement_id, item_id, warehouse_id, direction, qty, moved_
       WHERE status <> '9' AND status <> '')
 GROUP BY item_id, NULLIF(warehouse_id, '')"""
 
+VALUED_LEDGER_LOOKUP_SQL = f"""
+SELECT m.movement_id, m.item_id, NULLIF(m.warehouse_id, '') AS warehouse_id, NULLIF(m.direction, '') AS direction,
+       m.qty, NULLIF(m.status, '') AS status, NULLIF(m.movement_type, '') AS movement_type, m.moved_at,
+       CAST({SIGNED_M} AS DECIMAL(18,4)) AS signed_qty,
+       p.net_price,
+       CAST(CAST({SIGNED_M} AS DECIMAL(18,4)) * p.net_price
+            AS DECIMAL(33,8)) AS value
+FROM (SELECT DISTINCT movement_id, item_id, warehouse_id, direction, qty, status, movement_type, moved_at
+      FROM movements WHERE item_id = {ITEM}) m
+LEFT JOIN prices p ON p.item_id = m.item_id"""
+
 REFERENCE_SQL.update(
     {
+        "valued_ledger_lookup": VALUED_LEDGER_LOOKUP_SQL,
         "load_movements": LOAD_MOVEMENTS_SQL,
         "load_consumption": LOAD_CONSUMPTION_SQL,
         "load_sales_docs": LOAD_SALES_DOCS_SQL,

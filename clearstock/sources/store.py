@@ -24,9 +24,11 @@ from pyspark.sql import types as T
 from clearstock.operators.checks import (
     ValidationError,
     campaign_width_violations,
+    price_checks,
     primary_key_violations,
     raise_if_any,
-    validate_prices,
+    raise_on_violations,
+    tier_checks,
     validate_tiers,
 )
 from clearstock.plans.campaign import conform_campaign
@@ -124,8 +126,12 @@ class CampaignStore(VersionedTable):
         """Freeze computed rows once, check keys and widths, and shape them for storing."""
         ensure_checkpoint_dir(self.spark)
         frozen = rows.checkpoint(eager=True)
-        raise_if_any(primary_key_violations(frozen, "campaign", ["item_id"]), "campaign key violations")
-        raise_if_any(campaign_width_violations(frozen), "campaign values too wide")
+        raise_on_violations(
+            [
+                ("campaign key violations", primary_key_violations(frozen, "campaign", ["item_id"])),
+                ("campaign values too wide", campaign_width_violations(frozen)),
+            ]
+        )
         return conform_campaign(frozen)
 
     def _write(self, conformed: DataFrame) -> str:
@@ -148,10 +154,11 @@ class CampaignStore(VersionedTable):
         Clearing and loading happen as one switch: until the new rows are
         completely written and valid, readers keep seeing the previous ones.
         """
-        if tiers is not None:
-            validate_tiers(tiers)
-        if prices is not None:
-            validate_prices(prices)
+        inputs = (tier_checks(tiers) if tiers is not None else []) + (
+            price_checks(prices) if prices is not None else []
+        )
+        if inputs:
+            raise_on_violations(inputs)
         part = self._write(self._prepared(rows))
         self.commit([part])
 

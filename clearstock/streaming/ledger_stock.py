@@ -86,7 +86,8 @@ def run_ledger_stock_stream(
     are read. Stopping at any point and calling it again neither loses nor
     repeats rows.
     """
-    reader = spark.readStream.schema(MOVEMENTS)
+    # Arriving files may land in sub-folders (one per delivery); look into them all.
+    reader = spark.readStream.schema(MOVEMENTS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     totals = running_stock(reader.parquet(source), cfg)
