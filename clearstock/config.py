@@ -59,6 +59,10 @@ class CampaignConfig:
     as_of: datetime | None = None
     # Let the consumption window cross a year boundary (compare year * 12 + month).
     rolling_window: bool = False
+    # Raw ledger and document files may repeat re-sent rows; tables written by
+    # the loaders hold each row once, and reading them with False saves the
+    # de-duplicating shuffle.
+    deduplicate: bool = True
 
     def __post_init__(self) -> None:
         for name in ("lookback_months", "avg_months"):

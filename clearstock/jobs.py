@@ -48,6 +48,18 @@ def excess_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignConfig =
     return campaign.excess_campaign(_tables(spark, tables_dir), cfg)
 
 
+def excess_campaign_loaded(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The campaign over freshly loaded fact tables, which hold every movement and document once.
+
+    The production path: the loaders remove re-sent copies once, and the
+    campaign then reads the loaded ledger without a de-duplicating shuffle.
+    Equal to ``excess_campaign``.
+    """
+    loaded = loaders.load_inputs(spark, tables_dir, fresh_dir(spark, "loads", "inputs"))
+    t = Tables(spark, tables_dir, paths=loaded)
+    return campaign.excess_campaign(t, cfg.replace(deduplicate=False))
+
+
 def excess_campaign_rolling(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = EARLY_YEAR_RUN) -> DataFrame:
     """The campaign early in the year, with a demand window that crosses into last year."""
     return campaign.excess_campaign(_tables(spark, tables_dir), cfg)
@@ -181,9 +193,9 @@ def sales_window(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STA
     return sales.sales_window(_tables(spark, tables_dir).sales_docs, cfg)
 
 
-def sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_detail(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return sales.sales_detail(t.sales_docs, t.sales_doc_lines)
+    return sales.sales_detail(t.sales_docs, t.sales_doc_lines, cfg)
 
 
 def converted_sales_lines(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
@@ -267,15 +279,17 @@ def item_movement_types(
     return ledger.item_movement_types(t.movements, t.movement_types, item_id, cfg.receipt_cutoff)
 
 
-def valued_ledger_lookup(spark: SparkSession, tables_dir: str, item_id: str = REVIEW_ITEM) -> DataFrame:
+def valued_ledger_lookup(
+    spark: SparkSession, tables_dir: str, item_id: str = REVIEW_ITEM, cfg: CampaignConfig = STANDARD_RUN
+) -> DataFrame:
     """The review item's rows of the valued ledger, every column passed through."""
     t = _tables(spark, tables_dir)
-    return ledger.valued_ledger_lookup(ledger.valued_ledger(t.movements, t.prices), item_id)
+    return ledger.valued_ledger_lookup(ledger.valued_ledger(t.movements, t.prices, cfg), item_id)
 
 
-def described_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def described_movements(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return ledger.described_movements(t.movements, t.movement_types)
+    return ledger.described_movements(t.movements, t.movement_types, cfg)
 
 
 def stock_reconciliation(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clearstock.config import CampaignConfig
+from clearstock.config import DEFAULT_CONFIG, CampaignConfig
 from clearstock.functions.codes import not_void, posted
 from clearstock.functions.dates import month_key, ts_literal
 from clearstock.functions.numbers import signed_quantity
@@ -45,9 +45,14 @@ def _signed(cfg: CampaignConfig) -> Column:
     return signed_quantity(F.col("direction"), F.col("qty"), cfg.outbound)
 
 
-def distinct_movements(movements: DataFrame, columns=MOVEMENT_COLUMNS) -> DataFrame:
-    """One row per movement: re-sent copies are equal rows and collapse."""
-    return movements.select(*columns).distinct()
+def distinct_movements(movements: DataFrame, columns=MOVEMENT_COLUMNS, deduplicate: bool = True) -> DataFrame:
+    """One row per movement: re-sent copies are equal rows and collapse.
+
+    With ``deduplicate=False`` (a ledger already loaded once per movement) the
+    rows pass through and no shuffle is spent.
+    """
+    rows = movements.select(*columns)
+    return rows.distinct() if deduplicate else rows
 
 
 def posted_movements(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
@@ -56,7 +61,9 @@ def posted_movements(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
     Exact warehouse match ('F0 ' is another code); a NULL or empty status is not
     posted; void rows are dropped.
     """
-    rows = distinct_movements(movements.where(_posted_filter(cfg, cfg.as_of_moment)))
+    rows = distinct_movements(
+        movements.where(_posted_filter(cfg, cfg.as_of_moment)), deduplicate=cfg.deduplicate
+    )
     return rows.select(
         "movement_id",
         "item_id",
@@ -72,7 +79,7 @@ def posted_movements(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
 def signed_movements(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
     """Every movement with its signed quantity: outflows negative, all else inflow."""
     rows = distinct_movements(
-        movements, ("movement_id", "item_id", "warehouse_id", "direction", "qty")
+        movements, ("movement_id", "item_id", "warehouse_id", "direction", "qty"), cfg.deduplicate
     )
     return rows.select(
         "movement_id",
@@ -87,6 +94,7 @@ def stock_as_of(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
     rows = distinct_movements(
         movements.where(_posted_filter(cfg, cfg.as_of_moment)),
         ("movement_id", "item_id", "direction", "qty"),
+        cfg.deduplicate,
     )
     return rows.groupBy("item_id").agg(F.sum(_signed(cfg)).alias("stock"))
 
@@ -125,16 +133,15 @@ def ledger_position(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
         F.col("moved_at") <= ts_literal(cfg.as_of_moment)
     )
     receipt = F.col("movement_type").isin(*cfg.receipt_types)
-    rows = (
-        movements.where((F.col("warehouse_id") == F.lit(cfg.warehouse)) & (counted | receipt))
-        .select(
-            "movement_id",
-            "item_id",
+    rows = distinct_movements(
+        movements.where((F.col("warehouse_id") == F.lit(cfg.warehouse)) & (counted | receipt)),
+        (
+            F.col("movement_id"),
+            F.col("item_id"),
             F.when(counted, _signed(cfg)).alias("signed_qty"),
-            counted.alias("counted"),
             F.when(receipt, F.col("moved_at")).alias("receipt_at"),
-        )
-        .distinct()
+        ),
+        cfg.deduplicate,
     )
     return rows.groupBy("item_id").agg(
         F.sum("signed_qty").cast(T.DecimalType(28, 4)).alias("stock"),
@@ -155,9 +162,11 @@ def recently_received_items(movements: DataFrame, cfg: CampaignConfig) -> DataFr
     )
 
 
-def described_movements(movements: DataFrame, movement_types: DataFrame) -> DataFrame:
+def described_movements(
+    movements: DataFrame, movement_types: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Every movement with its type name; movements of unknown type drop out."""
-    rows = distinct_movements(movements)
+    rows = distinct_movements(movements, deduplicate=cfg.deduplicate)
     return rows.join(movement_types, "movement_type", "inner").select(
         "movement_id",
         "item_id",
@@ -202,7 +211,7 @@ def balance_lookup(balances: DataFrame, item_id: str) -> DataFrame:
 def stock_reconciliation(movements: DataFrame, balances: DataFrame, cfg: CampaignConfig) -> DataFrame:
     """Items whose stored warehouse balance differs from the ledger's stock over all dates."""
     rows = distinct_movements(
-        movements.where(_posted_filter(cfg, None)), ("movement_id", "item_id", "direction", "qty")
+        movements.where(_posted_filter(cfg, None)), ("movement_id", "item_id", "direction", "qty"), cfg.deduplicate
     )
     ledger = rows.groupBy("item_id").agg(F.sum(_signed(cfg)).alias("ledger_stock"))
     stored = current_stock(balances, cfg).withColumnRenamed("stock", "balance_stock")
@@ -227,7 +236,9 @@ def monthly_stock_positions(movements: DataFrame, cfg: CampaignConfig, through:
     end_index = through.year * 12 + through.month - 1
     month_index = F.year("moved_at") * 12 + F.month("moved_at") - 1
     rows = distinct_movements(
-        movements.where(_posted_filter(cfg, None)), ("movement_id", "item_id", "direction", "qty", "moved_at")
+        movements.where(_posted_filter(cfg, None)),
+        ("movement_id", "item_id", "direction", "qty", "moved_at"),
+        cfg.deduplicate,
     )
     monthly = (
         rows.where(month_index <= F.lit(end_index))
@@ -265,13 +276,13 @@ def monthly_stock_positions(movements: DataFrame, cfg: CampaignConfig, through:
     )
 
 
-def valued_ledger(movements: DataFrame, prices: DataFrame) -> DataFrame:
+def valued_ledger(movements: DataFrame, prices: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every movement valued at list price: the signed quantity times the item's price.
 
     Stands in for a valued-ledger view kept elsewhere. The price list is reduced
     to one row per item first, so no movement is ever doubled.
     """
-    rows = distinct_movements(movements)
+    rows = distinct_movements(movements, deduplicate=cfg.deduplicate)
     unit = prices.groupBy("item_id").agg(F.max("net_price").alias("net_price"), F.count(F.lit(1)).alias("n"))
     unit = unit.select(
         "item_id",
@@ -280,7 +291,7 @@ def valued_ledger(movements: DataFrame, prices: DataFrame) -> DataFrame:
         .cast(T.DecimalType(14, 4))
         .alias("net_price"),
     )
-    signed = _signed(CampaignConfig()).cast(T.DecimalType(18, 4))
+    signed = _signed(cfg).cast(T.DecimalType(18, 4))
     return rows.join(unit, "item_id", "left").select(
         "movement_id",
         "item_id",

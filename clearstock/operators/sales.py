@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clearstock.config import CampaignConfig
+from clearstock.config import DEFAULT_CONFIG, CampaignConfig
 from clearstock.functions.codes import not_void
 from clearstock.functions.dates import month_key, ts_literal
 from clearstock.functions.numbers import convert_currency
@@ -27,14 +27,16 @@ DOC_COLUMNS = ("doc_type", "series", "doc_no", "issued_at", "status", "currency"
 LINE_COLUMNS = ("doc_type", "series", "doc_no", "line_no", "item_id", "qty", "net_amount")
 
 
-def distinct_docs(sales_docs: DataFrame) -> DataFrame:
+def distinct_docs(sales_docs: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per document; repeated headers are exact copies."""
-    return sales_docs.select(*DOC_COLUMNS).repartition(*DOC_KEY).distinct()
+    docs = sales_docs.select(*DOC_COLUMNS)
+    return docs.repartition(*DOC_KEY).distinct() if deduplicate else docs
 
 
-def distinct_lines(sales_doc_lines: DataFrame) -> DataFrame:
+def distinct_lines(sales_doc_lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per document line; repeated lines are exact copies."""
-    return sales_doc_lines.select(*LINE_COLUMNS).repartition(*DOC_KEY).distinct()
+    lines = sales_doc_lines.select(*LINE_COLUMNS)
+    return lines.repartition(*DOC_KEY).distinct() if deduplicate else lines
 
 
 def _clean_docs(docs: DataFrame) -> DataFrame:
@@ -63,18 +65,20 @@ def _window_filter(cfg: CampaignConfig):
 
 def valid_sales_docs(sales_docs: DataFrame, cfg: CampaignConfig) -> DataFrame:
     """Non-void documents of the chosen types; a missing status counts as valid."""
-    return _clean_docs(distinct_docs(sales_docs.where(_valid_filter(cfg))))
+    return _clean_docs(distinct_docs(sales_docs.where(_valid_filter(cfg)), cfg.deduplicate))
 
 
 def sales_window(sales_docs: DataFrame, cfg: CampaignConfig) -> DataFrame:
     """Documents issued in the sales window, any type or status."""
-    return _clean_docs(distinct_docs(sales_docs.where(_window_filter(cfg))))
+    return _clean_docs(distinct_docs(sales_docs.where(_window_filter(cfg)), cfg.deduplicate))
 
 
-def sales_detail(sales_docs: DataFrame, sales_doc_lines: DataFrame) -> DataFrame:
+def sales_detail(
+    sales_docs: DataFrame, sales_doc_lines: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Document lines with their header; lines without a header drop out."""
-    docs = _clean_docs(distinct_docs(sales_docs))
-    lines = distinct_lines(sales_doc_lines)
+    docs = _clean_docs(distinct_docs(sales_docs, cfg.deduplicate))
+    lines = distinct_lines(sales_doc_lines, cfg.deduplicate)
     return lines.join(docs, list(DOC_KEY), "inner").select(
         "doc_type",
         "series",
@@ -98,7 +102,7 @@ def _amount(cfg: CampaignConfig):
 
 def converted_sales_lines(sales_docs: DataFrame, sales_doc_lines: DataFrame, cfg: CampaignConfig) -> DataFrame:
     """Each line's net amount in the report currency, rounded line by line."""
-    return sales_detail(sales_docs, sales_doc_lines).select(
+    return sales_detail(sales_docs, sales_doc_lines, cfg).select(
         "doc_type", "series", "doc_no", "line_no", "item_id", "qty", _amount(cfg).alias("amount")
     )
 
@@ -110,11 +114,11 @@ def qualifying_lines(
     item_ids: Iterable[str] | None = None,
 ) -> DataFrame:
     """Lines of valid documents in the sales window, with converted amount and month."""
-    docs = _clean_docs(distinct_docs(sales_docs.where(_valid_filter(cfg) & _window_filter(cfg))))
+    docs = _clean_docs(distinct_docs(sales_docs.where(_valid_filter(cfg) & _window_filter(cfg)), cfg.deduplicate))
     lines = sales_doc_lines
     if item_ids is not None:
         lines = lines.where(F.col("item_id").isin(*list(item_ids)))
-    lines = distinct_lines(lines)
+    lines = distinct_lines(lines, cfg.deduplicate)
     return lines.join(docs, list(DOC_KEY), "inner").select(
         "item_id",
         month_key(F.col("issued_at")).alias("month"),

@@ -246,6 +246,7 @@ FROM campaign GROUP BY group_id, tier_id"""
 REFERENCE_SQL = {
     "excess_campaign": EXCESS_CAMPAIGN_SQL,
     "conform_campaign": EXCESS_CAMPAIGN_SQL,
+    "excess_campaign_loaded": EXCESS_CAMPAIGN_SQL,
     "campaign_refresh": EXCESS_CAMPAIGN_SQL,
     "campaign_load": EXCESS_CAMPAIGN_SQL,
     "campaign_session_table": EXCESS_CAMPAIGN_SQL,

@@ -57,13 +57,20 @@ def blank_codes_to_null(df: DataFrame, table: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one folder, each read lazily with its declared schema."""
+    """The input tables of one folder, each read lazily with its declared schema.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``paths`` places single tables elsewhere, such as fact tables written by the
+    loaders next to dimension tables left where they are.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.paths = dict(paths or {})
 
     def read(self, name: str) -> DataFrame:
+        if name in self.paths:
+            return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.paths[name])
         return read_table(self.spark, self.tables_dir, name)
 
     @cached_property
