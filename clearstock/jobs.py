@@ -21,6 +21,7 @@ from clearstock.plans import campaign, reports, sales_campaign
 from clearstock.runs import (
     BACKDATED_RUN,
     EARLY_YEAR_RUN,
+    PREVIOUS_RUN,
     REVIEW_DATE,
     REVIEW_ITEM,
     REVIEW_PAIR,
@@ -152,6 +153,22 @@ def campaign_groups(spark: SparkSession, tables_dir: str, cfg: CampaignConfig =
     return hierarchy.campaign_groups(_tables(spark, tables_dir).product_groups, cfg)
 
 
+def campaign_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    previous: CampaignConfig = PREVIOUS_RUN,
+    cfg: CampaignConfig = STANDARD_RUN,
+) -> DataFrame:
+    """Items that entered, left or changed tier since the previous monthly review."""
+    t = _tables(spark, tables_dir)
+    return reports.campaign_changes(campaign.excess_campaign(t, previous), campaign.excess_campaign(t, cfg))
+
+
+def stock_age_profile(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Campaign stock and excess per group by months since the last receipt."""
+    return reports.stock_age_profile(campaign.excess_campaign(_tables(spark, tables_dir), cfg), cfg)
+
+
 # Sales-driven campaign --------------------------------------------------------
 
 

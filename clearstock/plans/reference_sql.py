@@ -243,7 +243,47 @@ EXCESS_VALUE_BY_GROUP_TIER_SQL = over_campaign(
 FROM campaign GROUP BY group_id, tier_id"""
 )
 
+CAMPAIGN_CHANGES_SQL = f"""
+WITH prev AS ({stored_campaign("TIMESTAMP '2024-05-15 00:00:00'", "year = 2024 AND month BETWEEN 1 AND 4", 4)}),
+cur AS ({EXCESS_CAMPAIGN_SQL})
+SELECT COALESCE(p.item_id, c.item_id) AS item_id, p.tier_id AS previous_tier_id, c.tier_id,
+       p.excess_qty AS previous_excess_qty, c.excess_qty,
+       CAST(COALESCE(c.excess_qty, 0) - COALESCE(p.excess_qty, 0) AS DECIMAL(13,2)) AS excess_change,
+       CASE WHEN p.item_id IS NULL THEN 'entered'
+            WHEN c.item_id IS NULL THEN 'left'
+            WHEN p.tier_id IS NOT DISTINCT FROM c.tier_id THEN 'same tier'
+            WHEN p.tier_id IS NULL THEN 'tiered'
+            WHEN c.tier_id IS NULL THEN 'untiered'
+            ELSE 'tier changed' END AS change
+FROM prev p FULL OUTER JOIN cur c ON p.item_id = c.item_id"""
+
+# Whole months from the last receipt to the as-of instant (2024-06-15 00:00), by
+# the 31-day rule of months_between: no fraction when both fall on the same day
+# of the month (the 15th is never a month's last day, the rule's other case).
+AGE_MONTHS = """floor(
+  (2024 - year(last_receipt_at)) * 12 + (6 - month(last_receipt_at))
+  + CASE WHEN day(last_receipt_at) = 15
+         THEN 0
+         ELSE ((15 - 1) * 86400.0 - ((day(last_receipt_at) - 1) * 86400.0
+               + epoch(last_receipt_at) - epoch(date_trunc('day', last_receipt_at)))) / (31 * 86400.0)
+    END)"""
+
+STOCK_AGE_PROFILE_SQL = over_campaign(
+    f"""SELECT group_id,
+       CASE WHEN last_receipt_at IS NULL THEN 'never received'
+            WHEN {AGE_MONTHS} < 0 THEN 'received after as-of date'
+            WHEN {AGE_MONTHS} BETWEEN 0 AND 5 THEN '0-5 months'
+            WHEN {AGE_MONTHS} BETWEEN 6 AND 11 THEN '6-11 months'
+            WHEN {AGE_MONTHS} BETWEEN 12 AND 23 THEN '12-23 months'
+            ELSE '24+ months' END AS age_bucket,
+       CAST(COUNT(*) AS BIGINT) AS n_items, CAST(SUM(stock) AS DECIMAL(22,2)) AS stock,
+       CAST(SUM(excess_qty) AS DECIMAL(22,2)) AS excess_qty, CAST(SUM(excess_value) AS DECIMAL(24,4)) AS excess_value
+FROM campaign GROUP BY ALL"""
+)
+
 REFERENCE_SQL = {
+    "campaign_changes": CAMPAIGN_CHANGES_SQL,
+    "stock_age_profile": STOCK_AGE_PROFILE_SQL,
     "excess_campaign": EXCESS_CAMPAIGN_SQL,
     "conform_campaign": EXCESS_CAMPAIGN_SQL,
     "excess_campaign_loaded": EXCESS_CAMPAIGN_SQL,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clearstock.config import CampaignConfig
+from clearstock.functions.dates import ts_literal
 from clearstock.functions.numbers import dec
 from clearstock.operators.ledger import current_stock
 from clearstock.operators.sales import average_sales
@@ -80,3 +81,68 @@ def item_demand_comparison(t: Tables, cfg: CampaignConfig) -> DataFrame:
             F.coalesce("avg_sales_amount", zero).cast(T.DecimalType(14, 2)).alias("avg_sales_amount"),
         )
     )
+
+
+AGE_BUCKETS = ((0, 5, "0-5 months"), (6, 11, "6-11 months"), (12, 23, "12-23 months"), (24, None, "24+ months"))
+
+
+def campaign_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """How each item's place in the campaign changed between two runs.
+
+    ``change`` is 'entered' or 'left' the campaign, 'tiered' or 'untiered', 'tier
+    changed' or 'same tier'. Both runs hold one row per item, so the full outer
+    join by item is one-to-one.
+    """
+    prev = previous.select(
+        "item_id",
+        F.col("tier_id").alias("previous_tier_id"),
+        F.col("excess_qty").alias("previous_excess_qty"),
+        F.lit(True).alias("in_previous"),
+    )
+    cur = current.select("item_id", "tier_id", "excess_qty", F.lit(True).alias("in_current"))
+    both = prev.join(cur, "item_id", "full_outer")
+    change = (
+        F.when(F.col("in_previous").isNull(), F.lit("entered"))
+        .when(F.col("in_current").isNull(), F.lit("left"))
+        .when(F.col("previous_tier_id").eqNullSafe(F.col("tier_id")), F.lit("same tier"))
+        .when(F.col("previous_tier_id").isNull(), F.lit("tiered"))
+        .when(F.col("tier_id").isNull(), F.lit("untiered"))
+        .otherwise(F.lit("tier changed"))
+    )
+    zero = dec("0.00")
+    return both.select(
+        "item_id",
+        "previous_tier_id",
+        "tier_id",
+        "previous_excess_qty",
+        "excess_qty",
+        (F.coalesce("excess_qty", zero) - F.coalesce("previous_excess_qty", zero))
+        .cast(T.DecimalType(13, 2))
+        .alias("excess_change"),
+        change.alias("change"),
+    )
+
+
+def stock_age_profile(campaign: DataFrame, cfg: CampaignConfig) -> DataFrame:
+    """Campaign stock and excess per product group and months since the last receipt.
+
+    Whole months from the last receipt to ``as_of``; items never received, and
+    items whose last receipt is later than ``as_of``, form buckets of their own.
+    """
+    months = F.floor(F.months_between(ts_literal(cfg.as_of_moment), F.col("last_receipt_at"), roundOff=False))
+    bucket = F.when(F.col("last_receipt_at").isNull(), F.lit("never received")).when(
+        months < 0, F.lit("received after as-of date")
+    )
+    for low, high, label in AGE_BUCKETS:
+        cond = months >= low if high is None else months.between(low, high)
+        bucket = bucket.when(cond, F.lit(label))
+    return (
+        campaign.withColumn("age_bucket", bucket)
+        .groupBy("group_id", "age_bucket")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_items"),
+            F.sum("stock").cast(T.DecimalType(22, 2)).alias("stock"),
+            F.sum("excess_qty").cast(T.DecimalType(22, 2)).alias("excess_qty"),
+            F.sum("excess_value").cast(T.DecimalType(24, 4)).alias("excess_value"),
+        )
+    )

@@ -21,6 +21,10 @@ EARLY_YEAR_RUN = CampaignConfig(run_date=EARLY_YEAR_DATE, as_of=EARLY_YEAR_DATE,
 BACKDATED_AS_OF = datetime(2023, 12, 31, 23, 59, 59)
 BACKDATED_RUN = CampaignConfig(currency="S", avg_months=6, as_of=BACKDATED_AS_OF, run_date=REVIEW_DATE)
 
+# The previous monthly review, for comparing campaigns run a month apart.
+PREVIOUS_REVIEW_DATE = datetime(2024, 5, 15)
+PREVIOUS_RUN = CampaignConfig(run_date=PREVIOUS_REVIEW_DATE, as_of=PREVIOUS_REVIEW_DATE)
+
 # The item checked by hand in single-item jobs, and the pair whose sales are compared.
 REVIEW_ITEM = "JT 0000001 MX"
 REVIEW_PAIR = ("JT 0000001 MX", "KIT 0000002")

@@ -74,3 +74,58 @@ def test_result_does_not_depend_on_partitioning(spark, name):
     for other in results[1:]:
         ok, why = same_rows(other, results[0])
         assert ok, why
+
+
+def _tree(plan: str) -> list[tuple[int, str]]:
+    """(depth, node) pairs of the plan tree, in printed order."""
+    nodes = []
+    for line in plan.split("\n\n")[0].splitlines()[1:]:
+        stripped = line.lstrip(" :|+-")
+        if not stripped:
+            continue
+        nodes.append((len(line) - len(stripped), stripped))
+    return nodes
+
+
+FACT_TABLES = ("movements", "consumption", "sales_docs", "sales_doc_lines")
+
+
+def _streamed_source(nodes, details, i):
+    """Follow the streamed (first) child down from node i to the first aggregate or scan."""
+    for _, node in nodes[i + 1 :]:
+        if node.startswith("HashAggregate"):
+            return "aggregate"
+        if node.startswith("Scan parquet"):
+            block = details.get(f"{node[node.index('('):]} Scan parquet", "")
+            location = next((ln for ln in block.splitlines() if ln.startswith("Location")), "")
+            return location.rsplit("/", 1)[-1].split(".parquet")[0]
+    return ""
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["excess_campaign", "sales_excess_campaign", "stock_reconciliation", "monthly_stock_positions", "last_receipt"],
+)
+def test_no_raw_fact_rows_are_shuffled_by_item(spark, name):
+    """A busy item must never send its raw ledger or sales rows to one task.
+
+    Every shuffle keyed by item alone carries aggregated rows, or rows of a
+    table that already holds one row per item.
+    """
+    plan = plan_text(getattr(jobs, name)(spark, str(data_dir() / "sf0.01")))
+    details = {
+        block.strip().split("\n")[0].strip(): block
+        for block in plan.split("\n\n")[1:]
+        if block.strip().startswith("(")
+    }
+    nodes = _tree(plan)
+    checked = 0
+    for i, (_, node) in enumerate(nodes):
+        if not node.startswith("Exchange"):
+            continue
+        block = details.get(f"{node[node.index('('):]} Exchange", "")
+        arguments = [ln for ln in block.splitlines() if ln.startswith("Arguments")]
+        if arguments and "hashpartitioning(item_id#" in arguments[0] and arguments[0].count("#") == 1:
+            assert _streamed_source(nodes, details, i) not in FACT_TABLES, (name, node)
+            checked += 1
+    assert checked >= 1
