@@ -35,7 +35,7 @@ from clearstock.plans.campaign import conform_campaign
 from clearstock.schemas import CAMPAIGN, CAMPAIGN_NAMES, TIERS
 from clearstock.sources.paths import ensure_checkpoint_dir
 
-MANIFEST_SCHEMA = "version long, parts array<string>"
+MANIFEST_SCHEMA = "version long, parts array<string>, tag string"
 CLUSTER_ORDER = ("group_id", "tier_id", "line_id", "item_id")
 
 
@@ -69,7 +69,7 @@ class VersionedTable:
         self.schema = schema
         self.manifest = f"{self.root}/_manifest"
 
-    def _latest_parts(self) -> list[str] | None:
+    def _latest(self):
         try:
             rows = (
                 self.spark.read.schema(MANIFEST_SCHEMA)
@@ -80,7 +80,16 @@ class VersionedTable:
             )
         except AnalysisException:
             return None
-        return list(rows[0]["parts"]) if rows else None
+        return rows[0] if rows else None
+
+    def _latest_parts(self) -> list[str] | None:
+        latest = self._latest()
+        return list(latest["parts"]) if latest is not None else None
+
+    def current_tag(self) -> str | None:
+        """The tag the current version was committed with, if any."""
+        latest = self._latest()
+        return latest["tag"] if latest is not None else None
 
     def exists(self) -> bool:
         return self._latest_parts() is not None
@@ -88,23 +97,32 @@ class VersionedTable:
     def new_part(self) -> str:
         return f"{self.root}/parts/{uuid.uuid4().hex}"
 
-    def read_part(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
+    def read_parts(self, paths: list[str]) -> DataFrame:
+        """All parts in one scan."""
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame:
         parts = self._latest_parts() or []
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        result = self.read_part(parts[0])
-        for path in parts[1:]:
-            result = result.unionByName(self.read_part(path))
-        return result
+        return self.read_parts(parts)
 
-    def commit(self, parts: list[str]) -> None:
+    def commit(self, parts: list[str], tag: str | None = None) -> None:
         """Make ``parts`` the current version; a single small append."""
-        row = [(time.time_ns(), parts)]
+        row = [(time.time_ns(), parts, tag)]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
 
+    def write_part(self, rows: DataFrame) -> str:
+        part = self.new_part()
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(part)
+        return part
+
+    def compact(self) -> None:
+        """Rewrite the current parts as one, so reads stay a single small scan after many loads."""
+        parts = self.current_parts()
+        if len(parts) > 1:
+            self.commit([self.write_part(self.read())], self.current_tag())
+
     def current_parts(self) -> list[str]:
         return self._latest_parts() or []
 
@@ -115,8 +133,17 @@ class CampaignStore(VersionedTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, CAMPAIGN)
 
-    def read_part(self, path: str) -> DataFrame:
-        return read_clustered(self.spark, path)
+    def read_parts(self, paths: list[str]) -> DataFrame:
+        """One scan per part: each part is its own group-partitioned folder."""
+        result = read_clustered(self.spark, paths[0])
+        for path in paths[1:]:
+            result = result.unionByName(read_clustered(self.spark, path))
+        return result
+
+    def write_part(self, rows: DataFrame) -> str:
+        part = self.new_part()
+        write_clustered(rows, part)
+        return part
 
     def clear(self) -> None:
         """Remove every row; the table and its schema stay."""
@@ -134,18 +161,13 @@ class CampaignStore(VersionedTable):
         )
         return conform_campaign(frozen)
 
-    def _write(self, conformed: DataFrame) -> str:
-        part = self.new_part()
-        write_clustered(conformed, part)
-        return part
-
     def load(self, rows: DataFrame) -> None:
         """Append computed campaign rows; fail without change if any item is already stored."""
         conformed = self._prepared(rows)
         stored = self.read().select("item_id")
         clash = conformed.select("item_id").join(stored, "item_id", "left_semi")
         raise_if_any(clash, "items already stored")
-        part = self._write(conformed)
+        part = self.write_part(conformed)
         self.commit(self.current_parts() + [part])
 
     def refresh(self, rows: DataFrame, tiers: DataFrame | None = None, prices: DataFrame | None = None) -> None:
@@ -159,7 +181,7 @@ class CampaignStore(VersionedTable):
         )
         if inputs:
             raise_on_violations(inputs)
-        part = self._write(self._prepared(rows))
+        part = self.write_part(self._prepared(rows))
         self.commit([part])
 
 
@@ -171,10 +193,8 @@ def create_tier_table(spark: SparkSession, tiers: DataFrame, root: str) -> DataF
     """
     validate_tiers(tiers)
     table = VersionedTable(spark, root, TIERS)
-    part = table.new_part()
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TIERS.fields]
-    tiers.select(*columns).write.mode("overwrite").parquet(part)
-    table.commit([part])
+    table.commit([table.write_part(tiers.select(*columns))])
     return table.read()
 
 

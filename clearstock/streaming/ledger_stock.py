@@ -26,6 +26,7 @@ from clearstock.config import DEFAULT_CONFIG, CampaignConfig
 from clearstock.functions.codes import posted
 from clearstock.functions.numbers import signed_quantity
 from clearstock.schemas import MOVEMENTS
+from clearstock.sources.store import VersionedTable
 from clearstock.sources.tables import blank_to_null
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -109,14 +110,56 @@ def run_ledger_stock_stream(
     query.awaitTermination()
 
 
-def read_ledger_stock(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stock table: per (item, warehouse) the totals of the newest batch that changed them."""
+def _snapshots(spark: SparkSession, table_path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{table_path.rstrip('/')}_snapshots", STOCK_SCHEMA)
+
+
+def _batches(spark: SparkSession, table_path: str) -> DataFrame | None:
     schema = T.StructType(STOCK_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     try:
-        batches = spark.read.schema(schema).parquet(table_path)
+        return spark.read.schema(schema).parquet(table_path)
     except AnalysisException:
+        return None
+
+
+def read_ledger_stock(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stock table: per (item, warehouse) the totals of the newest batch that changed them.
+
+    Reads the latest compacted snapshot, if any, and only the batch folders
+    written after it (pruned by the batch-id partition column).
+    """
+    snapshots = _snapshots(spark, table_path)
+    tag = snapshots.current_tag()
+    upto = int(tag) if tag is not None else -1
+    parts = []
+    if upto >= 0:
+        parts.append(snapshots.read().withColumn("batch_id", F.lit(upto).cast("long")))
+    batches = _batches(spark, table_path)
+    if batches is not None:
+        parts.append(batches.where(F.col("batch_id") > F.lit(upto)))
+    if not parts:
         return spark.createDataFrame([], STOCK_SCHEMA)
-    latest = batches.groupBy(*KEY).agg(
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*KEY).agg(
         F.max_by(F.struct("stock", "n_movements", "last_moved_at"), F.col("batch_id")).alias("row")
     )
     return latest.select(*KEY, "row.stock", "row.n_movements", "row.last_moved_at")
+
+
+def compact_ledger_stock(spark: SparkSession, table_path: str) -> None:
+    """Fold every batch folder written so far into one snapshot.
+
+    A long-running stream leaves one folder per micro-batch; after compaction a
+    read scans the snapshot plus the batches that came later. The snapshot is
+    switched in through a manifest, so readers never see it half written, and
+    batch folders are left in place for the stream.
+    """
+    batches = _batches(spark, table_path)
+    if batches is None:
+        return
+    newest = batches.agg(F.max("batch_id").alias("newest")).first()["newest"]
+    if newest is None:
+        return
+    snapshots = _snapshots(spark, table_path)
+    current = read_ledger_stock(spark, table_path)
+    snapshots.commit([snapshots.write_part(current)], str(newest))

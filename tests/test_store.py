@@ -55,6 +55,20 @@ def test_load_twice_fails_and_keeps_first_load(spark, scratch):
     assert store.read().count() == 0
 
 
+def test_loads_append_parts_and_compaction_keeps_rows(spark, scratch):
+    t = golden_tables(spark)
+    rows = campaign_rows(t, RUN)
+    store = CampaignStore(spark, scratch)
+    store.load(rows.where("item_id < 'E'"))
+    store.load(rows.where("item_id >= 'E'"))
+    assert len(store.current_parts()) == 2
+    expected = rows_of(excess_campaign(t, RUN))
+    assert same_rows(rows_of(store.read()), expected)[0]
+    store.compact()
+    assert len(store.current_parts()) == 1
+    assert same_rows(rows_of(store.read()), expected)[0]
+
+
 def test_failed_refresh_leaves_previous_rows(spark, scratch):
     t = golden_tables(spark)
     store = CampaignStore(spark, scratch)

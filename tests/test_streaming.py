@@ -7,7 +7,12 @@ from decimal import Decimal
 
 from clearstock.config import CampaignConfig
 from clearstock.schemas import MOVEMENTS
-from clearstock.streaming.ledger_stock import read_ledger_stock, run_ledger_stock_stream, running_stock
+from clearstock.streaming.ledger_stock import (
+    compact_ledger_stock,
+    read_ledger_stock,
+    run_ledger_stock_stream,
+    running_stock,
+)
 from conftest import data_dir
 from helpers import same_rows
 
@@ -48,6 +53,7 @@ def test_batches_resent_late_rows_and_restart(spark, scratch):
     ]
     _write_batch(spark, source, "b1", first)
     run_ledger_stock_stream(spark, source, table, checkpoint, CFG)
+    compact_ledger_stock(spark, table)
     second = [
         _row(1, "A", "F0", "I", "10", "1", "2024-01-01"),
         _row(7, "A", "F0", "I", None, "1", "2024-02-01"),
@@ -58,6 +64,8 @@ def test_batches_resent_late_rows_and_restart(spark, scratch):
     run_ledger_stock_stream(spark, source, table, checkpoint, CFG)
     run_ledger_stock_stream(spark, source, table, checkpoint, CFG)
     got = [tuple(r) for r in read_ledger_stock(spark, table).collect()]
+    compact_ledger_stock(spark, table)
+    assert same_rows([tuple(r) for r in read_ledger_stock(spark, table).collect()], got)[0]
     expected = [
         ("A", "F0", Decimal("8"), 4, datetime(2024, 2, 1)),
         ("B", None, Decimal("7"), 1, datetime(2024, 1, 4)),
