@@ -1,7 +1,9 @@
 """Clearance tiers: bands of months of cover and the range joins that use them.
 
-The tier table is keyed by a three-digit id, so it holds at most 1,999 rows;
-that bound is what lets the bands be broadcast to every task of a range join.
+The tier table is keyed by a unique three-digit id, so a valid one holds at most
+1,999 rows; that bound is what lets the bands be broadcast to every task of a
+range join. ``tier_bands`` checks the tier table first (one small Spark job), so
+an invalid or oversized table is refused rather than broadcast.
 """
 
 from __future__ import annotations
@@ -11,17 +13,21 @@ from pyspark.sql import functions as F
 
 from clearstock.config import CampaignConfig
 from clearstock.functions.dates import ts_literal
+from clearstock.operators.checks import validate_tiers
 
 BAND_COLUMNS = ("tier_id", "tier_name", "min_months", "discount", "bonus", "band_from", "band_to")
 
 
-def tier_bands(tiers: DataFrame, cfg: CampaignConfig) -> DataFrame:
+def tier_bands(tiers: DataFrame, cfg: CampaignConfig, validate: bool = True) -> DataFrame:
     """Thresholds as closed ranges: from each threshold to one less than the next.
 
     Ordered by threshold and then id; the last band ends at ``open_band_end``.
     With equal thresholds every tier but the highest id gets an empty band, so the
-    highest id wins.
+    highest id wins. Unless ``validate`` is False, the tier rows are checked first
+    (unique non-NULL three-digit ids, required values, widths).
     """
+    if validate:
+        validate_tiers(tiers)
     order = Window.orderBy(F.col("min_months"), F.col("tier_id"))
     return tiers.select(
         "tier_id",

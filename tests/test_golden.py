@@ -131,3 +131,12 @@ def test_duplicate_price_fails_instead_of_doubling(spark):
     prices = t.prices.unionByName(spark.createDataFrame([("A", Decimal("3"))], t.prices.schema))
     with pytest.raises(Exception, match="more than one row"):
         excess_campaign(golden_tables(spark, prices=prices), RUN).collect()
+
+
+def test_invalid_tier_table_is_refused_before_broadcast(spark):
+    t = golden_tables(spark)
+    tiers = t.tiers.unionByName(
+        spark.createDataFrame([(1, 48, "Again", None, Decimal("1.00"))], t.tiers.schema)
+    )
+    with pytest.raises(Exception, match="tier key violations"):
+        excess_campaign(golden_tables(spark, tiers=tiers), RUN)
