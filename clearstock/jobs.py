@@ -79,21 +79,28 @@ def excess_campaign_item(
 
 
 def item_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue item with its product line and group; unknown lines or groups leave NULL names."""
     t = _tables(spark, tables_dir)
     return hierarchy.item_hierarchy(t.products, t.product_lines, t.product_groups)
 
 
 def item_position(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Per catalogue item: group, stock at the as-of date, average demand and last receipt.
+
+    Missing stock and demand read as zero.
+    """
     return campaign.item_position(_tables(spark, tables_dir), cfg).select(
         "item_id", "group_id", "stock", "avg_qty", "last_receipt_at"
     )
 
 
 def in_scope_items(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Items of the campaign's groups that hold positive stock."""
     return campaign.in_scope_items(_tables(spark, tables_dir), cfg).select("item_id", "group_id", "stock")
 
 
 def attach_list_price(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Each in-scope item's list price, NULL without one; fails if the price list repeats an item."""
     t = _tables(spark, tables_dir)
     checks.validate_prices(t.prices)
     scope = campaign.in_scope_items(t, cfg).select("item_id")
@@ -101,6 +108,7 @@ def attach_list_price(spark: SparkSession, tables_dir: str, cfg: CampaignConfig
 
 
 def projected_demand(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Each in-scope item's demand over 12, 24 and 36 months."""
     scope = campaign.in_scope_items(_tables(spark, tables_dir), cfg)
     return campaign.with_projections(scope, cfg).select(
         "item_id", "avg_qty", *[f"demand_{h}m" for h in cfg.horizons]
@@ -108,16 +116,19 @@ def projected_demand(spark: SparkSession, tables_dir: str, cfg: CampaignConfig =
 
 
 def months_of_cover(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Months of cover per in-scope item, demand floored at 0.01."""
     scope = campaign.in_scope_items(_tables(spark, tables_dir), cfg)
     return campaign.with_cover(scope, cfg).select("item_id", "stock", "avg_qty", "cover_months")
 
 
 def excess_quantity(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Stock beyond twelve months of demand per in-scope item, never negative."""
     scope = campaign.in_scope_items(_tables(spark, tables_dir), cfg)
     return campaign.with_excess_qty(campaign.with_projections(scope, cfg), cfg).select("item_id", "excess_qty")
 
 
 def excess_value(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The excess of each in-scope item valued at its list price."""
     t = _tables(spark, tables_dir)
     priced = campaign.attach_list_price(campaign.in_scope_items(t, cfg), t.prices)
     return campaign.with_excess(campaign.with_projections(priced, cfg), cfg).select(
@@ -126,6 +137,7 @@ def excess_value(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STA
 
 
 def assign_tier(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The tier each in-scope item's whole months of cover earn, blank after a recent receipt."""
     t = _tables(spark, tables_dir)
     covered = campaign.with_cover(campaign.in_scope_items(t, cfg), cfg)
     return tiers.assign_tier(covered, tiers.tier_bands(t.tiers, cfg), cfg).select(
@@ -134,6 +146,7 @@ def assign_tier(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STAN
 
 
 def match_tier_exact(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Items whose unfloored cover lies inside a tier band, with that tier."""
     t = _tables(spark, tables_dir)
     covered = campaign.with_cover(campaign.in_scope_items(t, cfg), cfg)
     return tiers.match_tier_exact(covered, tiers.tier_bands(t.tiers, cfg)).select(
@@ -142,14 +155,17 @@ def match_tier_exact(spark: SparkSession, tables_dir: str, cfg: CampaignConfig =
 
 
 def tier_bands(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Tier thresholds turned into closed month ranges."""
     return tiers.tier_bands(_tables(spark, tables_dir).tiers, cfg)
 
 
 def tier_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier names and ids in id order."""
     return tiers.tier_list(_tables(spark, tables_dir).tiers)
 
 
 def campaign_groups(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The product groups the campaign covers."""
     return hierarchy.campaign_groups(_tables(spark, tables_dir).product_groups, cfg)
 
 
@@ -173,15 +189,18 @@ def stock_age_profile(spark: SparkSession, tables_dir: str, cfg: CampaignConfig
 
 
 def sales_excess_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The sales-driven variant of the campaign."""
     return sales_campaign.sales_excess_campaign(_tables(spark, tables_dir), cfg)
 
 
 def exclude_recently_received(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """In-scope items without a non-void purchase receipt since the cutoff."""
     t = _tables(spark, tables_dir)
     return sales_campaign.exclude_recently_received(campaign.in_scope_items(t, cfg), t, cfg).select("item_id")
 
 
 def months_of_cover_unfloored(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Cover from sales demand as the sales-driven campaign computes it."""
     return sales_campaign.sales_cover(_tables(spark, tables_dir), cfg).select(
         "item_id", "stock", "avg_qty", "cover_months"
     )
@@ -191,46 +210,56 @@ def months_of_cover_unfloored(spark: SparkSession, tables_dir: str, cfg: Campaig
 
 
 def consumption_window(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Consumption rows of the demand window."""
     return demand.consumption_window(_tables(spark, tables_dir).consumption, cfg)
 
 
 def consumption_slice(spark: SparkSession, tables_dir: str, item_id: str = REVIEW_ITEM) -> DataFrame:
+    """The review item's consumption for a year and month range, with a zero amount."""
     return demand.consumption_slice(_tables(spark, tables_dir).consumption, item_id, SLICE_YEAR, *SLICE_MONTHS)
 
 
 def average_consumption(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Average monthly consumption per item over the demand window."""
     return demand.average_consumption(_tables(spark, tables_dir).consumption, cfg)
 
 
 def valid_sales_docs(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Non-void invoices and retail receipts."""
     return sales.valid_sales_docs(_tables(spark, tables_dir).sales_docs, cfg)
 
 
 def sales_window(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Sales documents issued in the sales window."""
     return sales.sales_window(_tables(spark, tables_dir).sales_docs, cfg)
 
 
 def sales_detail(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Sales document lines with their headers."""
     t = _tables(spark, tables_dir)
     return sales.sales_detail(t.sales_docs, t.sales_doc_lines, cfg)
 
 
 def converted_sales_lines(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Each sales line's amount in the report currency, rounded line by line."""
     t = _tables(spark, tables_dir)
     return sales.converted_sales_lines(t.sales_docs, t.sales_doc_lines, cfg)
 
 
 def monthly_sales(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Sold quantity and converted amount per item and month over the sales window."""
     t = _tables(spark, tables_dir)
     return sales.monthly_sales(t.sales_docs, t.sales_doc_lines, cfg)
 
 
 def monthly_sales_sorted(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Monthly sales in item and month order."""
     t = _tables(spark, tables_dir)
     return sales.monthly_sales_sorted(t.sales_docs, t.sales_doc_lines, cfg)
 
 
 def average_sales(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Average monthly sold quantity and amount per item."""
     t = _tables(spark, tables_dir)
     return sales.average_sales(t.sales_docs, t.sales_doc_lines, cfg)
 
@@ -255,36 +284,44 @@ def item_sales_average_all_docs(
 
 
 def posted_movements(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Posted main-warehouse movements up to the as-of date."""
     return ledger.posted_movements(_tables(spark, tables_dir).movements, cfg)
 
 
 def signed_movements(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Every movement with its signed quantity."""
     return ledger.signed_movements(_tables(spark, tables_dir).movements, cfg)
 
 
 def stock_as_of(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Main-warehouse stock per item at the as-of date, from the ledger."""
     return ledger.stock_as_of(_tables(spark, tables_dir).movements, cfg)
 
 
 def current_stock(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Stored main-warehouse balances summed per item."""
     return ledger.current_stock(_tables(spark, tables_dir).balances, cfg)
 
 
 def balance_lookup(spark: SparkSession, tables_dir: str, item_id: str = REVIEW_ITEM) -> DataFrame:
+    """The review item's stored balances in every warehouse."""
     return ledger.balance_lookup(_tables(spark, tables_dir).balances, item_id)
 
 
 def last_receipt(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Each item's latest main-warehouse purchase or production receipt."""
     return ledger.last_receipt(_tables(spark, tables_dir).movements, cfg)
 
 
 def item_last_receipt(
     spark: SparkSession, tables_dir: str, item_id: str = REVIEW_ITEM, cfg: CampaignConfig = STANDARD_RUN
 ) -> DataFrame:
+    """The review item's latest main-warehouse receipt date."""
     return ledger.item_last_receipt(_tables(spark, tables_dir).movements, cfg, item_id)
 
 
 def recently_received_items(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Items with a non-void purchase receipt since the cutoff, any warehouse."""
     return ledger.recently_received_items(_tables(spark, tables_dir).movements, cfg)
 
 
@@ -305,11 +342,13 @@ def valued_ledger_lookup(
 
 
 def described_movements(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Every movement with its type name; movements of unknown type drop out."""
     t = _tables(spark, tables_dir)
     return ledger.described_movements(t.movements, t.movement_types, cfg)
 
 
 def stock_reconciliation(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Items whose stored main-warehouse balance differs from the ledger's stock."""
     t = _tables(spark, tables_dir)
     return ledger.stock_reconciliation(t.movements, t.balances, cfg)
 
@@ -322,6 +361,7 @@ def monthly_stock_positions(
 
 
 def item_demand_comparison(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Per in-scope item: ledger against stored stock, consumption against sales demand."""
     return reports.item_demand_comparison(_tables(spark, tables_dir), cfg)
 
 
@@ -329,6 +369,7 @@ def item_demand_comparison(spark: SparkSession, tables_dir: str, cfg: CampaignCo
 
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL or repeated keys in the keyed input tables."""
     t = _tables(spark, tables_dir)
     names = (
         "tiers",
@@ -345,14 +386,17 @@ def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tier_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier rows missing a threshold, name or bonus."""
     return checks.tier_null_violations(_tables(spark, tables_dir).tiers)
 
 
 def campaign_width_violations(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Campaign values too long or too large for the stored campaign table."""
     return checks.campaign_width_violations(campaign.campaign_rows(_tables(spark, tables_dir), cfg))
 
 
 def conform_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The computed campaign shaped into the stored columns and scales."""
     return campaign.conform_campaign(campaign.campaign_rows(_tables(spark, tables_dir), cfg))
 
 
@@ -360,20 +404,24 @@ def conform_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignConfig =
 
 
 def load_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw ledger into a clean table: declared types, empty codes as NULL, copies removed."""
     return loaders.load_movements(spark, table_path(tables_dir, "movements"), fresh_dir(spark, "loads", "movements"))
 
 
 def load_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load monthly consumption into a typed table, every row kept."""
     return loaders.load_consumption(
         spark, table_path(tables_dir, "consumption"), fresh_dir(spark, "loads", "consumption")
     )
 
 
 def load_sales_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load sales headers into a clean table, one row per document."""
     return loaders.load_sales_docs(spark, table_path(tables_dir, "sales_docs"), fresh_dir(spark, "loads", "sales_docs"))
 
 
 def load_sales_doc_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load sales lines into a clean table, one row per line."""
     return loaders.load_sales_doc_lines(
         spark, table_path(tables_dir, "sales_doc_lines"), fresh_dir(spark, "loads", "sales_doc_lines")
     )
@@ -383,6 +431,7 @@ def load_sales_doc_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _refreshed_store(spark: SparkSession, tables_dir: str, cfg: CampaignConfig) -> store.CampaignStore:
+    """A new campaign store holding a validated refresh of the campaign."""
     t = _tables(spark, tables_dir)
     campaign_store = store.CampaignStore(spark, fresh_dir(spark, "stores", "campaign"))
     campaign_store.refresh(campaign.campaign_rows(t, cfg), tiers=t.tiers, prices=t.prices)
@@ -406,22 +455,27 @@ def campaign_load(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = ST
 def campaign_lookup(
     spark: SparkSession, tables_dir: str, item_id: str = REVIEW_ITEM, cfg: CampaignConfig = STANDARD_RUN
 ) -> DataFrame:
+    """The review item's row of the stored campaign, after a refresh."""
     return reports.campaign_lookup(_refreshed_store(spark, tables_dir, cfg).read(), item_id)
 
 
 def campaign_untiered(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Stored campaign rows without a tier, after a refresh."""
     return reports.campaign_untiered(_refreshed_store(spark, tables_dir, cfg).read())
 
 
 def campaign_group_list(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Distinct groups of the stored campaign by id, after a refresh."""
     return reports.campaign_group_list(_refreshed_store(spark, tables_dir, cfg).read())
 
 
 def campaign_report(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The stored campaign without excess value and last receipt date, after a refresh."""
     return reports.campaign_report(_refreshed_store(spark, tables_dir, cfg).read())
 
 
 def excess_value_by_group_tier(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Items, stock, excess and value per group and tier of the stored campaign, after a refresh."""
     return reports.excess_value_by_group_tier(_refreshed_store(spark, tables_dir, cfg).read())
 
 
