@@ -20,6 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if not root:
+        # A folder set on the running context with setCheckpointDir serves the same purpose.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set: point it at a folder every executor can "
