@@ -338,7 +338,7 @@ def valued_ledger_lookup(
 ) -> DataFrame:
     """The review item's rows of the valued ledger, every column passed through."""
     t = _tables(spark, tables_dir)
-    return ledger.valued_ledger_lookup(ledger.valued_ledger(t.movements, t.prices, cfg), item_id)
+    return ledger.valued_ledger_lookup(ledger.valued_ledger(t.movements, t.prices, cfg, item_id=item_id), item_id)
 
 
 def described_movements(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:

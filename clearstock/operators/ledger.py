@@ -276,21 +276,32 @@ def monthly_stock_positions(movements: DataFrame, cfg: CampaignConfig, through:
     )
 
 
-def valued_ledger(movements: DataFrame, prices: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
+def valued_ledger(
+    movements: DataFrame,
+    prices: DataFrame,
+    cfg: CampaignConfig = DEFAULT_CONFIG,
+    item_id: str | None = None,
+) -> DataFrame:
     """Every movement valued at list price: the signed quantity times the item's price.
 
-    Stands in for a valued-ledger view kept elsewhere. The price list is reduced
-    to one row per item first, so no movement is ever doubled.
+    Stands in for a valued-ledger view kept elsewhere. The price list must hold
+    one row per item, so no movement is ever doubled; a small Spark job checks
+    that first and raises otherwise. The join then takes the price rows as they
+    are, leaving two plain shuffled inputs that adaptive execution can split when
+    one item holds a large share of the ledger. With ``item_id`` only that item
+    is valued, and its single price row is broadcast.
     """
+    if item_id is not None:
+        movements = movements.where(F.col("item_id") == F.lit(item_id))
+        prices = prices.where(F.col("item_id") == F.lit(item_id))
+    repeated = prices.groupBy("item_id").count().where(F.col("count") > 1).select("item_id").limit(1).collect()
+    if repeated:
+        raise ValueError(f"prices hold more than one row for item {repeated[0].item_id!r}")
+    unit = prices.select("item_id", F.col("net_price").cast(T.DecimalType(14, 4)).alias("net_price"))
+    # One item id leaves at most one price row after the check above.
+    if item_id is not None:
+        unit = F.broadcast(unit)
     rows = distinct_movements(movements, deduplicate=cfg.deduplicate)
-    unit = prices.groupBy("item_id").agg(F.max("net_price").alias("net_price"), F.count(F.lit(1)).alias("n"))
-    unit = unit.select(
-        "item_id",
-        F.when(F.col("n") > 1, F.raise_error(F.concat(F.lit("prices hold more than one row for item "), "item_id")))
-        .otherwise(F.col("net_price"))
-        .cast(T.DecimalType(14, 4))
-        .alias("net_price"),
-    )
     signed = _signed(cfg).cast(T.DecimalType(18, 4))
     return rows.join(unit, "item_id", "left").select(
         "movement_id",

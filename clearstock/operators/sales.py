@@ -1,10 +1,12 @@
 """Sales-driven demand: documents, lines, currency conversion and averages.
 
-Headers and lines are both de-duplicated (re-sent documents repeat exactly)
-after being hash-partitioned on the document key, so the de-duplication and
-the header-to-line join share one shuffle per side. Lines cannot be filtered by
-date themselves; the header filters shrink the join, and Spark's runtime
-filters can prune the line scan from them.
+Headers and lines are both de-duplicated (re-sent documents repeat exactly) by
+hashing the whole row, so no document, however many lines it has, lands in a
+single task. The header-to-line join that follows is then a plain join of two
+shuffled inputs: Spark broadcasts the headers when their measured size allows,
+and otherwise adaptive execution can split a document with very many lines
+across tasks. Lines cannot be filtered by date themselves; the header filters
+shrink the join, and Spark's runtime filters can prune the line scan from them.
 """
 
 from __future__ import annotations
@@ -30,13 +32,13 @@ LINE_COLUMNS = ("doc_type", "series", "doc_no", "line_no", "item_id", "qty", "ne
 def distinct_docs(sales_docs: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per document; repeated headers are exact copies."""
     docs = sales_docs.select(*DOC_COLUMNS)
-    return docs.repartition(*DOC_KEY).distinct() if deduplicate else docs
+    return docs.distinct() if deduplicate else docs
 
 
 def distinct_lines(sales_doc_lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per document line; repeated lines are exact copies."""
     lines = sales_doc_lines.select(*LINE_COLUMNS)
-    return lines.repartition(*DOC_KEY).distinct() if deduplicate else lines
+    return lines.distinct() if deduplicate else lines
 
 
 def _clean_docs(docs: DataFrame) -> DataFrame:

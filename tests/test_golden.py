@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from clearstock.config import CampaignConfig
+from clearstock.operators.ledger import valued_ledger
 from clearstock.operators.sales import average_sales
 from clearstock.plans.campaign import excess_campaign
 from clearstock.plans.sales_campaign import sales_excess_campaign
@@ -131,6 +132,9 @@ def test_duplicate_price_fails_instead_of_doubling(spark):
     prices = t.prices.unionByName(spark.createDataFrame([("A", Decimal("3"))], t.prices.schema))
     with pytest.raises(Exception, match="more than one row"):
         excess_campaign(golden_tables(spark, prices=prices), RUN).collect()
+    with pytest.raises(ValueError, match="more than one row for item 'A'"):
+        valued_ledger(t.movements, prices, RUN)
+    assert valued_ledger(t.movements, prices, RUN, item_id="B").count() == 1
 
 
 def test_invalid_tier_table_is_refused_before_broadcast(spark):
