@@ -180,6 +180,29 @@ def campaign_changes(
     return reports.campaign_changes(campaign.excess_campaign(t, previous), campaign.excess_campaign(t, cfg))
 
 
+def campaign_version_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    previous: CampaignConfig = PREVIOUS_RUN,
+    cfg: CampaignConfig = STANDARD_RUN,
+) -> DataFrame:
+    """What changed in the stored campaign between its last two refreshes.
+
+    A fresh store is refreshed for the previous review and then for the current
+    one, each version tagged with its review date; the report compares the two
+    stored versions read back through the store's manifest, as a monthly review
+    would, instead of recomputing the previous run.
+    """
+    t = _tables(spark, tables_dir)
+    campaign_store = store.CampaignStore(spark, fresh_dir(spark, "stores", "campaign"))
+    for run in (previous, cfg):
+        campaign_store.refresh(
+            campaign.campaign_rows(t, run), tiers=t.tiers, prices=t.prices, tag=run.as_of_moment.date().isoformat()
+        )
+    older, newer = campaign_store.latest_versions(2)
+    return reports.campaign_changes(campaign_store.read_version(older), campaign_store.read_version(newer))
+
+
 def stock_age_profile(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     """Campaign stock and excess per group by months since the last receipt."""
     return reports.stock_age_profile(campaign.excess_campaign(_tables(spark, tables_dir), cfg), cfg)

@@ -283,6 +283,7 @@ FROM campaign GROUP BY ALL"""
 
 REFERENCE_SQL = {
     "campaign_changes": CAMPAIGN_CHANGES_SQL,
+    "campaign_version_changes": CAMPAIGN_CHANGES_SQL,
     "stock_age_profile": STOCK_AGE_PROFILE_SQL,
     "excess_campaign": EXCESS_CAMPAIGN_SQL,
     "conform_campaign": EXCESS_CAMPAIGN_SQL,

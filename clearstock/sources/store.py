@@ -94,6 +94,35 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._latest_parts() is not None
 
+    def history(self) -> DataFrame:
+        """Every committed version, oldest first: version, number of parts and tag."""
+        return (
+            self.spark.read.schema(MANIFEST_SCHEMA)
+            .parquet(self.manifest)
+            .select("version", F.size("parts").alias("n_parts"), "tag")
+            .orderBy("version")
+        )
+
+    def latest_versions(self, n: int) -> list[int]:
+        """The numbers of the last ``n`` committed versions, oldest first."""
+        rows = self.history().orderBy(F.desc("version")).limit(n).collect()
+        return sorted(row["version"] for row in rows)
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows as they were at a committed version; the parts of older versions are never rewritten."""
+        rows = (
+            self.spark.read.schema(MANIFEST_SCHEMA)
+            .parquet(self.manifest)
+            .where(F.col("version") == F.lit(version))
+            .collect()
+        )
+        if not rows:
+            raise KeyError(f"no committed version {version} in {self.root}")
+        parts = list(rows[0]["parts"])
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.read_parts(parts)
+
     def new_part(self) -> str:
         return f"{self.root}/parts/{uuid.uuid4().hex}"
 
@@ -170,11 +199,19 @@ class CampaignStore(VersionedTable):
         part = self.write_part(conformed)
         self.commit(self.current_parts() + [part])
 
-    def refresh(self, rows: DataFrame, tiers: DataFrame | None = None, prices: DataFrame | None = None) -> None:
+    def refresh(
+        self,
+        rows: DataFrame,
+        tiers: DataFrame | None = None,
+        prices: DataFrame | None = None,
+        tag: str | None = None,
+    ) -> None:
         """Replace the stored rows with freshly computed ones, after validating inputs and rows.
 
         Clearing and loading happen as one switch: until the new rows are
-        completely written and valid, readers keep seeing the previous ones.
+        completely written and valid, readers keep seeing the previous ones,
+        and the previous version stays readable with ``read_version``. ``tag``
+        labels the new version, for instance with the review date.
         """
         inputs = (tier_checks(tiers) if tiers is not None else []) + (
             price_checks(prices) if prices is not None else []
@@ -182,7 +219,7 @@ class CampaignStore(VersionedTable):
         if inputs:
             raise_on_violations(inputs)
         part = self.write_part(self._prepared(rows))
-        self.commit([part])
+        self.commit([part], tag)
 
 
 def create_tier_table(spark: SparkSession, tiers: DataFrame, root: str) -> DataFrame:

@@ -80,6 +80,25 @@ def test_failed_refresh_leaves_previous_rows(spark, scratch):
     assert same_rows(rows_of(store.read()), before)[0]
 
 
+def test_earlier_versions_stay_readable_after_refreshes(spark, scratch):
+    t = golden_tables(spark)
+    later = CampaignConfig(run_date=datetime(2024, 1, 9), as_of=datetime(2024, 1, 9))
+    store = CampaignStore(spark, scratch)
+    store.refresh(campaign_rows(t, RUN), tiers=t.tiers, prices=t.prices, tag="2023-10-09")
+    store.refresh(campaign_rows(t, later), tiers=t.tiers, prices=t.prices, tag="2024-01-09")
+    dup_prices = t.prices.unionByName(spark.createDataFrame([("A", Decimal("3"))], t.prices.schema))
+    with pytest.raises(ValidationError):
+        store.refresh(campaign_rows(t, later), tiers=t.tiers, prices=dup_prices, tag="refused")
+    history = store.history().collect()
+    assert [(r.n_parts, r.tag) for r in history] == [(1, "2023-10-09"), (1, "2024-01-09")]
+    older, newer = store.latest_versions(2)
+    assert (older, newer) == (history[0].version, history[1].version)
+    assert same_rows(rows_of(store.read_version(older)), rows_of(excess_campaign(t, RUN)))[0]
+    assert same_rows(rows_of(store.read_version(newer)), rows_of(excess_campaign(t, later)))[0]
+    with pytest.raises(KeyError):
+        store.read_version(older - 1)
+
+
 def test_cover_too_large_for_storage_fails_the_load(spark, scratch):
     t = golden_tables(spark)
     huge = spark.createDataFrame(
