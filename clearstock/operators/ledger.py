@@ -162,6 +162,40 @@ def recently_received_items(movements: DataFrame, cfg: CampaignConfig) -> DataFr
     )
 
 
+def stock_and_recent_receipt(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
+    """Stock at ``as_of`` in the warehouse, and whether a blocking receipt came since the cutoff.
+
+    The rules of ``stock_as_of`` and ``recently_received_items`` read from one
+    ledger scan: each row carries a flag per rule, and rows matching either are
+    de-duplicated once (a re-sent copy has the same flags as its original, so
+    copies still collapse). ``stock`` is NULL for an item with no counted row;
+    ``recently_received`` is true when the item had a blocking receipt in any
+    warehouse.
+    """
+    counted = _posted_filter(cfg, cfg.as_of_moment)
+    recent = (
+        F.col("movement_type").isin(*cfg.blocking_types)
+        & (F.col("moved_at") >= ts_literal(cfg.receipt_cutoff))
+        & not_void(F.col("status"), cfg.void_status)
+    )
+    rows = distinct_movements(
+        movements.where(counted | recent),
+        (
+            F.col("movement_id"),
+            F.col("item_id"),
+            F.col("direction"),
+            F.col("qty"),
+            F.coalesce(counted, F.lit(False)).alias("counted"),
+            F.coalesce(recent, F.lit(False)).alias("recent"),
+        ),
+        cfg.deduplicate,
+    )
+    return rows.groupBy("item_id").agg(
+        F.sum(F.when(F.col("counted"), _signed(cfg))).alias("stock"),
+        F.bool_or("recent").alias("recently_received"),
+    )
+
+
 def described_movements(
     movements: DataFrame, movement_types: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG
 ) -> DataFrame:

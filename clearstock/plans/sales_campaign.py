@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from clearstock.config import CampaignConfig
 from clearstock.functions.numbers import dec, excess_quantity, months_of_cover_unfloored, projected
 from clearstock.operators.hierarchy import item_hierarchy
-from clearstock.operators.ledger import recently_received_items, stock_as_of
+from clearstock.operators.ledger import recently_received_items, stock_and_recent_receipt, stock_as_of
 from clearstock.operators.sales import average_sales
 from clearstock.operators.tiers import match_tier_exact, tier_bands
 from clearstock.sources.tables import Tables
@@ -60,12 +60,27 @@ def exclude_recently_received(scope: DataFrame, t: Tables, cfg: CampaignConfig)
     return scope.join(recently_received_items(t.movements, cfg), "item_id", "left_anti")
 
 
+def sales_scope(t: Tables, cfg: CampaignConfig) -> DataFrame:
+    """``exclude_recently_received(stocked_items(...))`` from a single ledger scan.
+
+    Stock and the recent-receipt test come out of one pass and one
+    de-duplicating shuffle of the ledger instead of two scans.
+    """
+    hierarchy = item_hierarchy(t.products, t.product_lines, t.product_groups)
+    position = stock_and_recent_receipt(t.movements, cfg).where(
+        (F.col("stock") > 0) & ~F.col("recently_received")
+    )
+    return hierarchy.join(position.select("item_id", "stock"), "item_id", "inner").where(
+        F.col("group_id").isin(*cfg.groups)
+    )
+
+
 def sales_cover(t: Tables, cfg: CampaignConfig) -> DataFrame:
     """Items still in scope with stock, sales averages (NULL without sales) and cover.
 
     Cover divides by the joined average before missing averages are filled in.
     """
-    scope = exclude_recently_received(stocked_items(t, cfg), t, cfg)
+    scope = sales_scope(t, cfg)
     averages = average_sales(t.sales_docs, t.sales_doc_lines, cfg)
     return scope.join(averages, "item_id", "left").withColumn(
         "cover_months",

@@ -45,6 +45,12 @@ def test_campaign_reads_the_ledger_once_with_pushdown_and_pruning(spark):
     assert len(consumption) == 1 and "EqualTo(year,2024)" in consumption[0]
 
 
+def test_sales_campaign_reads_the_ledger_once(spark):
+    plan = plan_text(jobs.sales_excess_campaign(spark, str(data_dir() / "sf0.01")))
+    (scan,) = scans_of(plan, "movements")
+    assert "doc_ref" not in scan and "recorded_at" not in scan
+
+
 def test_sales_window_reaches_the_header_scan(spark):
     plan = plan_text(jobs.average_sales(spark, str(data_dir() / "sf0.01")))
     headers = scans_of(plan, "sales_docs")
