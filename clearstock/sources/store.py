@@ -67,7 +67,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.manifest = f"{self.root}/_manifest"
+        self.manifest = f"{self.root}/manifest"
 
     def _latest(self):
         try:
