@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from clearstock.config import CampaignConfig
 from clearstock.functions.numbers import dec, excess_quantity, months_of_cover_unfloored, projected
 from clearstock.operators.hierarchy import item_hierarchy
-from clearstock.operators.ledger import recently_received_items, stock_and_recent_receipt, stock_as_of
+from clearstock.operators.ledger import recently_received_items, stock_and_recent_receipt
 from clearstock.operators.sales import average_sales
 from clearstock.operators.tiers import match_tier_exact, tier_bands
 from clearstock.sources.tables import Tables
@@ -47,21 +47,13 @@ SALES_CAMPAIGN_COLUMNS = (
 )
 
 
-def stocked_items(t: Tables, cfg: CampaignConfig) -> DataFrame:
-    """Catalogue items of the campaign's groups with positive ledger stock at ``as_of``."""
-    hierarchy = item_hierarchy(t.products, t.product_lines, t.product_groups)
-    return hierarchy.join(stock_as_of(t.movements, cfg), "item_id", "inner").where(
-        F.col("group_id").isin(*cfg.groups) & (F.col("stock") > 0)
-    )
-
-
 def exclude_recently_received(scope: DataFrame, t: Tables, cfg: CampaignConfig) -> DataFrame:
     """Drop items with a non-void blocking receipt since the cutoff (a NOT EXISTS)."""
     return scope.join(recently_received_items(t.movements, cfg), "item_id", "left_anti")
 
 
 def sales_scope(t: Tables, cfg: CampaignConfig) -> DataFrame:
-    """``exclude_recently_received(stocked_items(...))`` from a single ledger scan.
+    """Catalogue items of the campaign's groups with positive stock and no recent blocking receipt.
 
     Stock and the recent-receipt test come out of one pass and one
     de-duplicating shuffle of the ledger instead of two scans.

@@ -104,7 +104,11 @@ class VersionedTable:
         )
 
     def latest_versions(self, n: int) -> list[int]:
-        """The numbers of the last ``n`` committed versions, oldest first."""
+        """The numbers of the last ``n`` committed versions, oldest first.
+
+        Every commit counts, a compaction's included; pick versions by ``tag``
+        from ``history`` to compare particular refreshes.
+        """
         rows = self.history().orderBy(F.desc("version")).limit(n).collect()
         return sorted(row["version"] for row in rows)
 
