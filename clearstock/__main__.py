@@ -3,8 +3,8 @@
     python -m clearstock JOB TABLES_DIR [OUTPUT_DIR] [--checkpoint-dir DIR]
 
 The job reads the input tables of TABLES_DIR. With OUTPUT_DIR the result is
-written there as Parquet; otherwise its first rows are shown. ``--list`` names
-every job.
+written there as Parquet (a folder that already exists is refused, never
+replaced); otherwise its first rows are shown. ``--list`` names every job.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(checkpoint_dir=args.checkpoint_dir, shuffle_partitions=args.shuffle_partitions)
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.output_dir:
-        result.write.mode("overwrite").parquet(args.output_dir)
+        result.write.parquet(args.output_dir)
     else:
         result.show(20, truncate=False)
 

@@ -25,7 +25,7 @@ def _load(
     # Sorting each file (no extra shuffle) keeps Parquet row-group statistics
     # narrow on the columns later filters use, so single-item and date-bounded
     # reads skip most row groups.
-    clean.sortWithinPartitions(*order).write.mode("overwrite").parquet(target)
+    clean.sortWithinPartitions(*order).write.parquet(target)
     return spark.read.schema(schema).parquet(target)
 
 
@@ -61,7 +61,8 @@ def load_inputs(spark: SparkSession, tables_dir: str, target_dir: str) -> dict[s
     """Load the raw fact tables of ``tables_dir`` into ``target_dir``; returns their new paths.
 
     Jobs reading the loaded tables can set ``deduplicate=False``: every movement,
-    document and line is held once.
+    document and line is held once. Target tables that already exist are
+    refused, never replaced: load each delivery into a new folder.
     """
     paths = {}
     for name, loader in LOADERS.items():

@@ -49,8 +49,7 @@ def write_clustered(campaign: DataFrame, path: str) -> None:
     (
         campaign.repartitionByRange(*CLUSTER_ORDER)
         .sortWithinPartitions(*CLUSTER_ORDER)
-        .write.mode("overwrite")
-        .partitionBy("group_id")
+        .write.partitionBy("group_id")
         .parquet(path)
     )
 
@@ -147,7 +146,7 @@ class VersionedTable:
 
     def write_part(self, rows: DataFrame) -> str:
         part = self.new_part()
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(part)
+        rows.select(*self.schema.fieldNames()).write.parquet(part)
         return part
 
     def compact(self) -> None:

@@ -8,15 +8,21 @@ watermark: a late row counts however late it is, so the id state is kept for
 good; use the RocksDB state store provider so that it lives on disk rather
 than in executor memory.
 
-Each micro-batch upserts the totals that changed into the stock table: the
-batch's rows are written to their own folder, replacing it if the batch is
-replayed after a restart, and readers take, per key, the row of the newest
-batch. The checkpoint records which files and batches are done, so a restart
-neither loses nor repeats rows.
+Each micro-batch upserts the totals that changed into the stock table. Every
+attempt at a batch writes to a new folder of its own and, once the write is
+complete, records itself in an append-only commit log; an attempt cut short
+by a failure is never recorded, so readers never see it, and nothing is ever
+overwritten or deleted. Readers take the newest committed attempt of each
+batch and, per key, the row of the newest batch. The checkpoint records which
+files and batches are done, so a restart neither loses nor repeats rows (a
+replayed batch computes the same rows from the same offsets and state).
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +70,26 @@ def running_stock(ledger: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG) -> Da
     )
 
 
+COMMIT_SCHEMA = "batch_id long, attempt string, committed_at long"
+
+
+def _batch_root(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/batches"
+
+
+def _commit_log(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/commits"
+
+
 def _upsert_into(table_path: str):
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.select(*STOCK_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{table_path}/batch_id={batch_id}"
+        attempt = uuid.uuid4().hex
+        changed.select(*STOCK_SCHEMA.fieldNames()).write.parquet(
+            f"{_batch_root(table_path)}/batch_id={batch_id}/attempt={attempt}"
+        )
+        commit = [(batch_id, attempt, time.time_ns())]
+        changed.sparkSession.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            _commit_log(table_path)
         )
 
     return upsert
@@ -114,19 +136,39 @@ def _snapshots(spark: SparkSession, table_path: str) -> VersionedTable:
     return VersionedTable(spark, f"{table_path.rstrip('/')}_snapshots", STOCK_SCHEMA)
 
 
-def _batches(spark: SparkSession, table_path: str) -> DataFrame | None:
-    schema = T.StructType(STOCK_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+def _committed(spark: SparkSession, table_path: str, after: int) -> list:
+    """(batch_id, attempt) of the newest committed attempt of every batch after ``after``.
+
+    The log holds one small row per committed attempt; only the batches since
+    the last compaction are brought to the driver, as a list of folders to read.
+    """
     try:
-        return spark.read.schema(schema).parquet(table_path)
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(_commit_log(table_path))
     except AnalysisException:
+        return []
+    newest = log.where(F.col("batch_id") > F.lit(after)).groupBy("batch_id").agg(
+        F.max_by("attempt", "committed_at").alias("attempt")
+    )
+    return newest.orderBy("batch_id").collect()
+
+
+def _batches(spark: SparkSession, table_path: str, after: int) -> DataFrame | None:
+    committed = _committed(spark, table_path, after)
+    if not committed:
         return None
+    root = _batch_root(table_path)
+    schema = T.StructType(
+        STOCK_SCHEMA.fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
+    paths = [f"{root}/batch_id={row['batch_id']}/attempt={row['attempt']}" for row in committed]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("attempt")
 
 
 def read_ledger_stock(spark: SparkSession, table_path: str) -> DataFrame:
     """The stock table: per (item, warehouse) the totals of the newest batch that changed them.
 
-    Reads the latest compacted snapshot, if any, and only the batch folders
-    written after it (pruned by the batch-id partition column).
+    Reads the latest compacted snapshot, if any, and only the committed batch
+    folders written after it.
     """
     snapshots = _snapshots(spark, table_path)
     tag = snapshots.current_tag()
@@ -134,9 +176,9 @@ def read_ledger_stock(spark: SparkSession, table_path: str) -> DataFrame:
     parts = []
     if upto >= 0:
         parts.append(snapshots.read().withColumn("batch_id", F.lit(upto).cast("long")))
-    batches = _batches(spark, table_path)
+    batches = _batches(spark, table_path, upto)
     if batches is not None:
-        parts.append(batches.where(F.col("batch_id") > F.lit(upto)))
+        parts.append(batches)
     if not parts:
         return spark.createDataFrame([], STOCK_SCHEMA)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -147,19 +189,18 @@ def read_ledger_stock(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def compact_ledger_stock(spark: SparkSession, table_path: str) -> None:
-    """Fold every batch folder written so far into one snapshot.
+    """Fold every committed batch so far into one snapshot.
 
     A long-running stream leaves one folder per micro-batch; after compaction a
     read scans the snapshot plus the batches that came later. The snapshot is
     switched in through a manifest, so readers never see it half written, and
     batch folders are left in place for the stream.
     """
-    batches = _batches(spark, table_path)
-    if batches is None:
-        return
-    newest = batches.agg(F.max("batch_id").alias("newest")).first()["newest"]
-    if newest is None:
-        return
     snapshots = _snapshots(spark, table_path)
+    tag = snapshots.current_tag()
+    committed = _committed(spark, table_path, int(tag) if tag is not None else -1)
+    if not committed:
+        return
+    newest = committed[-1]["batch_id"]
     current = read_ledger_stock(spark, table_path)
     snapshots.commit([snapshots.write_part(current)], str(newest))

@@ -59,7 +59,9 @@ def test_campaign_width_violations(spark):
 def test_loading_the_ledger_twice_gives_the_same_table(spark, scratch):
     source = str(data_dir() / "odd" / "movements.parquet")
     first = sorted(tuple(r) for r in load_movements(spark, source, scratch + "/ledger").collect())
-    second = sorted(tuple(r) for r in load_movements(spark, source, scratch + "/ledger").collect())
+    second = sorted(tuple(r) for r in load_movements(spark, source, scratch + "/ledger_again").collect())
     assert first == second
+    with pytest.raises(Exception, match="already exists"):
+        load_movements(spark, source, scratch + "/ledger")
     ids = [r[0] for r in first]
     assert len(ids) == len(set(ids))

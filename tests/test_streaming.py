@@ -8,6 +8,7 @@ from decimal import Decimal
 from clearstock.config import CampaignConfig
 from clearstock.schemas import MOVEMENTS
 from clearstock.streaming.ledger_stock import (
+    STOCK_SCHEMA,
     compact_ledger_stock,
     read_ledger_stock,
     run_ledger_stock_stream,
@@ -90,3 +91,18 @@ def test_stream_equals_batch_on_odd_tables(spark, scratch):
     batch = [tuple(r) for r in running_stock(ledger, CFG).collect()]
     ok, why = same_rows(streamed, batch)
     assert ok, why
+
+
+def test_attempt_cut_short_is_never_read(spark, scratch):
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
+    _write_batch(spark, source, "b1", [_row(1, "A", "F0", "I", "10", "1", "2024-01-01")])
+    run_ledger_stock_stream(spark, source, table, checkpoint, CFG)
+    # Made up for the test: the partial output of an attempt that failed before
+    # committing, for the same batch and for a batch that never committed.
+    bogus = spark.createDataFrame([("A", "F0", Decimal("999"), 99, datetime(2030, 1, 1))], STOCK_SCHEMA)
+    bogus.write.parquet(f"{table}/batches/batch_id=0/attempt=cut-short")
+    bogus.write.parquet(f"{table}/batches/batch_id=7/attempt=cut-short")
+    got = [tuple(r) for r in read_ledger_stock(spark, table).collect()]
+    assert got == [("A", "F0", Decimal("10.0000"), 1, datetime(2024, 1, 1))]
+    compact_ledger_stock(spark, table)
+    assert [tuple(r) for r in read_ledger_stock(spark, table).collect()] == got
