@@ -70,7 +70,10 @@ def running_stock(ledger: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG) -> Da
     )
 
 
-COMMIT_SCHEMA = "batch_id long, attempt string, committed_at long"
+COMMIT_SCHEMA = "batch_id long, attempt string, committed_at long, block long"
+# The commit log is partitioned by blocks of batch ids, so a read after a
+# compaction opens only the blocks that can hold later batches.
+BATCHES_PER_BLOCK = 1000
 
 
 def _batch_root(table_path: str) -> str:
@@ -87,10 +90,10 @@ def _upsert_into(table_path: str):
         changed.select(*STOCK_SCHEMA.fieldNames()).write.parquet(
             f"{_batch_root(table_path)}/batch_id={batch_id}/attempt={attempt}"
         )
-        commit = [(batch_id, attempt, time.time_ns())]
-        changed.sparkSession.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            _commit_log(table_path)
-        )
+        commit = [(batch_id, attempt, time.time_ns(), batch_id // BATCHES_PER_BLOCK)]
+        changed.sparkSession.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").partitionBy(
+            "block"
+        ).parquet(_commit_log(table_path))
 
     return upsert
 
@@ -146,7 +149,8 @@ def _committed(spark: SparkSession, table_path: str, after: int) -> list:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(_commit_log(table_path))
     except AnalysisException:
         return []
-    newest = log.where(F.col("batch_id") > F.lit(after)).groupBy("batch_id").agg(
+    later = log.where((F.col("block") >= F.lit(max(after, 0) // BATCHES_PER_BLOCK)) & (F.col("batch_id") > F.lit(after)))
+    newest = later.groupBy("batch_id").agg(
         F.max_by("attempt", "committed_at").alias("attempt")
     )
     return newest.orderBy("batch_id").collect()
