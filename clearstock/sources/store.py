@@ -193,14 +193,35 @@ class CampaignStore(VersionedTable):
         )
         return conform_campaign(frozen)
 
+    def _refuse_stored_items(self, keys: DataFrame, parts: list[str]) -> None:
+        if parts:
+            stored = self.read_parts(parts).select("item_id")
+            raise_if_any(keys.join(stored, "item_id", "left_semi"), "items already stored")
+
     def load(self, rows: DataFrame) -> None:
-        """Append computed campaign rows; fail without change if any item is already stored."""
+        """Append computed campaign rows; fail without change if any item is already stored.
+
+        The stored items are checked against the version current at the start.
+        If another writer commits while the rows are being written, the check
+        is repeated against that newer version before this load commits, so
+        two loads cannot both store an item unless they commit at the same
+        instant (Parquet offers no atomic compare-and-set). A refused load
+        leaves its written part uncommitted, and readers never see it.
+        """
         conformed = self._prepared(rows)
-        stored = self.read().select("item_id")
-        clash = conformed.select("item_id").join(stored, "item_id", "left_semi")
-        raise_if_any(clash, "items already stored")
+        keys = conformed.select("item_id")
+        checked = self._latest()
+        self._refuse_stored_items(keys, list(checked["parts"]) if checked is not None else [])
         part = self.write_part(conformed)
-        self.commit(self.current_parts() + [part])
+        while True:
+            latest = self._latest()
+            if (latest is None and checked is None) or (
+                latest is not None and checked is not None and latest["version"] == checked["version"]
+            ):
+                break
+            checked = latest
+            self._refuse_stored_items(keys, list(checked["parts"]))
+        self.commit((list(checked["parts"]) if checked is not None else []) + [part])
 
     def refresh(
         self,

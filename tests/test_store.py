@@ -55,6 +55,27 @@ def test_load_twice_fails_and_keeps_first_load(spark, scratch):
     assert store.read().count() == 0
 
 
+def test_load_rechecks_a_version_committed_meanwhile(spark, scratch):
+    t = golden_tables(spark)
+    rows = campaign_rows(t, RUN)
+    store = CampaignStore(spark, scratch)
+    other = CampaignStore(spark, scratch)
+    write_part = store.write_part
+
+    def write_while_another_load_commits(df):
+        part = write_part(df)
+        other.load(rows.where("item_id = 'A'"))
+        return part
+
+    store.write_part = write_while_another_load_commits
+    with pytest.raises(ValidationError, match="already stored"):
+        store.load(rows)
+    assert [r.item_id for r in store.read().collect()] == ["A"]
+    store.write_part = write_part
+    store.load(rows.where("item_id <> 'A'"))
+    assert same_rows(rows_of(store.read()), rows_of(excess_campaign(t, RUN)))[0]
+
+
 def test_loads_append_parts_and_compaction_keeps_rows(spark, scratch):
     t = golden_tables(spark)
     rows = campaign_rows(t, RUN)
