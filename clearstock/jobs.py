@@ -217,9 +217,13 @@ def sales_excess_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignCon
 
 
 def exclude_recently_received(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
-    """In-scope items without a non-void purchase receipt since the cutoff."""
-    t = _tables(spark, tables_dir)
-    return sales_campaign.exclude_recently_received(campaign.in_scope_items(t, cfg), t, cfg).select("item_id")
+    """In-scope items without a non-void purchase receipt since the cutoff.
+
+    Stock and recent receipts come from one ledger scan (``sales_scope``); the
+    result equals the anti join of the in-scope items with the recently
+    received ones.
+    """
+    return sales_campaign.sales_scope(_tables(spark, tables_dir), cfg).select("item_id")
 
 
 def months_of_cover_unfloored(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:

@@ -8,6 +8,9 @@ import io
 import pytest
 
 from clearstock import jobs
+from clearstock.plans import campaign, sales_campaign
+from clearstock.runs import STANDARD_RUN
+from clearstock.sources.tables import Tables
 from conftest import data_dir
 from helpers import same_rows
 
@@ -51,6 +54,16 @@ def test_sales_campaign_reads_the_ledger_once(spark):
     assert "doc_ref" not in scan and "recorded_at" not in scan
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_scan_scope_equals_the_anti_join(spark, folder):
+    t = Tables(spark, str(data_dir() / folder))
+    fused = sales_campaign.sales_scope(t, STANDARD_RUN).select("item_id", "stock")
+    anti = sales_campaign.exclude_recently_received(campaign.in_scope_items(t, STANDARD_RUN), t, STANDARD_RUN)
+    ok, why = same_rows(fused.collect(), anti.select("item_id", "stock").collect())
+    assert ok, why
+    (scan,) = scans_of(plan_text(fused), "movements")
+
+
 def test_sales_window_reaches_the_header_scan(spark):
     plan = plan_text(jobs.average_sales(spark, str(data_dir() / "sf0.01")))
     headers = scans_of(plan, "sales_docs")
