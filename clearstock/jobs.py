@@ -374,6 +374,11 @@ def described_movements(spark: SparkSession, tables_dir: str, cfg: CampaignConfi
     return ledger.described_movements(t.movements, t.movement_types, cfg)
 
 
+def ledger_quality(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Per stored warehouse code, counts of the ledger rows the campaign drops or treats specially."""
+    return reports.ledger_quality(_tables(spark, tables_dir), cfg)
+
+
 def stock_reconciliation(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     """Items whose stored main-warehouse balance differs from the ledger's stock."""
     t = _tables(spark, tables_dir)

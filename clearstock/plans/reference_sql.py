@@ -281,7 +281,29 @@ STOCK_AGE_PROFILE_SQL = over_campaign(
 FROM campaign GROUP BY ALL"""
 )
 
+LEDGER_QUALITY_SQL = """
+WITH m AS (
+  SELECT movement_id, warehouse_id, item_id, direction, qty, status, movement_type, moved_at, recorded_at,
+         COUNT(*) AS n_rows
+  FROM movements GROUP BY ALL
+)
+SELECT warehouse_id,
+  CAST(SUM(n_rows) AS BIGINT) AS n_rows,
+  CAST(COUNT(*) AS BIGINT) AS n_movements,
+  CAST(COUNT(*) FILTER (WHERE status IS NULL OR status IN ('9', '')) AS BIGINT) AS n_not_posted,
+  CAST(COUNT(*) FILTER (WHERE direction IS NULL OR direction = '') AS BIGINT) AS n_no_direction,
+  CAST(COUNT(*) FILTER (WHERE qty IS NULL) AS BIGINT) AS n_no_qty,
+  CAST(COUNT(*) FILTER (WHERE qty < 0) AS BIGINT) AS n_negative_qty,
+  CAST(COUNT(*) FILTER (WHERE movement_type IS NULL OR movement_type NOT IN
+       (SELECT movement_type FROM movement_types WHERE movement_type IS NOT NULL)) AS BIGINT) AS n_unknown_type,
+  CAST(COUNT(*) FILTER (WHERE item_id IS NULL OR item_id NOT IN
+       (SELECT item_id FROM products WHERE item_id IS NOT NULL)) AS BIGINT) AS n_unknown_item,
+  CAST(COUNT(*) FILTER (WHERE moved_at <= TIMESTAMP '2024-06-15 00:00:00'
+       AND recorded_at > TIMESTAMP '2024-06-15 00:00:00') AS BIGINT) AS n_late_for_review
+FROM m GROUP BY warehouse_id"""
+
 REFERENCE_SQL = {
+    "ledger_quality": LEDGER_QUALITY_SQL,
     "campaign_changes": CAMPAIGN_CHANGES_SQL,
     "campaign_version_changes": CAMPAIGN_CHANGES_SQL,
     "stock_age_profile": STOCK_AGE_PROFILE_SQL,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clearstock.config import CampaignConfig
+from clearstock.functions.codes import posted
 from clearstock.functions.dates import ts_literal
 from clearstock.functions.numbers import dec
 from clearstock.operators.ledger import current_stock
@@ -146,3 +147,63 @@ def stock_age_profile(campaign: DataFrame, cfg: CampaignConfig) -> DataFrame:
             F.sum("excess_value").cast(T.DecimalType(24, 4)).alias("excess_value"),
         )
     )
+
+
+LEDGER_VALUE_COLUMNS = (
+    "movement_id",
+    "warehouse_id",
+    "item_id",
+    "direction",
+    "qty",
+    "status",
+    "movement_type",
+    "moved_at",
+    "recorded_at",
+)
+
+
+def ledger_quality(t: Tables, cfg: CampaignConfig) -> DataFrame:
+    """Per stored warehouse code, the ledger rows the campaign drops or treats specially.
+
+    ``n_rows`` counts rows as stored, re-sent copies included; every other count
+    is of movements (each id once): not posted (void or missing status), no
+    direction, no quantity, negative quantity, a movement type or an item the
+    lists do not know, and rows recorded after ``as_of`` for movements made on
+    or before it (what a review run at that moment could not see). Warehouse
+    codes are kept as stored, so 'F0 ' and NULL stand apart from 'F0'.
+
+    Raw rows are grouped by their whole value first, which removes and counts
+    copies in one shuffle; movements are then summed per warehouse, item and
+    type, partially on the map side so a busy item arrives pre-summed, and only
+    those sums meet the item and type lists.
+    """
+    as_of = ts_literal(cfg.as_of_moment)
+    movements = t.movements.groupBy(*LEDGER_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
+    # Each flag is true or false, never NULL: a missing status is not posted.
+    flags = {
+        "n_not_posted": ~F.coalesce(posted(F.col("status"), cfg.void_status), F.lit(False)),
+        "n_no_direction": F.col("direction").isNull() | (F.col("direction") == F.lit("")),
+        "n_no_qty": F.col("qty").isNull(),
+        "n_negative_qty": F.col("qty") < F.lit(0),
+        "n_late_for_review": (F.col("moved_at") <= as_of) & (F.col("recorded_at") > as_of),
+    }
+    per_key = movements.groupBy("warehouse_id", "item_id", "movement_type").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_movements"),
+        *[F.count_if(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()],
+    )
+    items = t.products.select("item_id").distinct().withColumn("known_item", F.lit(True))
+    types = t.movement_types.select("movement_type").distinct().withColumn("known_type", F.lit(True))
+    joined = per_key.join(items, "item_id", "left").join(types, "movement_type", "left")
+    return joined.groupBy("warehouse_id").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.sum("n_movements").cast("bigint").alias("n_movements"),
+        *[F.sum(name).cast("bigint").alias(name) for name in ("n_not_posted", "n_no_direction", "n_no_qty", "n_negative_qty")],
+        F.sum(F.when(F.col("known_type").isNull(), F.col("n_movements")).otherwise(F.lit(0)))
+        .cast("bigint")
+        .alias("n_unknown_type"),
+        F.sum(F.when(F.col("known_item").isNull(), F.col("n_movements")).otherwise(F.lit(0)))
+        .cast("bigint")
+        .alias("n_unknown_item"),
+        F.sum("n_late_for_review").cast("bigint").alias("n_late_for_review"),
+    )
