@@ -123,7 +123,14 @@ def _streamed_source(nodes, details, i):
 
 @pytest.mark.parametrize(
     "name",
-    ["excess_campaign", "sales_excess_campaign", "stock_reconciliation", "monthly_stock_positions", "last_receipt"],
+    [
+        "excess_campaign",
+        "sales_excess_campaign",
+        "stock_reconciliation",
+        "monthly_stock_positions",
+        "last_receipt",
+        "ledger_quality",
+    ],
 )
 def test_no_raw_fact_rows_are_shuffled_by_item(spark, name):
     """A busy item must never send its raw ledger or sales rows to one task.
