@@ -179,7 +179,7 @@ def ledger_quality(t: Tables, cfg: CampaignConfig) -> DataFrame:
     """
     as_of = ts_literal(cfg.as_of_moment)
     movements = t.movements.groupBy(*LEDGER_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
-    # Each flag is true or false, never NULL: a missing status is not posted.
+    # A flag that comes out NULL counts as false; a missing status is not posted.
     flags = {
         "n_not_posted": ~F.coalesce(posted(F.col("status"), cfg.void_status), F.lit(False)),
         "n_no_direction": F.col("direction").isNull() | (F.col("direction") == F.lit("")),
@@ -198,7 +198,10 @@ def ledger_quality(t: Tables, cfg: CampaignConfig) -> DataFrame:
     return joined.groupBy("warehouse_id").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.sum("n_movements").cast("bigint").alias("n_movements"),
-        *[F.sum(name).cast("bigint").alias(name) for name in ("n_not_posted", "n_no_direction", "n_no_qty", "n_negative_qty")],
+        *[
+            F.sum(name).cast("bigint").alias(name)
+            for name in ("n_not_posted", "n_no_direction", "n_no_qty", "n_negative_qty")
+        ],
         F.sum(F.when(F.col("known_type").isNull(), F.col("n_movements")).otherwise(F.lit(0)))
         .cast("bigint")
         .alias("n_unknown_type"),
