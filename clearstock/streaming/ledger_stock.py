@@ -149,7 +149,8 @@ def _committed(spark: SparkSession, table_path: str, after: int) -> list:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(_commit_log(table_path))
     except AnalysisException:
         return []
-    later = log.where((F.col("block") >= F.lit(max(after, 0) // BATCHES_PER_BLOCK)) & (F.col("batch_id") > F.lit(after)))
+    first_block = max(after, 0) // BATCHES_PER_BLOCK
+    later = log.where((F.col("block") >= F.lit(first_block)) & (F.col("batch_id") > F.lit(after)))
     newest = later.groupBy("batch_id").agg(
         F.max_by("attempt", "committed_at").alias("attempt")
     )

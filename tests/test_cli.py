@@ -23,7 +23,8 @@ def test_run_date_moves_both_clocks_unless_as_of_is_given():
 
 def test_other_options_change_only_their_field():
     cfg = run_config(currency="S", avg_months=6, warehouse="F1", rolling_window=True, loaded=True)
-    assert cfg == STANDARD_RUN.replace(currency="S", avg_months=6, warehouse="F1", rolling_window=True, deduplicate=False)
+    expected = STANDARD_RUN.replace(currency="S", avg_months=6, warehouse="F1", rolling_window=True, deduplicate=False)
+    assert cfg == expected
 
 
 def test_unknown_jobs_and_misplaced_options_are_refused_before_spark_starts(capsys):

@@ -112,7 +112,9 @@ def test_busy_item_is_split_in_the_valued_ledger(skew_session):
 def test_single_item_valuation_broadcasts_one_price_row(skew_session):
     spark = skew_session
     moved = datetime(2023, 5, 2)
-    rows_in = [(m, "HOT" if m % 2 else "OTHER", "F0", "I", Decimal(1), "1", "11", moved, moved, None) for m in range(1, 501)]
+    rows_in = [
+        (m, "HOT" if m % 2 else "OTHER", "F0", "I", Decimal(1), "1", "11", moved, moved, None) for m in range(1, 501)
+    ]
     prices = [("HOT", Decimal("2.5000")), ("OTHER", Decimal("1.0000"))]
     result = ledger.valued_ledger(
         spark.createDataFrame(rows_in, MOVEMENTS), spark.createDataFrame(prices, PRICES), DEFAULT_CONFIG, item_id="HOT"
