@@ -70,6 +70,9 @@ def running_stock(ledger: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG) -> Da
     )
 
 
+# Files read per micro-batch unless the caller says otherwise.
+DEFAULT_FILES_PER_BATCH = 1024
+
 COMMIT_SCHEMA = "batch_id long, attempt string, committed_at long, block long"
 # The commit log is partitioned by blocks of batch ids, so a read after a
 # compaction opens only the blocks that can hold later batches.
@@ -104,13 +107,15 @@ def run_ledger_stock_stream(
     table_path: str,
     checkpoint_path: str,
     cfg: CampaignConfig = DEFAULT_CONFIG,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> None:
     """Process every ledger file present under ``source`` and stop.
 
     Call it again, with the same paths, when new files have arrived: only those
     are read. Stopping at any point and calling it again neither loses nor
-    repeats rows.
+    repeats rows. Files are taken at most ``max_files_per_trigger`` per
+    micro-batch (None for no limit), so a first run over a long ledger proceeds
+    in bounded batches and a failure repeats one batch, not the whole history.
     """
     # Arriving files may land in sub-folders (one per delivery); look into them all.
     reader = spark.readStream.schema(MOVEMENTS).option("recursiveFileLookup", "true")
