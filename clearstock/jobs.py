@@ -193,14 +193,37 @@ def campaign_version_changes(
     stored versions read back through the store's manifest, as a monthly review
     would, instead of recomputing the previous run.
     """
+    campaign_store = _reviewed_store(spark, tables_dir, (previous, cfg))
+    older, newer = campaign_store.latest_versions(2)
+    return reports.campaign_changes(campaign_store.read_version(older), campaign_store.read_version(newer))
+
+
+def campaign_version_trend(
+    spark: SparkSession,
+    tables_dir: str,
+    previous: CampaignConfig = PREVIOUS_RUN,
+    cfg: CampaignConfig = STANDARD_RUN,
+) -> DataFrame:
+    """Items, stock, excess and its value per group and tier for every stored review.
+
+    A fresh store is refreshed for the previous review and then the current one;
+    each stored version, labelled by its review date, is read back and summed.
+    """
+    campaign_store = _reviewed_store(spark, tables_dir, (previous, cfg))
+    return reports.campaign_trend(
+        (tag, campaign_store.read_version(version)) for tag, version in campaign_store.latest_by_tag()
+    )
+
+
+def _reviewed_store(spark: SparkSession, tables_dir: str, runs) -> store.CampaignStore:
+    """A new campaign store refreshed once per run, each version tagged with its review date."""
     t = _tables(spark, tables_dir)
     campaign_store = store.CampaignStore(spark, fresh_dir(spark, "stores", "campaign"))
-    for run in (previous, cfg):
+    for run in runs:
         campaign_store.refresh(
             campaign.campaign_rows(t, run), tiers=t.tiers, prices=t.prices, tag=run.as_of_moment.date().isoformat()
         )
-    older, newer = campaign_store.latest_versions(2)
-    return reports.campaign_changes(campaign_store.read_version(older), campaign_store.read_version(newer))
+    return campaign_store
 
 
 def stock_age_profile(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:

@@ -281,6 +281,16 @@ STOCK_AGE_PROFILE_SQL = over_campaign(
 FROM campaign GROUP BY ALL"""
 )
 
+CAMPAIGN_VERSION_TREND_SQL = f"""
+WITH prev AS ({stored_campaign("TIMESTAMP '2024-05-15 00:00:00'", "year = 2024 AND month BETWEEN 1 AND 4", 4)}),
+cur AS ({EXCESS_CAMPAIGN_SQL}),
+reviews AS (SELECT '2024-05-15' AS review, * FROM prev UNION ALL SELECT '2024-06-15' AS review, * FROM cur)
+SELECT review, group_id, tier_id, CAST(COUNT(*) AS BIGINT) AS n_items,
+       CAST(SUM(stock) AS DECIMAL(22,2)) AS stock, CAST(SUM(excess_qty) AS DECIMAL(22,2)) AS excess_qty,
+       CAST(SUM(excess_value) AS DECIMAL(24,4)) AS excess_value,
+       CAST(COUNT(*) FILTER (WHERE net_price IS NULL) AS BIGINT) AS n_unpriced
+FROM reviews GROUP BY review, group_id, tier_id"""
+
 LEDGER_QUALITY_SQL = """
 WITH m AS (
   SELECT movement_id, warehouse_id, item_id, direction, qty, status, movement_type, moved_at, recorded_at,
@@ -304,6 +314,7 @@ FROM m GROUP BY warehouse_id"""
 
 REFERENCE_SQL = {
     "ledger_quality": LEDGER_QUALITY_SQL,
+    "campaign_version_trend": CAMPAIGN_VERSION_TREND_SQL,
     "campaign_changes": CAMPAIGN_CHANGES_SQL,
     "campaign_version_changes": CAMPAIGN_CHANGES_SQL,
     "stock_age_profile": STOCK_AGE_PROFILE_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,6 +86,20 @@ def item_demand_comparison(t: Tables, cfg: CampaignConfig) -> DataFrame:
     )
 
 
+def campaign_trend(versions: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Items, stock, excess and its value per group and tier for each labelled campaign version.
+
+    One small aggregate per version, stacked; ``review`` is the version's label.
+    """
+    parts = [excess_value_by_group_tier(rows).select(F.lit(label).alias("review"), "*") for label, rows in versions]
+    if not parts:
+        raise ValueError("no campaign versions given")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 AGE_BUCKETS = ((0, 5, "0-5 months"), (6, 11, "6-11 months"), (12, 23, "12-23 months"), (24, None, "24+ months"))
 
 

@@ -111,6 +111,21 @@ class VersionedTable:
         rows = self.history().orderBy(F.desc("version")).limit(n).collect()
         return sorted(row["version"] for row in rows)
 
+    def latest_by_tag(self) -> list[tuple[str, int]]:
+        """(tag, version) of the newest version of every tag, oldest first; untagged ones are left out.
+
+        A compaction keeps its version's tag, so each tag names one set of rows.
+        """
+        rows = (
+            self.history()
+            .where(F.col("tag").isNotNull())
+            .groupBy("tag")
+            .agg(F.max("version").alias("version"))
+            .orderBy("version")
+            .collect()
+        )
+        return [(row["tag"], row["version"]) for row in rows]
+
     def read_version(self, version: int) -> DataFrame:
         """The rows as they were at a committed version; the parts of older versions are never rewritten."""
         rows = (

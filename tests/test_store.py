@@ -114,6 +114,7 @@ def test_earlier_versions_stay_readable_after_refreshes(spark, scratch):
     assert [(r.n_parts, r.tag) for r in history] == [(1, "2023-10-09"), (1, "2024-01-09")]
     older, newer = store.latest_versions(2)
     assert (older, newer) == (history[0].version, history[1].version)
+    assert store.latest_by_tag() == [("2023-10-09", older), ("2024-01-09", newer)]
     assert same_rows(rows_of(store.read_version(older)), rows_of(excess_campaign(t, RUN)))[0]
     assert same_rows(rows_of(store.read_version(newer)), rows_of(excess_campaign(t, later)))[0]
     with pytest.raises(KeyError):
