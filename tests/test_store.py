@@ -10,6 +10,7 @@ import pytest
 from clearstock.config import CampaignConfig
 from clearstock.operators.checks import ValidationError
 from clearstock.plans.campaign import campaign_rows, excess_campaign
+from clearstock.plans.reports import campaign_trend
 from clearstock.sources.store import (
     CampaignStore,
     create_tier_table,
@@ -176,3 +177,15 @@ def test_session_snapshot_is_frozen_and_private(spark):
     assert "golden_snapshot" not in [v.name for v in other.catalog.listTables()]
     assert same_rows(rows_of(frozen), first)[0]
     assert drop_campaign_snapshot(spark, "golden_snapshot")
+
+
+def test_trend_stacks_one_summary_per_labelled_version(spark):
+    t = golden_tables(spark)
+    later = CampaignConfig(run_date=datetime(2024, 1, 9), as_of=datetime(2024, 1, 9))
+    runs = [("2023-10-09", excess_campaign(t, RUN)), ("2024-01-09", excess_campaign(t, later))]
+    trend = campaign_trend(runs).collect()
+    for label, rows in runs:
+        assert sum(r.n_items for r in trend if r.review == label) == rows.count()
+    assert trend and campaign_trend(runs).columns[0] == "review"
+    with pytest.raises(ValueError):
+        campaign_trend([])
