@@ -26,6 +26,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearstock.llm.links import frozen
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>", re.S
 )
@@ -325,7 +327,7 @@ def training_rows(source: str, seed: int) -> list[tuple[np.ndarray, np.ndarray]]
     return found
 
 
-def learn_extraction(pages: DataFrame, max_pages: int = 200, trees: int = 12, depth: int = 5) -> BoostedTrees:
+def learn_extraction(pages: DataFrame, max_pages: int = 100, trees: int = 10, depth: int = 5) -> BoostedTrees:
     """Fit the trees on the marked pages among the ``max_pages`` with the smallest hash of ``page_id``.
 
     Without a marked page there are no trees, and every element's odds are even.
@@ -342,16 +344,11 @@ def learn_extraction(pages: DataFrame, max_pages: int = 200, trees: int = 12, de
                     )
 
     sample = pages.select("page_id", "html").join(F.broadcast(picked.distinct()), "page_id")
-    rows = sample.mapInArrow(run, "numbers array<double>, label double").toPandas()
-    if rows["label"].nunique() < 2:
+    rows = frozen(sample.mapInArrow(run, "numbers array<double>, label double").coalesce(2))
+    if rows.select("label").distinct().count() < 2:
         return BoostedTrees(())
-    rows["numbers"] = rows["numbers"].map(list)
-    fit_on = (
-        pages.sparkSession.createDataFrame(rows, "numbers array<double>, label double")
-        .coalesce(2)
-        .select(array_to_vector("numbers").alias("features"), "label")
-    )
-    return flatten_trees(GBTClassifier(maxIter=trees, maxDepth=depth, seed=3, stepSize=0.3).fit(fit_on))
+    examples = rows.select(array_to_vector("numbers").alias("features"), "label")
+    return flatten_trees(GBTClassifier(maxIter=trees, maxDepth=depth, seed=3, stepSize=0.3).fit(examples))
 
 
 def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:

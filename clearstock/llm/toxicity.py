@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 TERMS = regex.compile(r"\w+")
 BUCKETS = 1 << 20
 FACTORS = 4
+#: A term is learned if enough sample texts have it and its label counts are no coincidence.
+LEAST_TEXTS = 4
+LEAST_SURPRISE = 16.0
+COMMON_SHARE = 0.2
 
 
 def term_buckets(text: str | None) -> np.ndarray:
@@ -48,11 +52,27 @@ class FactorizationMachine:
         return sums
 
 
+def informative_buckets(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Buckets that go with one label (chi-squared test), and common ones that may matter in pairs.
+
+    Rare words would only let the machine memorise its sample.
+    """
+    every = np.bincount(np.concatenate(texts), minlength=BUCKETS).astype(float)
+    positive = np.bincount(
+        np.concatenate([t for t, y in zip(texts, labels) if y]), minlength=BUCKETS
+    ).astype(float)
+    rate = labels.mean()
+    expected = every * rate
+    spread = np.maximum(expected * (1 - rate) * (1 - every / len(texts)), 1e-9)
+    surprise = np.where(every >= LEAST_TEXTS, (positive - expected) ** 2 / spread, 0.0)
+    return np.flatnonzero((surprise >= LEAST_SURPRISE) | (every >= COMMON_SHARE * len(texts)))
+
+
 def fit_machine(
     texts: list[np.ndarray],
     labels: np.ndarray,
     epochs: int = 12,
-    rate: float = 0.1,
+    rate: float = 0.3,
     decay: float = 1e-4,
     batch: int = 64,
     seed: int = 7,
@@ -61,11 +81,14 @@ def fit_machine(
     weights = np.zeros(BUCKETS, np.float32)
     factors = np.zeros((BUCKETS, FACTORS), np.float32)
     positive = float(labels.mean()) if len(labels) else 0.0
-    bias = float(np.log((positive + 1e-3) / (1 - positive + 1e-3)))
     if not 0 < positive < 1:
-        return FactorizationMachine(bias, weights, factors)
-    used, flat = np.unique(np.concatenate(texts), return_inverse=True)
+        return FactorizationMachine(6.0 if positive else -6.0, weights, factors)
+    bias = 0.0
+    importance = np.where(labels > 0, 0.5 / positive, 0.5 / (1 - positive))  # both labels weigh the same
+    used = informative_buckets(texts, labels)
+    texts = [np.searchsorted(used, t[np.isin(t, used, assume_unique=True)]) for t in texts]
     lengths = np.array([len(t) for t in texts])
+    flat = np.concatenate(texts)
     starts = np.concatenate([[0], np.cumsum(lengths)])
     rng = np.random.default_rng(seed)
     w, v = np.zeros(len(used)), rng.normal(0, 0.01, (len(used), FACTORS))
@@ -81,6 +104,7 @@ def fit_machine(
             squares = np.bincount(row, (vi**2).sum(1), len(rows))
             margin = bias + np.bincount(row, w[ids], len(rows)) + 0.5 * ((total**2).sum(1) - squares)
             error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[rows]
+            error *= importance[rows]
             touched, place = np.unique(ids, return_inverse=True)
             slope = np.bincount(place, error[row], len(touched)) / len(rows) + decay * w[touched]
             pair = error[row, None] * (total[row] - vi)
