@@ -160,7 +160,7 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _slices(batches, 2):
-            ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            ids, checks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             shared = np.unique(batch.column(3).flatten().to_numpy()).view(np.uint64)
             words, at, text, place, anchor = _windows(texts, window)
             keep = np.isin(anchor, shared)
@@ -190,9 +190,9 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
             texts_of = np.concatenate([t[starts], text[still_open]])
             columns = {
                 "h1": (np.concatenate([zeros, h1[still_open].view(np.int64)]), pa.int64()),
-                "h2": (np.concatenate([zeros, h2[still_open].view(np.int64)]), pa.int64()),
+                "h2": (np.concatenate([zeros, (h2[still_open] >> np.uint64(33)).view(np.int64)]), pa.int32()),
                 "doc_id": (ids[texts_of], pa.int64()),
-                "doc_key": (keys[texts_of], pa.int64()),
+                "text_check": (checks[texts_of], pa.int32()),
                 "at": (np.concatenate([p[starts], place[still_open]]), pa.int32()),
                 "n": (np.concatenate([lengths, np.zeros(still_open.sum(), np.int64)]), pa.int32()),
                 "source_doc": (np.concatenate([source_doc[starts], doc[still_open]]), pa.int64()),
@@ -202,7 +202,7 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
                 [pa.array(values).cast(kind) for values, kind in columns.values()], names=list(columns)
             )
 
-    return docs.mapInArrow(run, "h1 long, h2 long, doc_id long, doc_key long, " + RUNS)
+    return docs.mapInArrow(run, "h1 long, h2 int, doc_id long, text_check int, " + RUNS)
 
 
 def parse_factors(runs: list[dict], window: int) -> list[dict]:
@@ -237,9 +237,11 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _slices(batches, 1):
             totals, removed, kept_texts, parsed = [], [], [], []
-            for text, runs in zip(texts, batch.column(2).to_pylist()):
+            for text, check, runs in zip(texts, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 words = text.split()  # bytes: only ASCII white space separates words
-                factors = parse_factors(runs or [], window)
+                last = len(words) - window + 1
+                own = [r | {"n": min(r["n"], last - r["at"])} for r in runs or () if r["text_check"] == check]
+                factors = parse_factors([r for r in own if r["n"] > 0], window)
                 kept, at = [], 0
                 for factor in factors:
                     kept += words[at : factor["start"]]
@@ -280,24 +282,44 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     other's words. A row without ``doc_id`` is kept whole and is no source. Texts of
     any length are parsed whole; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    anchors = _anchors(named.select("doc_id", "text"), window)
+    # One exchange of the texts serves both joins; a key that is never null keeps the two alike.
+    dealt = docs.select(
+        F.coalesce("doc_id", F.lit(-1)).alias("dealt_by"), "doc_id", "text", F.hash("text").alias("text_check")
+    ).repartition("dealt_by")
+
+    # A copy of a whole earlier text is one factor and needs no search.
+    prints = named.select("doc_id", F.xxhash64("text").alias("print"), F.hash("text").alias("text_check"))
+    first = prints.groupBy("print", "text_check").agg(F.min("doc_id").alias("source_doc"), F.max("doc_id").alias("last"))
+    copies = prints.join(first.where("source_doc < last"), ["print", "text_check"]).where("source_doc < doc_id")
+
     group = Window.partitionBy("anchor", "own")
     shared = (
-        anchors.withColumn("own", F.when(F.col("role") == 2, F.col("doc_id")))
+        _anchors(named, window)
+        .withColumn("own", F.when(F.col("role") == 2, F.col("doc_id")))
         .withColumn("batches", F.count(F.lit(1)).over(group))
         .where("role > 0 OR batches > 1")
         .groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("anchors"))
+        .join(copies, "doc_id", "left_anti")
+        .withColumnRenamed("doc_id", "dealt_by")
     )
-    candidates = _candidates(named.join(shared, "doc_id"), window)
+    searched = dealt.join(shared, "dealt_by").select("doc_id", "text_check", "text", "anchors")
     alike = Window.partitionBy("h1", "h2", "own")
     runs = (
-        candidates.withColumn("own", F.when(F.col("n") > 0, F.xxhash64("doc_key", "at")))
+        _candidates(searched, window)
+        .withColumn("own", F.when(F.col("n") > 0, F.xxhash64("doc_id", "at")))
         .withColumn("source", F.min(F.struct("source_doc", "source_at")).over(alike))
         .where("n > 0 OR source.source_doc < doc_id")
-        .groupBy("doc_key")
-        .agg(F.collect_list(F.struct("at", F.greatest("n", F.lit(1)).alias("n"), "source.*")).alias("runs"))
+        .select("doc_id", "text_check", "at", F.greatest("n", F.lit(1)).alias("n"), "source.*")
+    )
+    whole = copies.select(
+        "doc_id", "text_check", F.lit(0).alias("at"), F.lit(2**31 - 1).alias("n"), "source_doc", F.lit(0).alias("source_at")
+    )
+    found = (
+        runs.unionByName(whole)
+        .groupBy(F.col("doc_id").alias("dealt_by"))
+        .agg(F.collect_list(F.struct("text_check", "at", "n", "source_doc", "source_at")).alias("runs"))
     )
-    return _cut(docs.join(runs, "doc_key", "left").select("doc_id", "text", "runs"), window)
+    return _cut(dealt.join(found, "dealt_by", "left").select("doc_id", "text", "text_check", "runs"), window)
