@@ -12,7 +12,9 @@ need no padding.
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,27 +38,26 @@ PIECES = (
 
 
 class TextEncoder:
-    """Token ids of whole texts as little-endian 32-bit integers, with repeated words remembered."""
+    """Token ids of whole texts as little-endian 32-bit integers, with the first words met remembered."""
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_UNITS:
-            self.known = {}
         units = [[t] if OTHER_SPACE.search(t) else UNITS.findall(t) for t in texts]
-        new = list({u for us in units for u in us if u not in self.known})
-        fresh = dict(zip(new, self._encode(new)))
-        self.known.update(fresh)
+        new = list({u for us in units for u in us}.difference(self.known))
+        self.known.update(zip(new, self._encode(new)))
         out = [b"".join(map(self.known.__getitem__, us)) for us in units]
-        for unit in fresh:
-            if len(unit) > LONGEST_CACHED:
+        full = len(self.known) > CACHED_UNITS
+        for unit in new:
+            if full or len(unit) > LONGEST_CACHED:
                 del self.known[unit]
         return out
 
