@@ -199,31 +199,33 @@ def fit_language_model(
 
 
 class _Scorer:
-    """Scores texts in one Python worker, remembering the words it has seen."""
+    """Scores texts in one Python worker, remembering the first words it has met."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
         self.table = PieceTable(list(model.pieces))
-        self._clear()
-
-    def _clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((0, len(self.model.languages)))
+        self.scores = np.zeros((0, len(model.languages)))
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         """Summed log probabilities, texts x languages."""
-        if len(self.known) > CACHED_WORDS:
-            self._clear()
         words = [text_words(t) for t in texts]
-        new = list(dict.fromkeys(w for ws in words for w in ws if w not in self.known))
+        new = sorted({w for ws in words for w in ws}.difference(self.known), key=len)
+        before = len(self.scores)
+        scores = self.scores
         if new:
-            new.sort(key=len)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.known.update(zip(new, range(before, before + len(new))))
             parts = [new[i : i + 4096] for i in range(0, len(new), 4096)]
             fresh = [word_log_probabilities(p, self.table, self.model.probability) for p in parts]
-            self.scores = np.concatenate([self.scores, *fresh])
+            scores = np.concatenate([self.scores, *fresh])
         index = self.known.__getitem__
-        return np.array([self.scores[list(map(index, ws))].sum(axis=0) for ws in words])
+        out = np.array([scores[list(map(index, ws))].sum(axis=0) for ws in words])
+        if len(scores) <= CACHED_WORDS:
+            self.scores = scores
+        else:
+            for word in new:
+                del self.known[word]
+        return out
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

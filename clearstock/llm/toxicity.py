@@ -26,6 +26,8 @@ FACTORS = 4
 LEAST_TEXTS = 4
 LEAST_SURPRISE = 16.0
 COMMON_SHARE = 0.2
+#: 0: labels weigh as they occur, 1: both labels weigh the same in total.
+BALANCE = 0.5
 
 
 def term_buckets(text: str | None) -> np.ndarray:
@@ -83,8 +85,9 @@ def fit_machine(
     positive = float(labels.mean()) if len(labels) else 0.0
     if not 0 < positive < 1:
         return FactorizationMachine(6.0 if positive else -6.0, weights, factors)
-    bias = 0.0
-    importance = np.where(labels > 0, 0.5 / positive, 0.5 / (1 - positive))  # both labels weigh the same
+    # The rarer label weighs more, though not so much that a text without evidence gets it.
+    importance = np.where(labels > 0, ((1 - positive) / positive) ** BALANCE, 1.0)
+    bias = float(np.log(positive / (1 - positive)) * (1 - BALANCE))
     used = informative_buckets(texts, labels)
     texts = [np.searchsorted(used, t[np.isin(t, used, assume_unique=True)]) for t in texts]
     lengths = np.array([len(t) for t in texts])
