@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tokenizers import Tokenizer
 #: A run of ASCII white space and the word behind it; no token crosses the end of a word.
 UNITS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_UNITS = 300_000
+CACHED_UNITS = 600_000
 LONGEST_CACHED = 48
 POOL_EXAMPLES = 96
 PIECES = (
@@ -62,6 +63,12 @@ class TextEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return TextEncoder(tokenizer_file)
+
+
 @dataclass
 class Piece:
     """Part of a document that still has to be placed: its tokens from ``start`` on."""
@@ -168,7 +175,7 @@ def pack_sequences(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer_file)
+        encode = text_encoder(tokenizer_file)
         packer = Packer(max_tokens, max_segments, loss_limit, TaskContext.get().partitionId() << 40)
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "loss_tokens", "sequence_id", "offset"]
         types = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 4
