@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,11 @@ class LanguageModel:
     pieces: tuple[str, ...]
     probability: np.ndarray  # pieces x languages
 
+    @cached_property
+    def scorer(self) -> _Scorer:
+        """One scorer for all tasks of a Python worker."""
+        return _Scorer(self)
+
 
 def text_words(text: str) -> list[str]:
     words = WORDS.findall(text.lower())
@@ -243,7 +249,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = _Scorer(shared.value)
+        score = shared.value.scorer
         languages = shared.value.languages
         for whole in batches:
             for at in range(0, whole.num_rows, 256):

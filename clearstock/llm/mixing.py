@@ -22,6 +22,7 @@ from clearstock.llm.links import frozen
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_RANGES = 4096
+SPREAD = 64
 
 
 def word_count(text: Column) -> Column:
@@ -139,9 +140,13 @@ def mix_sources(
     sampled = (own_range < F.col("end_range")) | F.coalesce(
         (own_range == F.col("end_range")) & (F.col("draw") <= F.col("last_draw")), F.lit(False)
     )
+    # Each source's plan is copied to SPREAD join keys, so a large source fills many tasks.
+    plan = plan.withColumn("plan_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64("draw"), F.lit(SPREAD)).cast("int")
     return (
-        sized.join(plan, F.col("source").eqNullSafe(F.col("planned")))
+        sized.withColumn("part", part)
+        .join(plan, F.col("source").eqNullSafe(F.col("planned")) & (F.col("part") == F.col("plan_part")))
         .withColumn("copies", F.col("epochs") + sampled.cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop("planned", "epochs", "last_draw", "end_range", "draw")
+        .drop("planned", "epochs", "last_draw", "end_range", "draw", "part", "plan_part")
     )
