@@ -2,12 +2,12 @@
 
     python -m clearstock JOB TABLES_DIR [OUTPUT_DIR] [--checkpoint-dir DIR]
         [--run-date DATE] [--as-of DATE] [--currency CODE] [--avg-months N]
-        [--warehouse CODE] [--rolling-window] [--loaded]
+        [--warehouse CODE] [--rolling-window] [--loaded] [--store DIR]
 
 The job reads the input tables of TABLES_DIR. With OUTPUT_DIR the result is
 written there as Parquet (a folder that already exists is refused, never
 replaced); otherwise its first rows are shown. ``--list`` names every job.
-Without run options a job uses the standard run; the options change it (the
+Without run options a job uses its own default run; the options change that run (the
 stock clock follows ``--run-date`` unless ``--as-of`` is given, and
 ``--loaded`` reads tables written by the loaders without de-duplicating).
 """
@@ -43,8 +43,9 @@ def run_config(
     warehouse: str | None = None,
     rolling_window: bool = False,
     loaded: bool = False,
+    base: CampaignConfig = STANDARD_RUN,
 ) -> CampaignConfig | None:
-    """The run the options describe, or None when they leave the standard run as it is."""
+    """The run ``base`` with the options' changes, or None when they change nothing."""
     changes: dict = {}
     if run_date is not None:
         changes["run_date"] = datetime.fromisoformat(run_date)
@@ -61,7 +62,7 @@ def run_config(
         changes["rolling_window"] = True
     if loaded:
         changes["deduplicate"] = False
-    return STANDARD_RUN.replace(**changes) if changes else None
+    return base.replace(**changes) if changes else None
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -79,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--warehouse", help="warehouse analysed")
     parser.add_argument("--rolling-window", action="store_true", help="let the consumption window cross a year")
     parser.add_argument("--loaded", action="store_true", help="tables come from the loaders: skip de-duplication")
+    parser.add_argument("--store", help="folder in which jobs keep and find the stored campaign, tiers and stock")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
@@ -88,13 +90,25 @@ def main(argv: list[str] | None = None) -> None:
     if not args.tables_dir:
         parser.error("TABLES_DIR is required")
     job = getattr(jobs, args.job)
+    parameters = inspect.signature(job).parameters
+    own_run = parameters["cfg"].default if "cfg" in parameters else STANDARD_RUN
     cfg = run_config(
-        args.run_date, args.as_of, args.currency, args.avg_months, args.warehouse, args.rolling_window, args.loaded
+        args.run_date,
+        args.as_of,
+        args.currency,
+        args.avg_months,
+        args.warehouse,
+        args.rolling_window,
+        args.loaded,
+        base=own_run,
     )
-    if cfg is not None and "cfg" not in inspect.signature(job).parameters:
+    options = {name: value for name, value in (("cfg", cfg), ("store_dir", args.store)) if value is not None}
+    if cfg is not None and "cfg" not in parameters:
         parser.error(f"{args.job} takes no run options")
+    if args.store and "store_dir" not in parameters:
+        parser.error(f"{args.job} stores nothing and reads no store")
     spark = build_session(checkpoint_dir=args.checkpoint_dir, shuffle_partitions=args.shuffle_partitions)
-    result = job(spark, args.tables_dir) if cfg is None else job(spark, args.tables_dir, cfg=cfg)
+    result = job(spark, args.tables_dir, **options)
     if args.output_dir:
         result.write.parquet(args.output_dir)
     else:

@@ -9,9 +9,11 @@ start at twelve months of cover, and receipts from 2023 blocking a tier.
 from __future__ import annotations
 
 import dataclasses
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from typing import ClassVar
 
 
 def _month_index(moment: datetime) -> int:
@@ -47,7 +49,7 @@ class CampaignConfig:
     # Divisor of the monthly average; also the width of the sales window.
     avg_months: int = 4
     # Months of projected demand; the first one defines the excess.
-    horizons: tuple[int, ...] = (12, 24, 36)
+    horizons: ClassVar[tuple[int, ...]] = (12, 24, 36)
     # Floor on the monthly demand used as the divisor of months of cover.
     min_demand: Decimal = Decimal("0.01")
     # Upper end of the last tier band.
@@ -69,12 +71,16 @@ class CampaignConfig:
             value = getattr(self, name)
             if isinstance(value, bool) or not isinstance(value, int) or value <= 0:
                 raise ValueError(f"{name} must be a positive integer, got {value!r}")
-        if not self.horizons:
-            raise ValueError("horizons must name at least one month count")
 
     def replace(self, **changes) -> "CampaignConfig":
         return dataclasses.replace(self, **changes)
 
+    def months_later(self, months: int) -> "CampaignConfig":
+        """The same run with both clocks moved by whole months, to the month's last day at most."""
+        return self.replace(
+            run_date=shift_months(self.run_moment, months), as_of=shift_months(self.as_of_moment, months)
+        )
+
     @property
     def run_moment(self) -> datetime:
         """The demand clock; now when not fixed."""
@@ -119,6 +125,12 @@ class CampaignConfig:
         return start, datetime(last_day.year, last_day.month, last_day.day)
 
 
+def shift_months(moment: datetime, months: int) -> datetime:
+    """The same day and time some months later, or that month's last day if it is shorter."""
+    year, month = _from_month_index(_month_index(moment) + months)
+    return moment.replace(year=year, month=month, day=min(moment.day, monthrange(year, month)[1]))
+
+
 def _as_datetime(value) -> datetime:
     if isinstance(value, datetime):
         return value

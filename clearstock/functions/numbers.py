@@ -99,10 +99,9 @@ def convert_currency(
     converted = (
         F.when(currency == F.lit(target), amount)
         .when(
-            currency == F.lit(local),
-            F.when(fx_rate == dec(0), F.raise_error(F.lit("currency conversion: exchange rate is zero")))
-            .otherwise(amount / fx_rate),
+            fx_rate == dec(0), F.raise_error(F.lit("currency conversion: exchange rate is zero"))
         )
+        .when(currency == F.lit(local), amount / fx_rate)
         .otherwise(amount * fx_rate)
     )
     return F.round(converted, 2)

@@ -3,7 +3,8 @@
 A job reads its inputs from ``tables_dir`` (one Parquet dataset per table,
 named after the table) and returns its result as a DataFrame. Jobs that store
 data (the campaign store, snapshots, layouts, stream state) write under the
-shared folder named by ``spark.checkpoint.dir``, each run in a fresh folder.
+shared folder named by ``spark.checkpoint.dir``, each run in a fresh folder, or
+in ``store_dir``, where later jobs find it.
 
 Jobs default to the standard run of ``clearstock.runs``; every job also
 accepts ``cfg`` to change any parameter.
@@ -22,7 +23,6 @@ from clearstock.runs import (
     BACKDATED_RUN,
     EARLY_YEAR_RUN,
     PREVIOUS_RUN,
-    REVIEW_DATE,
     REVIEW_ITEM,
     REVIEW_PAIR,
     SLICE_MONTHS,
@@ -172,18 +172,18 @@ def campaign_groups(spark: SparkSession, tables_dir: str, cfg: CampaignConfig =
 def campaign_changes(
     spark: SparkSession,
     tables_dir: str,
-    previous: CampaignConfig = PREVIOUS_RUN,
+    previous: CampaignConfig | None = None,
     cfg: CampaignConfig = STANDARD_RUN,
 ) -> DataFrame:
     """Items that entered, left or changed tier since the previous monthly review."""
     t = _tables(spark, tables_dir)
-    return reports.campaign_changes(campaign.excess_campaign(t, previous), campaign.excess_campaign(t, cfg))
+    return reports.campaign_changes(campaign.excess_campaign(t, previous or cfg.months_later(-1)), campaign.excess_campaign(t, cfg))
 
 
 def campaign_version_changes(
     spark: SparkSession,
     tables_dir: str,
-    previous: CampaignConfig = PREVIOUS_RUN,
+    previous: CampaignConfig | None = None,
     cfg: CampaignConfig = STANDARD_RUN,
 ) -> DataFrame:
     """What changed in the stored campaign between its last two refreshes.
@@ -193,7 +193,7 @@ def campaign_version_changes(
     stored versions read back through the store's manifest, as a monthly review
     would, instead of recomputing the previous run.
     """
-    campaign_store = _reviewed_store(spark, tables_dir, (previous, cfg))
+    campaign_store = _reviewed_store(spark, tables_dir, (previous or cfg.months_later(-1), cfg))
     older, newer = campaign_store.latest_versions(2)
     return reports.campaign_changes(campaign_store.read_version(older), campaign_store.read_version(newer))
 
@@ -201,7 +201,7 @@ def campaign_version_changes(
 def campaign_version_trend(
     spark: SparkSession,
     tables_dir: str,
-    previous: CampaignConfig = PREVIOUS_RUN,
+    previous: CampaignConfig | None = None,
     cfg: CampaignConfig = STANDARD_RUN,
 ) -> DataFrame:
     """Items, stock, excess and its value per group and tier for every stored review.
@@ -209,7 +209,7 @@ def campaign_version_trend(
     A fresh store is refreshed for the previous review and then the current one;
     each stored version, labelled by its review date, is read back and summed.
     """
-    campaign_store = _reviewed_store(spark, tables_dir, (previous, cfg))
+    campaign_store = _reviewed_store(spark, tables_dir, (previous or cfg.months_later(-1), cfg))
     return reports.campaign_trend(
         (tag, campaign_store.read_version(version)) for tag, version in campaign_store.latest_by_tag()
     )
@@ -409,10 +409,20 @@ def stock_reconciliation(spark: SparkSession, tables_dir: str, cfg: CampaignConf
 
 
 def monthly_stock_positions(
-    spark: SparkSession, tables_dir: str, through: datetime = REVIEW_DATE, cfg: CampaignConfig = STANDARD_RUN
+    spark: SparkSession, tables_dir: str, through: datetime | None = None, cfg: CampaignConfig = STANDARD_RUN
 ) -> DataFrame:
-    """Month-end stock history of the main warehouse through the review month."""
-    return ledger.monthly_stock_positions(_tables(spark, tables_dir).movements, cfg, through)
+    """Month-end stock history of the main warehouse, through the run's month unless told otherwise."""
+    return ledger.monthly_stock_positions(_tables(spark, tables_dir).movements, cfg, through or cfg.run_moment)
+
+
+def stock_receipt_layers(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The inflows each item's stock still consists of, the oldest units leaving first."""
+    return ledger.stock_receipt_layers(_tables(spark, tables_dir).movements, cfg)
+
+
+def campaign_sales_results(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = PREVIOUS_RUN) -> DataFrame:
+    """What the items of a campaign sold in the month after its review, against the month before."""
+    return reports.campaign_sales_results(_tables(spark, tables_dir), cfg)
 
 
 def item_demand_comparison(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
@@ -447,7 +457,9 @@ def tier_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_width_violations(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     """Campaign values too long or too large for the stored campaign table."""
-    return checks.campaign_width_violations(campaign.campaign_rows(_tables(spark, tables_dir), cfg))
+    t = _tables(spark, tables_dir)
+    checks.validate_tier_keys(t.tiers)
+    return checks.campaign_width_violations(campaign.campaign_rows(t, cfg, check_tiers=False))
 
 
 def conform_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
@@ -485,17 +497,49 @@ def load_sales_doc_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stored campaign ----------------------------------------------------------------
 
 
-def _refreshed_store(spark: SparkSession, tables_dir: str, cfg: CampaignConfig) -> store.CampaignStore:
-    """A new campaign store holding a validated refresh of the campaign."""
+def _refreshed_store(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig, store_dir: str | None = None
+) -> store.CampaignStore:
+    """The campaign store of ``store_dir``, or a new one, after a validated refresh."""
     t = _tables(spark, tables_dir)
-    campaign_store = store.CampaignStore(spark, fresh_dir(spark, "stores", "campaign"))
-    campaign_store.refresh(campaign.campaign_rows(t, cfg), tiers=t.tiers, prices=t.prices)
+    root = f"{store_dir}/campaign" if store_dir else fresh_dir(spark, "stores", "campaign")
+    campaign_store = store.CampaignStore(spark, root)
+    checks.validate_tiers(t.tiers)
+    campaign_store.refresh(campaign.campaign_rows(t, cfg, check_tiers=False), prices=t.prices)
     return campaign_store
 
 
-def campaign_refresh(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+def _stored_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignConfig, store_dir: str | None) -> DataFrame:
+    """The rows stored in ``store_dir``, read without any input table; without a folder, those of a new refresh."""
+    if store_dir is None:
+        return _refreshed_store(spark, tables_dir, cfg).read()
+    campaign_store = store.CampaignStore(spark, f"{store_dir}/campaign")
+    if not campaign_store.exists():
+        raise FileNotFoundError(f"no campaign is stored in {store_dir}; run campaign_refresh there first")
+    return campaign_store.read()
+
+
+def campaign_refresh(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
     """Clear and reload the stored campaign from the inputs, validated; returns the stored rows."""
-    return _refreshed_store(spark, tables_dir, cfg).read()
+    return _refreshed_store(spark, tables_dir, cfg, store_dir).read()
+
+
+def refresh_and_report(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
+    """The monthly run: store campaign and tiers, then all reports read from what is stored."""
+    place = store_dir or fresh_dir(spark, "stores", "monthly")
+    _refreshed_store(spark, tables_dir, cfg, place)
+    store.create_tier_table(spark, _tables(spark, tables_dir).tiers, f"{place}/tiers")
+    return stored_reports(spark, tables_dir, place)
+
+
+def stored_reports(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
+    """All campaign reports from ``store_dir`` alone, as an earlier monthly run left it."""
+    rows = _stored_campaign(spark, tables_dir, STANDARD_RUN, store_dir)
+    return reports.all_reports(rows, store.read_tier_table(spark, f"{store_dir}/tiers"), REVIEW_PAIR)
 
 
 def campaign_load(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
@@ -508,30 +552,42 @@ def campaign_load(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = ST
 
 
 def campaign_lookup(
-    spark: SparkSession, tables_dir: str, item_id: str = REVIEW_ITEM, cfg: CampaignConfig = STANDARD_RUN
+    spark: SparkSession,
+    tables_dir: str,
+    item_id: str = REVIEW_ITEM,
+    cfg: CampaignConfig = STANDARD_RUN,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """The review item's row of the stored campaign, after a refresh."""
-    return reports.campaign_lookup(_refreshed_store(spark, tables_dir, cfg).read(), item_id)
+    """The review item's row of the stored campaign, from ``store_dir`` or after a refresh."""
+    return reports.campaign_lookup(_stored_campaign(spark, tables_dir, cfg, store_dir), item_id)
 
 
-def campaign_untiered(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
-    """Stored campaign rows without a tier, after a refresh."""
-    return reports.campaign_untiered(_refreshed_store(spark, tables_dir, cfg).read())
+def campaign_untiered(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
+    """Stored campaign rows without a tier, from ``store_dir`` or after a refresh."""
+    return reports.campaign_untiered(_stored_campaign(spark, tables_dir, cfg, store_dir))
 
 
-def campaign_group_list(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
-    """Distinct groups of the stored campaign by id, after a refresh."""
-    return reports.campaign_group_list(_refreshed_store(spark, tables_dir, cfg).read())
+def campaign_group_list(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
+    """Distinct groups of the stored campaign by id, from ``store_dir`` or after a refresh."""
+    return reports.campaign_group_list(_stored_campaign(spark, tables_dir, cfg, store_dir))
 
 
-def campaign_report(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
-    """The stored campaign without excess value and last receipt date, after a refresh."""
-    return reports.campaign_report(_refreshed_store(spark, tables_dir, cfg).read())
+def campaign_report(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
+    """The stored campaign without excess value and last receipt date, from ``store_dir`` or after a refresh."""
+    return reports.campaign_report(_stored_campaign(spark, tables_dir, cfg, store_dir))
 
 
-def excess_value_by_group_tier(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
-    """Items, stock, excess and value per group and tier of the stored campaign, after a refresh."""
-    return reports.excess_value_by_group_tier(_refreshed_store(spark, tables_dir, cfg).read())
+def excess_value_by_group_tier(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
+    """Items, stock, excess and value per group and tier of the stored campaign, from ``store_dir`` or after a refresh."""
+    return reports.excess_value_by_group_tier(_stored_campaign(spark, tables_dir, cfg, store_dir))
 
 
 def campaign_clustered_write(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
@@ -547,17 +603,19 @@ def campaign_session_table(spark: SparkSession, tables_dir: str, cfg: CampaignCo
     return store.freeze_campaign(spark, rows, SNAPSHOT_VIEW)
 
 
-def tier_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tier_table_create(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Create the stored tier table from the tier rows, after checking them."""
-    return store.create_tier_table(spark, _tables(spark, tables_dir).tiers, fresh_dir(spark, "stores", "tiers"))
+    return store.create_tier_table(spark, _tables(spark, tables_dir).tiers, f"{store_dir}/tiers" if store_dir else fresh_dir(spark, "stores", "tiers"))
 
 
 # Streaming ----------------------------------------------------------------------
 
 
-def ledger_stock_stream(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+def ledger_stock_stream(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
     """Stream the ledger files into the running-stock table and return the table."""
-    work = fresh_dir(spark, "streams", "ledger_stock")
+    work = f"{store_dir}/ledger_stock" if store_dir else fresh_dir(spark, "streams", "ledger_stock")
     table = f"{work}/table"
     ledger_stock.run_ledger_stock_stream(spark, stream_path(tables_dir, "movements"), table, f"{work}/checkpoint", cfg)
     return ledger_stock.read_ledger_stock(spark, table)

@@ -136,5 +136,12 @@ def validate_tiers(tiers: DataFrame) -> None:
     raise_on_violations(tier_checks(tiers))
 
 
+def validate_tier_keys(tiers: DataFrame, max_rows: int = 1999) -> None:
+    """Check only what a campaign needs to be computed: usable keys and a table small enough to broadcast."""
+    raise_on_violations(tier_checks(tiers)[:2])
+    if (rows := tiers.count()) > max_rows:
+        raise ValidationError(f"{rows} tiers; at most {max_rows} can be matched")
+
+
 def validate_prices(prices: DataFrame) -> None:
     raise_on_violations(price_checks(prices))

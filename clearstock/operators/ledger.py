@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from clearstock.config import DEFAULT_CONFIG, CampaignConfig
 from clearstock.functions.codes import not_void, posted
 from clearstock.functions.dates import month_key, ts_literal
-from clearstock.functions.numbers import signed_quantity
+from clearstock.functions.numbers import dec, signed_quantity
 from clearstock.sources.tables import blank_to_null
 
 MOVEMENT_COLUMNS = (
@@ -260,6 +260,42 @@ def stock_reconciliation(movements: DataFrame, balances: DataFrame, cfg: Campaig
     )
 
 
+def stock_receipt_layers(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
+    """The inflows that each item's stock still consists of when the oldest units leave first.
+
+    Inflows are summed per item and day first. Days that later inflows already cover
+    drop out, and only movements of one day are put in order, so a busy item is spread
+    over its days.
+    """
+    rows = posted_movements(movements, cfg).select(
+        "movement_id",
+        "item_id",
+        blank_to_null("movement_type").alias("movement_type"),
+        "moved_at",
+        F.to_date("moved_at").alias("day"),
+        F.coalesce(_signed(cfg), dec(0)).alias("change"),
+    )
+    inflow = F.when(F.col("change") > 0, F.col("change")).otherwise(dec(0))
+    later_days = Window.partitionBy("item_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        rows.groupBy("item_id", "day")
+        .agg(F.sum("change").alias("change"), F.sum(inflow).alias("inflow"))
+        .withColumn("stock", F.sum("change").over(Window.partitionBy("item_id")))
+        .withColumn("left", F.col("stock") - F.coalesce(F.sum("inflow").over(later_days), dec(0)))
+        .where("left > 0 AND inflow > 0")
+        .select("item_id", "day", "left")
+    )
+    order = Window.partitionBy("item_id", "day").orderBy(F.desc("moved_at"), F.desc("movement_id"))
+    later = F.coalesce(F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, -1)), dec(0))
+    return (
+        rows.where("change > 0")
+        .join(days, ["item_id", "day"])
+        .withColumn("qty_left", F.least("change", F.col("left") - later).cast(T.DecimalType(28, 4)))
+        .where("qty_left > 0")
+        .select("movement_id", "item_id", "movement_type", "moved_at", "qty_left")
+    )
+
+
 def monthly_stock_positions(movements: DataFrame, cfg: CampaignConfig, through: datetime) -> DataFrame:
     """Month-end stock per item in the warehouse, from its first movement's month through ``through``.
 
@@ -268,15 +304,15 @@ def monthly_stock_positions(movements: DataFrame, cfg: CampaignConfig, through:
     Months without movements are filled from the previous month's stock.
     """
     end_index = through.year * 12 + through.month - 1
+    after = datetime((end_index + 1) // 12, (end_index + 1) % 12 + 1, 1)
     month_index = F.year("moved_at") * 12 + F.month("moved_at") - 1
     rows = distinct_movements(
-        movements.where(_posted_filter(cfg, None)),
+        movements.where(_posted_filter(cfg, None) & (F.col("moved_at") < ts_literal(after))),
         ("movement_id", "item_id", "direction", "qty", "moved_at"),
         cfg.deduplicate,
     )
     monthly = (
-        rows.where(month_index <= F.lit(end_index))
-        .groupBy("item_id", month_index.alias("month_index"))
+        rows.groupBy("item_id", month_index.alias("month_index"))
         .agg(F.sum(_signed(cfg)).alias("delta"), F.count(F.lit(1)).alias("n_movements"))
     )
     by_item = Window.partitionBy("item_id").orderBy("month_index")

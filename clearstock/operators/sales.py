@@ -12,6 +12,7 @@ shrink the join, and Spark's runtime filters can prune the line scan from them.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,12 +117,10 @@ def qualifying_lines(
     item_ids: Iterable[str] | None = None,
 ) -> DataFrame:
     """Lines of valid documents in the sales window, with converted amount and month."""
-    docs = _clean_docs(distinct_docs(sales_docs.where(_valid_filter(cfg) & _window_filter(cfg)), cfg.deduplicate))
     lines = sales_doc_lines
     if item_ids is not None:
         lines = lines.where(F.col("item_id").isin(*list(item_ids)))
-    lines = distinct_lines(lines, cfg.deduplicate)
-    return lines.join(docs, list(DOC_KEY), "inner").select(
+    return _lines_of(sales_docs.where(_valid_filter(cfg) & _window_filter(cfg)), lines, cfg).select(
         "item_id",
         month_key(F.col("issued_at")).alias("month"),
         "qty",
@@ -129,6 +128,37 @@ def qualifying_lines(
     )
 
 
+def _lines_of(chosen_docs: DataFrame, sales_doc_lines: DataFrame, cfg: CampaignConfig) -> DataFrame:
+    """Each line of the chosen documents once.
+
+    Lines meet their headers before copies are removed, so only lines of the chosen
+    documents are shuffled for that. They are dealt by line, not by document, so a
+    document with very many lines is spread over tasks.
+    """
+    docs = _clean_docs(distinct_docs(chosen_docs, cfg.deduplicate))
+    lines = sales_doc_lines.select(*LINE_COLUMNS).join(docs, list(DOC_KEY), "inner")
+    return lines.repartition(*DOC_KEY, "line_no").distinct() if cfg.deduplicate else lines
+
+
+def sales_around(
+    sales_docs: DataFrame, sales_doc_lines: DataFrame, cfg: CampaignConfig, before: datetime, at: datetime, after: datetime
+) -> DataFrame:
+    """Per item, valid sales from ``before`` until ``at`` and from ``at`` until ``after`` (ends exclusive)."""
+    issued = F.col("issued_at")
+    docs = sales_docs.where(_valid_filter(cfg) & (issued >= ts_literal(before)) & (issued < ts_literal(after)))
+    later = issued >= ts_literal(at)
+    return (
+        _lines_of(docs, sales_doc_lines, cfg)
+        .select("item_id", "qty", later.alias("later"), F.when(later, _amount(cfg)).alias("amount"))
+        .groupBy("item_id")
+        .agg(
+            F.sum(F.when(~F.col("later"), F.col("qty"))).alias("sold_qty_before"),
+            F.sum(F.when(F.col("later"), F.col("qty"))).alias("sold_qty"),
+            F.sum("amount").alias("sold_amount"),
+        )
+    )
+
+
 def monthly_sales(
     sales_docs: DataFrame,
     sales_doc_lines: DataFrame,

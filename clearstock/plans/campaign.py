@@ -166,13 +166,18 @@ def with_excess(df: DataFrame, cfg: CampaignConfig) -> DataFrame:
     return with_excess_value(with_excess_qty(df, cfg))
 
 
-def campaign_rows(t: Tables, cfg: CampaignConfig, items: Iterable[str] | None = None) -> DataFrame:
-    """The campaign before rounding to stored scales, in computed column order."""
+def campaign_rows(
+    t: Tables, cfg: CampaignConfig, items: Iterable[str] | None = None, check_tiers: bool = True
+) -> DataFrame:
+    """The campaign before rounding to stored scales, in computed column order.
+
+    With ``check_tiers`` False the caller has checked the tier table already.
+    """
     items = list(items) if items is not None else None
     scope = in_scope_items(t, cfg, items)
     priced = attach_list_price(scope, _only(t.prices, items))
     measured = with_excess(with_cover(with_projections(priced, cfg), cfg), cfg)
-    tiered = assign_tier(measured, tier_bands(t.tiers, cfg), cfg)
+    tiered = assign_tier(measured, tier_bands(t.tiers, cfg, check_tiers), cfg)
     return tiered.select(*COMPUTED_ORDER)
 
 

@@ -13,8 +13,8 @@ from clearstock.functions.codes import posted
 from clearstock.functions.dates import ts_literal
 from clearstock.functions.numbers import dec
 from clearstock.operators.ledger import current_stock
-from clearstock.operators.sales import average_sales
-from clearstock.plans.campaign import in_scope_items
+from clearstock.operators.sales import average_sales, sales_around
+from clearstock.plans.campaign import excess_campaign, in_scope_items
 from clearstock.schemas import CAMPAIGN_NAMES
 from clearstock.sources.tables import Tables
 
@@ -45,6 +45,50 @@ def campaign_report(campaign: DataFrame) -> DataFrame:
     return campaign.select(*REPORT_COLUMNS)
 
 
+def all_reports(campaign: DataFrame, tiers: DataFrame, items: Iterable[str]) -> DataFrame:
+    """Every campaign report in one result: ``lookup`` of the items, ``untiered``, ``groups``, ``tiers`` and ``full``."""
+
+    def rows(report: str, df: DataFrame, name: str, **columns: str) -> DataFrame:
+        kinds = {"item_id": "string", "group_id": "int", "tier_id": "int", "excess_qty": "decimal(12,2)"}
+        values = {c: F.col(columns[c]) if c in columns else F.lit(None) for c in kinds}
+        out = {c: v.cast(kinds[c]).alias(c) for c, v in values.items()}
+        return df.select(
+            F.lit(report).alias("report"), out["item_id"], out["group_id"], out["tier_id"],
+            F.col(name).alias("name"), out["excess_qty"],
+        )
+
+    stored = {c: c for c in ("item_id", "group_id", "tier_id", "excess_qty")}
+    parts = [
+        rows("lookup", campaign.where(F.col("item_id").isin(*items)), "item_name", **stored),
+        rows("untiered", campaign_untiered(campaign), "item_name", **stored),
+        rows("groups", campaign.select("group_id", "group_name").distinct(), "group_name", group_id="group_id"),
+        rows("tiers", tiers, "tier_name", tier_id="tier_id"),
+        rows("full", campaign, "item_name", **stored),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.union(part)
+    return result
+
+
+def campaign_sales_results(t: Tables, cfg: CampaignConfig) -> DataFrame:
+    """Each campaign item's sales in the month after the review, beside the month before and its excess."""
+    before, after = (cfg.months_later(m).as_of_moment for m in (-1, 1))
+    sold = sales_around(t.sales_docs, t.sales_doc_lines, cfg, before, cfg.as_of_moment, after)
+    items = excess_campaign(t, cfg).select("item_id", "tier_id", "excess_qty").join(sold, "item_id", "left")
+    zero = dec(0)
+    quantity = {c: F.coalesce(c, zero).cast(T.DecimalType(28, 4)) for c in ("sold_qty_before", "sold_qty")}
+    return items.select(
+        "item_id",
+        "tier_id",
+        "excess_qty",
+        quantity["sold_qty_before"].alias("sold_qty_before"),
+        quantity["sold_qty"].alias("sold_qty"),
+        F.coalesce("sold_amount", zero).cast(T.DecimalType(38, 2)).alias("sold_amount"),
+        F.greatest(F.col("excess_qty") - quantity["sold_qty"], zero).cast(T.DecimalType(28, 4)).alias("excess_left"),
+    )
+
+
 def excess_value_by_group_tier(campaign: DataFrame) -> DataFrame:
     """Items, stock, excess and its value per product group and tier; untiered rows together."""
     return campaign.groupBy("group_id", "tier_id").agg(

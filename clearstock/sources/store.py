@@ -39,8 +39,8 @@ MANIFEST_SCHEMA = "version long, parts array<string>, tag string"
 CLUSTER_ORDER = ("group_id", "tier_id", "line_id", "item_id")
 
 
-def write_clustered(campaign: DataFrame, path: str) -> None:
-    """Write campaign rows partitioned by group and ordered by tier, line and item.
+def write_layout(campaign: DataFrame, path: str) -> None:
+    """Write campaign rows to a new folder, partitioned by group and ordered by tier, line and item.
 
     Range partitioning on the full sort key spreads even a group holding most
     items over several tasks, and gives each task a contiguous key range, so it
@@ -54,8 +54,23 @@ def write_clustered(campaign: DataFrame, path: str) -> None:
     )
 
 
+def write_clustered(campaign: DataFrame, path: str) -> None:
+    """Write the campaign clustered, replacing what an earlier call wrote to ``path``.
+
+    The new rows become visible once they are written completely; a failed write
+    leaves the previous ones.
+    """
+    table = CampaignStore(campaign.sparkSession, path)
+    table.commit([table.write_part(campaign)])
+
+
 def read_clustered(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clustered campaign back with its declared schema and stored column order."""
+    """The campaign that ``write_clustered`` wrote last."""
+    return CampaignStore(spark, path).read()
+
+
+def read_layout(spark: SparkSession, path: str) -> DataFrame:
+    """Read one clustered folder with its declared schema and stored column order."""
     return spark.read.schema(CAMPAIGN).parquet(path).select(*CAMPAIGN_NAMES)
 
 
@@ -155,8 +170,13 @@ class VersionedTable:
         return self.read_parts(parts)
 
     def commit(self, parts: list[str], tag: str | None = None) -> None:
-        """Make ``parts`` the current version; a single small append."""
-        row = [(time.time_ns(), parts, tag)]
+        """Make ``parts`` the current version; a single small append.
+
+        Versions are times, but never fall behind the last one, whatever the writer's clock says.
+        """
+        latest = self._latest()
+        version = max(time.time_ns(), latest["version"] + 1 if latest is not None else 0)
+        row = [(version, parts, tag)]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
 
     def write_part(self, rows: DataFrame) -> str:
@@ -182,14 +202,14 @@ class CampaignStore(VersionedTable):
 
     def read_parts(self, paths: list[str]) -> DataFrame:
         """One scan per part: each part is its own group-partitioned folder."""
-        result = read_clustered(self.spark, paths[0])
+        result = read_layout(self.spark, paths[0])
         for path in paths[1:]:
-            result = result.unionByName(read_clustered(self.spark, path))
+            result = result.unionByName(read_layout(self.spark, path))
         return result
 
     def write_part(self, rows: DataFrame) -> str:
         part = self.new_part()
-        write_clustered(rows, part)
+        write_layout(rows, part)
         return part
 
     def clear(self) -> None:
@@ -236,7 +256,8 @@ class CampaignStore(VersionedTable):
                 break
             checked = latest
             self._refuse_stored_items(keys, list(checked["parts"]))
-        self.commit((list(checked["parts"]) if checked is not None else []) + [part])
+        stored, tag = (list(checked["parts"]), checked["tag"]) if checked is not None else ([], None)
+        self.commit([*stored, part], tag)
 
     def refresh(
         self,
@@ -274,6 +295,11 @@ def create_tier_table(spark: SparkSession, tiers: DataFrame, root: str) -> DataF
     return table.read()
 
 
+def read_tier_table(spark: SparkSession, root: str) -> DataFrame:
+    """The tier rows that ``create_tier_table`` stored last."""
+    return VersionedTable(spark, root, TIERS).read()
+
+
 def freeze_campaign(spark: SparkSession, campaign: DataFrame, name: str) -> DataFrame:
     """Materialize a campaign once and register it under a session-private name.
 
