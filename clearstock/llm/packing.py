@@ -29,9 +29,9 @@ from tokenizers import Tokenizer
 #: A run of ASCII white space and the word behind it; no token crosses the end of a word.
 UNITS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_UNITS = 600_000
+CACHED_UNITS = 1_200_000
 LONGEST_CACHED = 48
-POOL_EXAMPLES = 96
+POOL_EXAMPLES = 48
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, loss_tokens long,"
     " sequence_id long, offset long"
@@ -53,7 +53,7 @@ class TextEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         units = [[t] if OTHER_SPACE.search(t) else UNITS.findall(t) for t in texts]
-        new = list({u for us in units for u in us}.difference(self.known))
+        new = list(set().union(*units).difference(self.known))
         self.known.update(zip(new, self._encode(new)))
         out = [b"".join(map(self.known.__getitem__, us)) for us in units]
         full = len(self.known) > CACHED_UNITS
