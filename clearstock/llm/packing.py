@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 #: A run of ASCII white space and the word behind it; no token crosses the end of a word.
 UNITS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_UNITS = 1_200_000
+CACHED_UNITS = 1_800_000
 LONGEST_CACHED = 48
 POOL_EXAMPLES = 48
 PIECES = (
