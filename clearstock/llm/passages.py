@@ -155,7 +155,8 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
     """Windows whose anchor is shared: resolved runs, and windows that other batches must decide.
 
     A resolved run has ``n`` windows from ``at`` on that continue ``source_doc`` from
-    ``source_at``. A window still open has n = 0 and stands for its own source.
+    ``source_at``. A window still open has n = 0 and no source. Open windows keep the
+    order of the text, in which neighbouring rows are alike and compress well.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +187,10 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
             )
             starts = np.flatnonzero(begin)
             lengths = np.diff(np.append(starts, len(t)))
-            zeros, still_open = np.zeros(len(starts), np.int64), ~known
+            still_open = np.flatnonzero(~known)
+            still_open = still_open[np.lexsort((place[still_open], text[still_open]))]
+            zeros, none = np.zeros(len(starts), np.int64), np.zeros(len(still_open), np.int64)
+            is_open = np.repeat([False, True], [len(starts), len(still_open)])
             texts_of = np.concatenate([t[starts], text[still_open]])
             columns = {
                 "h1": (np.concatenate([zeros, h1[still_open].view(np.int64)]), pa.int64()),
@@ -194,12 +198,16 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
                 "doc_id": (ids[texts_of], pa.int64()),
                 "text_check": (checks[texts_of], pa.int32()),
                 "at": (np.concatenate([p[starts], place[still_open]]), pa.int32()),
-                "n": (np.concatenate([lengths, np.zeros(still_open.sum(), np.int64)]), pa.int32()),
-                "source_doc": (np.concatenate([source_doc[starts], doc[still_open]]), pa.int64()),
-                "source_at": (np.concatenate([source_at[starts], place[still_open]]), pa.int32()),
+                "n": (np.concatenate([lengths, none]), pa.int32()),
+            }
+            sources = {
+                "source_doc": (np.concatenate([source_doc[starts], none]), pa.int64()),
+                "source_at": (np.concatenate([source_at[starts], none]), pa.int32()),
             }
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values).cast(kind) for values, kind in columns.values()], names=list(columns)
+                [pa.array(values).cast(kind) for values, kind in columns.values()]
+                + [pa.array(values, mask=is_open).cast(kind) for values, kind in sources.values()],
+                names=[*columns, *sources],
             )
 
     return docs.mapInArrow(run, "h1 long, h2 int, doc_id long, text_check int, " + RUNS)
@@ -306,13 +314,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         .withColumnRenamed("doc_id", "dealt_by")
     )
     searched = dealt.join(shared, "dealt_by").select("doc_id", "text_check", "text", "anchors")
-    alike = Window.partitionBy("h1", "h2", "own")
+    alike = Window.partitionBy("h1", "h2", "own").orderBy("doc_id", "at")
     runs = (
         _candidates(searched, window)
         .withColumn("own", F.when(F.col("n") > 0, F.xxhash64("doc_id", "at")))
-        .withColumn("source", F.min(F.struct("source_doc", "source_at")).over(alike))
-        .where("n > 0 OR source.source_doc < doc_id")
-        .select("doc_id", "text_check", "at", F.greatest("n", F.lit(1)).alias("n"), "source.*")
+        .withColumn("first_doc", F.first("doc_id").over(alike))
+        .withColumn("first_at", F.first("at").over(alike))
+        .where("n > 0 OR first_doc < doc_id")
+        .select(
+            "doc_id",
+            "text_check",
+            "at",
+            F.greatest("n", F.lit(1)).alias("n"),
+            F.coalesce("source_doc", "first_doc").alias("source_doc"),
+            F.coalesce("source_at", "first_at").alias("source_at"),
+        )
     )
     whole = copies.select(
         "doc_id", "text_check", F.lit(0).alias("at"), F.lit(2**31 - 1).alias("n"), "source_doc", F.lit(0).alias("source_at")
