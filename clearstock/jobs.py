@@ -12,15 +12,16 @@ accepts ``cfg`` to change any parameter.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clearstock.config import CampaignConfig
-from clearstock.operators import checks, demand, hierarchy, ledger, sales, tiers
-from clearstock.plans import campaign, reports, sales_campaign
+from clearstock.operators import checks, demand, hierarchy, ledger, sales, tiers, valuation
+from clearstock.plans import backtest, campaign, reports, sales_campaign
 from clearstock.runs import (
     BACKDATED_RUN,
+    BACKTEST_MONTHS,
     EARLY_YEAR_RUN,
     PREVIOUS_RUN,
     REVIEW_ITEM,
@@ -231,6 +232,13 @@ def stock_age_profile(spark: SparkSession, tables_dir: str, cfg: CampaignConfig
     return reports.stock_age_profile(campaign.excess_campaign(_tables(spark, tables_dir), cfg), cfg)
 
 
+def excess_backtest(
+    spark: SparkSession, tables_dir: str, months: tuple[date, date] = BACKTEST_MONTHS, cfg: CampaignConfig = STANDARD_RUN
+) -> DataFrame:
+    """Excess found by past monthly reviews against what the following twelve months consumed."""
+    return backtest.excess_backtest(_tables(spark, tables_dir), cfg, *months)
+
+
 # Sales-driven campaign --------------------------------------------------------
 
 
@@ -391,6 +399,17 @@ def valued_ledger_lookup(
     return ledger.valued_ledger_lookup(ledger.valued_ledger(t.movements, t.prices, cfg, item_id=item_id), item_id)
 
 
+def valued_ledger(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
+    """Store quantity, moving average cost and value after every movement, in item order for quick lookups."""
+    t = _tables(spark, tables_dir)
+    root = f"{store_dir}/valued_ledger" if store_dir else fresh_dir(spark, "stores", "valued_ledger")
+    table = store.VersionedTable(spark, root, valuation.VALUED_LEDGER)
+    table.commit([table.write_part(valuation.moving_average_ledger(t.movements, t.receipt_costs, cfg))])
+    return table.read()
+
+
 def described_movements(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     """Every movement with its type name; movements of unknown type drop out."""
     t = _tables(spark, tables_dir)

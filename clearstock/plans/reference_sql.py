@@ -312,7 +312,32 @@ SELECT warehouse_id,
        AND recorded_at > TIMESTAMP '2024-06-15 00:00:00') AS BIGINT) AS n_late_for_review
 FROM m GROUP BY warehouse_id"""
 
+EXCESS_BACKTEST_SQL = f"""
+WITH reviews AS (
+  SELECT CAST(r AS DATE) AS review_date, year(r) * 12 + month(r) AS review
+  FROM generate_series(TIMESTAMP '2021-05-01', TIMESTAMP '2023-06-01', INTERVAL 1 MONTH) g(r)),
+m AS (SELECT DISTINCT movement_id, item_id, direction, qty, moved_at FROM movements WHERE {POSTED_F0}),
+stocks AS (
+  SELECT review_date, review, item_id, CAST(SUM(CASE WHEN direction = 'S' THEN -qty ELSE qty END) AS DECIMAL(28,4)) AS stock
+  FROM reviews JOIN m ON moved_at <= review_date GROUP BY ALL),
+used AS (
+  SELECT review, item_id,
+    SUM(qty) FILTER (WHERE year * 12 + month BETWEEN review - 4 AND review - 1) AS before,
+    SUM(qty) FILTER (WHERE year * 12 + month BETWEEN review AND review + 11) AS after
+  FROM reviews, consumption GROUP BY ALL),
+measured AS (
+  SELECT review_date, item_id, stock,
+    CAST(12 * COALESCE(CAST({round_div('before', '4')} AS DECIMAL(14,2)), 0) AS DECIMAL(17,2)) AS demand_12m,
+    CAST(COALESCE(after, 0) AS DECIMAL(28,4)) AS actual_12m
+  FROM stocks JOIN products USING (item_id) JOIN product_lines USING (line_id) LEFT JOIN used USING (review, item_id)
+  WHERE stock > 0 AND group_id IN {SCOPE_GROUPS})
+SELECT review_date, item_id, stock, demand_12m, GREATEST(stock - demand_12m, 0) AS excess_qty, actual_12m,
+  GREATEST(stock - actual_12m, 0) AS actual_excess,
+  GREATEST(stock - demand_12m, 0) - GREATEST(stock - actual_12m, 0) AS overstated_qty
+FROM measured"""
+
 REFERENCE_SQL = {
+    "excess_backtest": EXCESS_BACKTEST_SQL,
     "ledger_quality": LEDGER_QUALITY_SQL,
     "campaign_version_trend": CAMPAIGN_VERSION_TREND_SQL,
     "campaign_changes": CAMPAIGN_CHANGES_SQL,

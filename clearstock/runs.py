@@ -8,7 +8,7 @@ stock date with a six-month divisor.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from clearstock.config import CampaignConfig
 
@@ -25,6 +25,9 @@ BACKDATED_RUN = CampaignConfig(currency="S", avg_months=6, as_of=BACKDATED_AS_OF
 PREVIOUS_REVIEW_DATE = datetime(2024, 5, 15)
 PREVIOUS_RUN = CampaignConfig(run_date=PREVIOUS_REVIEW_DATE, as_of=PREVIOUS_REVIEW_DATE)
 
+# First and last monthly review that can be held against a full year of later consumption.
+BACKTEST_MONTHS = (date(2021, 5, 1), date(2023, 6, 1))
+
 # The item checked by hand in single-item jobs, and the pair whose sales are compared.
 REVIEW_ITEM = "JT 0000001 MX"
 REVIEW_PAIR = ("JT 0000001 MX", "KIT 0000002")

@@ -34,6 +34,7 @@ MOVEMENTS = struct(
     ("recorded_at", TS),
     ("doc_ref", S),
 )
+RECEIPT_COSTS = struct(("movement_id", L), ("unit_cost", D(14, 4)))
 CONSUMPTION = struct(("item_id", S), ("year", I), ("month", I), ("qty", D(18, 4)))
 SALES_DOCS = struct(
     ("doc_type", S),
@@ -69,6 +70,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "product_groups": PRODUCT_GROUPS,
     "movement_types": MOVEMENT_TYPES,
     "movements": MOVEMENTS,
+    "receipt_costs": RECEIPT_COSTS,
     "consumption": CONSUMPTION,
     "sales_docs": SALES_DOCS,
     "sales_doc_lines": SALES_DOC_LINES,

@@ -93,6 +93,10 @@ class Tables:
     def movements(self) -> DataFrame:
         return self.read("movements")
 
+    @cached_property
+    def receipt_costs(self) -> DataFrame:
+        return self.read("receipt_costs")
+
     @cached_property
     def consumption(self) -> DataFrame:
         return self.read("consumption")
