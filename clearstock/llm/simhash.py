@@ -48,18 +48,18 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and its fingerprint as a signed 64-bit integer."""
+    """``doc_id``, its fingerprint ``bits`` as a signed 64-bit integer, and ``text_hash``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             prints = [fingerprint(t.as_py(), shingle_words) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints, pa.int64())], names=["doc_id", "bits"]
+                [batch.column(0), pa.array(prints, pa.int64()), batch.column(2)], names=["doc_id", "bits", "text_hash"]
             )
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.mapInArrow(run, "doc_id long, bits long")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    return docs.mapInArrow(run, "doc_id long, bits long, text_hash long")
 
 
 def bk_links(values: np.ndarray, asks: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -87,7 +87,8 @@ def _shard_links(radius: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, tile in rows.groupby(["block", "shard", "tile_a", "tile_b"], sort=False):
-            ids, bits = tile["id"].to_numpy(), tile["bits"].to_numpy().astype(np.uint64)
+            ids = tile["bits"].to_numpy()
+            bits = ids.astype(np.uint64)
             forest = Forest(len(tile))
             own = tile["slice"].to_numpy()
             left = np.flatnonzero(own == tile["tile_a"].iloc[0])
@@ -105,15 +106,17 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
     """Fingerprint and component of every document.
 
     Returns one row per input row: ``doc_id``, ``bits`` (the fingerprint as a
-    signed integer) and ``component_id``, the smallest ``doc_id`` reachable by
-    links, the document's own included. Texts that are null, empty or blank have
-    fingerprint 0 and link like any other. Repeated rows share one component. A
-    null ``doc_id`` takes part through its fingerprint but is never a component's
-    name. An empty table gives an empty result; other columns are ignored.
+    signed integer), ``text_hash`` and ``component_id``, the smallest ``doc_id``
+    reachable by links, the document's own included. Texts that are null, empty or
+    blank have fingerprint 0 and link like any other. Repeated rows share one
+    component; different texts under one ``doc_id`` share one only if they are
+    linked. A null ``doc_id`` links like any other but names no component, so a
+    component without any id has a null name. An empty table gives an empty result;
+    other columns are ignored.
     """
     prints = frozen(fingerprints(docs, shingle_words))
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("id")).where("id IS NOT NULL")
-    distinct = frozen(distinct)
+    # Fingerprints are the nodes, so a repeated doc_id joins no groups.
+    distinct = frozen(prints.groupBy("bits").agg(F.min("doc_id").alias("least_id")))
     n_blocks = max_bits + 1
     cuts = [64 * i // n_blocks for i in range(n_blocks + 1)]
     blocks = [
@@ -123,14 +126,54 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
         )
         for i, (low, high) in enumerate(zip(cuts, cuts[1:]))
     ]
-    shards = distinct.withColumn("at", F.explode(F.array(*blocks))).select("id", "bits", "at.*")
+    shards = distinct.withColumn("at", F.explode(F.array(*blocks))).select("bits", "at.*")
     tiles = tiled(shards, ["block", "shard"], "bits", SHARD_ROWS)
     # Small shards share a task's group, so that no Python call handles a handful of rows.
     groups = max(1, n_blocks * distinct.count() // SHARD_ROWS)
     packed = tiles.withColumn("pack", F.pmod(F.xxhash64("block", "shard", "tile_a", "tile_b"), F.lit(groups)))
     edges = packed.groupBy("pack").applyInPandas(_shard_links(max_bits), "a long, b long")
-    components = connected_components(edges)
-    named = distinct.join(components, "id", "left").select(
-        "bits", F.coalesce("component_id", "id").alias("component_id")
+    linked = connected_components(edges).select(F.col("id").alias("bits"), F.col("component_id").alias("group"))
+    # Only linked fingerprints need their group's smallest id; the others have their own.
+    members = distinct.join(linked, "bits")
+    names = members.groupBy("group").agg(F.min("least_id").alias("group_id"))
+    grouped = members.join(names, "group").select("bits", "group_id", F.lit(True).alias("in_group"))
+    named = distinct.join(grouped, "bits", "left").select(
+        "bits", F.when(F.col("in_group"), F.col("group_id")).otherwise(F.col("least_id")).alias("component_id")
     )
-    return prints.join(named, "bits", "left").select("doc_id", "bits", "component_id")
+    return prints.join(named, "bits").select("doc_id", "bits", "text_hash", "component_id")
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One document of each group of near copies, with all columns of ``docs``.
+
+    The document with the smallest ``doc_id`` stays; of several texts under that id,
+    one. Rows equal in ``doc_id`` and text count as one document, of which one row
+    stays. Rows without ``doc_id`` stay only where no row of their group has one,
+    one for each fingerprint. Nothing else is dropped.
+    """
+    key = ["doc_id", "text_hash"]
+    found = near_copies(docs, shingle_words, max_bits)
+    texts = frozen(found.groupBy(*key, "bits", "component_id").agg(F.count(F.lit(1)).alias("n_rows")))
+    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("bits")).alias("nameless")]
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # Most groups are one text; only the others have anything to drop.
+    stays = texts.where(first).groupBy(*group).agg(F.min("text_hash").alias("text_hash"), F.count(F.lit(1)).alias("n"))
+    several = stays.where("n > 1").select(
+        F.col("component_id").alias("of"), F.col("nameless").alias("of_bits"), F.col("text_hash").alias("stays")
+    )
+    spare = (
+        texts.where(first)
+        .select(*key, *group)
+        .join(several, F.col("component_id").eqNullSafe(F.col("of")) & F.col("nameless").eqNullSafe(F.col("of_bits")))
+        .where("text_hash <> stays")
+    )
+    dropped = texts.where(~first).select(*key).union(spare.select(*key))
+    repeated = texts.where(first & (F.col("n_rows") > 1)).select(*key)
+
+    def is_in(keys: DataFrame):
+        return F.xxhash64(docs["text"]).eqNullSafe(keys["text_hash"]) & docs["doc_id"].eqNullSafe(keys["doc_id"])
+
+    left = docs.join(dropped, is_in(dropped), "left_anti")
+    once = left.join(repeated, is_in(repeated), "left_anti")
+    again = left.join(repeated, is_in(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again)

@@ -86,6 +86,21 @@ def test_near_copies_match_brute_force(docs, nothing, monkeypatch, shard_rows):
     assert simhash.near_copies(nothing).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark, nothing):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(str(rng.random()) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (2, b), (2, b), (3, a), (3, c), (3, c), (4, b), (None, c), (None, d), (None, d), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id int, text string, bits string").repartition(3)
+    left = simhash.drop_near_copies(docs)
+    assert left.columns == docs.columns
+    # A text under a repeated id stays unless it is itself a copy.
+    expected = [(1, a), (2, b), (3, c), (None, d), (5, None)]
+    assert sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str) == sorted(expected, key=str)
+    same_print = spark.createDataFrame([(7, "A b c"), (7, "a b c"), (8, "a B c")], "doc_id long, text string")
+    assert [r["doc_id"] for r in simhash.drop_near_copies(same_print).collect()] == [7]
+    assert simhash.drop_near_copies(nothing).count() == 0
+
+
 def test_bk_search_finds_all_pairs():
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2**63, 40, dtype=np.uint64)
