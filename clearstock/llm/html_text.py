@@ -8,7 +8,8 @@ in which each path from the root enters the article at most once and leaves it a
 once.
 
 Pages that mark their article serve as training data. Each is also laid out anew in other
-markup, so that the trees do not depend on one site's tags.
+markup, so that the trees do not depend on one site's tags. Where too few pages mark their
+article, other pages lend their texts to such layouts.
 """
 
 from __future__ import annotations
@@ -249,14 +250,22 @@ def main_text(page: Page, chosen: np.ndarray) -> str:
 
 
 def _marked(page: Page) -> np.ndarray | None:
-    """Article membership by semantic tags, or None for a page without them."""
+    """Article membership by semantic tags, or None for a page that has no text in them."""
     inside = np.zeros(len(page.tags), bool)
     for i in range(1, len(page.tags)):
         tag = page.tags[i]
         names = {p.lower() for p in NAME_PART.findall(page.names[i])}
         out = tag in BAD_TAGS or tag in RAW or names & BAD_NAMES
         inside[i] = (inside[page.parents[i]] or tag in GOOD_TAGS) and not out
-    return inside if inside.any() else None
+    return inside if any(inside[node] and text.strip() for node, _, text in page.texts) else None
+
+
+def _marks_article(source: str) -> bool | None:
+    """Whether a page marks its article, or None for a page without text."""
+    page = parse_page(source)
+    if _marked(page) is not None:
+        return True
+    return False if any(text.strip() and page.tags[node] not in PLAIN for node, _, text in page.texts) else None
 
 
 def relaid_page(blocks: list[str], notes: list[str], rng: random.Random) -> str:
@@ -302,18 +311,25 @@ def relaid_page(blocks: list[str], notes: list[str], rng: random.Random) -> str:
 
 
 def training_rows(source: str, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Features and labels from one page with a marked article: as it is, and in new layouts."""
+    """Features and labels from one page: as it is if it marks its article, and in new layouts.
+
+    Without a mark, the texts of average length or more make up the article of the new layouts.
+    """
     page = parse_page(source)
     inside = _marked(page)
-    if inside is None:
-        return []
-    found = [(node_features(page), inside)]
+    found = [] if inside is None else [(node_features(page), inside)]
     blocks: dict[tuple[bool, int], str] = {}
     for node, block, text in page.texts:
-        if page.tags[node] not in RAW and text.strip():
-            blocks[bool(inside[node]), block] = blocks.get((bool(inside[node]), block), "") + text
-    article = [t for (main, _), t in blocks.items() if main]
-    notes = [t for (main, _), t in blocks.items() if not main]
+        if page.tags[node] not in (RAW if found else PLAIN) and text.strip():
+            main = bool(found) and bool(inside[node])
+            blocks[main, block] = blocks.get((main, block), "") + text
+    if found:
+        article = [t for (main, _), t in blocks.items() if main]
+        notes = [t for (main, _), t in blocks.items() if not main]
+    else:
+        average = sum(map(len, blocks.values())) / max(len(blocks), 1)
+        article = [t for t in blocks.values() if len(t) >= average]
+        notes = [t for t in blocks.values() if len(t) < average] or article
     rng = random.Random(seed)
     for _ in range(2 if article and notes else 0):
         new = parse_page(relaid_page(article, notes, rng).replace(' data-main="1"', ' role="is-the-target"'))
@@ -327,24 +343,54 @@ def training_rows(source: str, seed: int) -> list[tuple[np.ndarray, np.ndarray]]
     return found
 
 
+def _teaching_pages(pages: DataFrame, wanted: int, marked: bool) -> DataFrame:
+    """The ``wanted`` different pages with the smallest hash that mark their article, or that only have text.
+
+    A page must be parsed to tell, so growing shares of the table are searched until one holds enough.
+    """
+    sources = pages.select(F.xxhash64("html").alias("place"), "html").where("html IS NOT NULL")
+    if marked:
+        sources = sources.where(F.col("html").rlike("(?i)<(article|main)"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            fits = []
+            for place, source in zip(*(c.to_pylist() for c in batch.columns)):
+                fits.append(place not in seen and _marks_article(source) is marked)
+                seen.add(place)
+            yield batch.filter(pa.array(fits, pa.bool_()))
+
+    share = 2 * wanted / max(pages.count(), 1)
+    while True:
+        part = sources.where(F.col("place") / 2.0**64 + 0.5 < share) if share < 1 else sources
+        found = frozen(part.mapInArrow(run, "place long, html string").dropDuplicates(["place"]))
+        if share >= 1 or found.count() >= wanted:
+            return found.orderBy("place").limit(wanted)
+        share *= 16
+
+
 def learn_extraction(pages: DataFrame, max_pages: int = 100, trees: int = 10, depth: int = 5) -> BoostedTrees:
-    """Fit the trees on the marked pages among the ``max_pages`` with the smallest hash of ``page_id``.
+    """Fit the trees on ``max_pages`` pages that mark their article, those with the smallest hash.
 
-    Without a marked page there are no trees, and every element's odds are even.
+    If the table has fewer, other pages with text make up the number. Only a table without
+    any text gives no trees.
     """
-    picked = pages.where("html IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    sample = _teaching_pages(pages, max_pages, True)
+    missing = max_pages - sample.count()
+    if missing:
+        sample = sample.union(_teaching_pages(pages, missing, False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page_id, source in zip(*(c.to_pylist() for c in batch.columns)):
-                for rows, labels in training_rows(source, page_id or 0):
+            for place, source in zip(*(c.to_pylist() for c in batch.columns)):
+                for rows, labels in training_rows(source, place):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(list(rows), pa.list_(pa.float64())), pa.array(labels.astype(float))],
                         names=["numbers", "label"],
                     )
 
-    sample = pages.select("page_id", "html").join(F.broadcast(picked.distinct()), "page_id")
-    rows = frozen(sample.mapInArrow(run, "numbers array<double>, label double").coalesce(2))
+    rows = frozen(sample.repartition(2).mapInArrow(run, "numbers array<double>, label double"))
     if rows.select("label").distinct().count() < 2:
         return BoostedTrees(())
     examples = rows.select(array_to_vector("numbers").alias("features"), "label")

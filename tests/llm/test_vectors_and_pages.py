@@ -76,6 +76,21 @@ def test_main_text_of_made_up_pages(spark):
     assert html_text.extract_main_text(pages.limit(0), html_text.BoostedTrees(())).count() == 0
 
 
+@pytest.mark.parametrize("marked", [0, 1])
+def test_pages_have_text_where_articles_are_rarely_marked(spark, marked):
+    story = [f"Paragraph {k} of a made-up story, long enough to be told from menus and notes." for k in range(4)]
+    body = "".join(f"<p>{p}</p>" for p in story)
+    page = f"<html><body>{MENU}<div class='content'>{body}</div><footer><p>&copy; someone</p></footer>"
+    shell = "<html><head><title>App</title></head><body><main id='app'></main><script>run()</script>"
+    rows = [(i, "u", page.replace("someone", f"someone {i}")) for i in range(150)]
+    rows += [(1000 + i, "u", shell.replace("run()", f"run({i})")) for i in range(150)]
+    rows += [(2000 + i, "u", f"<body>{MENU}<article>{body}</article><footer>end</footer>") for i in range(marked)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    trees = html_text.learn_extraction(pages, max_pages=20, trees=5)
+    for r in html_text.extract_main_text(pages, trees).collect():
+        assert r["text"] == ("" if 1000 <= r["page_id"] < 2000 else " ".join(story)), r
+
+
 def test_decoding_never_contradicts_itself():
     page = html_text.parse_page("<div><p>a</p><div><p>b</p><p>c</p></div></div><p>d</p>")
     rng = np.random.default_rng(0)
