@@ -63,10 +63,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``units`` (an array of whole numbers). Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores go to the
     smaller ``vec_id``. A query with fewer than k other vectors gets all of them.
-    Rows with a null id, a null vector or a null component take no part, nor do
-    vectors whose length is not the most common one of the table. Of rows that
-    repeat an id, each counts, but never as a partner of its own id. Other columns
-    are ignored.
+    Rows with a null id, a null vector or a null component take no part. Vectors
+    are compared with those of their own length. Of rows that repeat an id, each
+    counts as a partner, but never of its own id. A query id that is repeated gets
+    one result, in which each partner has its best score. Other columns are ignored.
 
     Queries and vectors are packed into blocks of bounded size, and each pair of
     blocks is one task's work that returns at most k rows per query.
@@ -74,11 +74,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     valid = vectors.select("vec_id", "units", is_query.alias("asks")).where(
         "vec_id IS NOT NULL AND units IS NOT NULL AND NOT exists(units, x -> x IS NULL)"
     )
-    common = valid.groupBy(F.size("units").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimensions = common["n"] if common else 0
-    valid = valid.where(F.size("units") == dimensions)
+    valid = valid.withColumn("length", F.size("units"))
     data, n_data = _blocks(valid, "data", BLOCK_ROWS)
-    queries, n_queries = _blocks(valid.where("asks"), "query", BLOCK_ROWS)
+    queries, n_queries = _blocks(valid.where("asks").distinct(), "query", BLOCK_ROWS)
     sent = queries.withColumn("data_block", F.explode(F.sequence(F.lit(0), F.lit(n_data - 1))))
     kept = data.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))))
 
@@ -93,10 +91,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             own = query_ids[at : at + 256, None] == ids[None, :]
             for query, (places, scores) in zip(query_ids[at : at + 256], file.best(part, k, own)):
                 top = np.lexsort((ids[places], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[places][top], "score": scores[top]}))
-        return pd.concat(found)
+                best = places[top]
+                found.append(pd.DataFrame({"query_id": query, "place": best, "vec_id": ids[best], "score": scores[top]}))
+        # All vectors of a query id are in this block of queries, so a partner found by several counts once.
+        merged = pd.concat(found).groupby(["query_id", "place", "vec_id"], as_index=False)["score"].max()
+        return merged[["query_id", "vec_id", "score"]]
 
-    pairs = ["query_block", "data_block"]
+    pairs = ["length", "query_block", "data_block"]
     partial = (
         sent.groupBy(*pairs).cogroup(kept.groupBy(*pairs)).applyInPandas(search, "query_id long, vec_id long, score long")
     )

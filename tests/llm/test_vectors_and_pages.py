@@ -53,11 +53,25 @@ def test_nearest_matches_brute_force(spark, monkeypatch):
     for r in nearest.nearest(table, F.col("vec_id") % 10 == 0, 5).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     for q in [i for i in units if i % 10 == 0]:
-        best = sorted(((int(-(units[q] @ v)), i) for i, v in units.items() if i != q))[:5]
+        best = sorted(((int(-(units[q] @ v)), i) for i, v in units.items() if i != q and len(v) == len(units[q])))[:5]
         assert found[q] == [(i, -s) for s, i in best]
     assert nearest.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_each_length_of_vectors_is_searched(spark):
+    rows = [(0, [1, 0]), (1, [1, 1]), (2, [3, 1]), (10, [1, 0, 0]), (11, [2, 0, 0])]
+    table = spark.createDataFrame(rows, "vec_id long, units array<long>")
+    found = nearest.nearest(table, F.col("vec_id") % 10 == 0, 5).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == [(0, 1, 2), (0, 2, 1), (10, 1, 11)]
+
+
+def test_repeated_query_finds_each_partner_once(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (0, [0, 1]), *((i, [i, 1]) for i in range(1, 8))]
+    table = spark.createDataFrame(rows, "vec_id long, units array<long>")
+    found = nearest.nearest(table, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(k + 1, 7 - k, 7 - k) for k in range(5)]
+
+
 MENU = "<nav><ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li></ul></nav>"
 STORY = "<h1>A &amp; B</h1><p>First <b>bo</b>ld line,\n long enough to read.<br>More of it here.</p><p>Second paragraph of the story."
 
