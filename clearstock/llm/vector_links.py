@@ -33,9 +33,10 @@ def rotate(vectors: np.ndarray, seed: int = 5) -> np.ndarray:
     """Random signs and a Hadamard transform, length preserved.
 
     Only sums and differences of single components occur, so a vector's result
-    does not depend on the others in its batch.
+    does not depend on the others in its batch. Short vectors are padded with zeros
+    until each block has the components that define its cells.
     """
-    size = 1 << max(2, int(vectors.shape[1] - 1).bit_length())
+    size = max(BLOCKS * CELL_AXES, 1 << int(vectors.shape[1] - 1).bit_length())
     signs = np.random.default_rng(seed).choice([-1.0, 1.0], size)
     out = np.zeros((len(vectors), size))
     out[:, : vectors.shape[1]] = vectors

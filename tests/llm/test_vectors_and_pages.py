@@ -18,6 +18,7 @@ def made_up_vectors() -> list[tuple]:
     rows = [(i, v.tolist(), int(i % 2)) for i, v in enumerate([*base, *near])]
     rows += [(200, rows[0][1], 0), (201, rows[0][1], 1), (202, rows[0][1], None), (203, None, 0), (204, [0.0] * 24, 0)]
     rows += [(205, [float("nan")] * 24, 0), (206, [None] * 24, 0), (207, [1e200] * 24, 0)]
+    rows += [(300 + 10 * n + i, [1.0 + i / 100] + [2.0] * (n - 1), 0) for n in (1, 2, 3, 4, 5) for i in range(3)]
     return [(*r, "x", "x") for r in rows]
 
 
@@ -31,7 +32,8 @@ def test_vector_links_match_brute_force(spark, monkeypatch, tile_rows):
         if label is not None and np.isfinite(v).all() and v.any():
             v = v / np.abs(v).max()
             unit[i] = (label, v / np.linalg.norm(v))
-    links = {i: [j for j in unit if j != i and unit[i][0] == unit[j][0] and unit[i][1] @ unit[j][1] >= 0.98] for i in unit}
+    alike = {i: [j for j in unit if j != i and unit[i][0] == unit[j][0] and len(unit[i][1]) == len(unit[j][1])] for i in unit}
+    links = {i: [j for j in alike[i] if unit[i][1] @ unit[j][1] >= 0.98] for i in unit}
     component = {r[0]: r[0] for r in rows}
     for _ in rows:
         for i in links:
