@@ -128,20 +128,24 @@ class Packer:
         if len(self.pool) >= POOL_EXAMPLES:
             self.drain(POOL_EXAMPLES // 2)
 
+    def _length(self) -> int:
+        """The length of a sequence that the waiting pieces fill: a whole one, or else a power of two."""
+        size, segments = int(self.limits[0]), int(self.limits[1])
+        tokens = sum(sorted((p.tokens for p in self.pool), reverse=True)[:segments])
+        return size if tokens >= size else 1 << (tokens.bit_length() - 1)
+
     def drain(self, keep: int) -> None:
         """Fill whole sequences until at most ``keep`` pieces wait."""
         size = int(self.limits[0])
-        while len(self.pool) > keep and sum(p.tokens for p in self.pool) >= size:
-            self._fill(size)
-        if len(self.pool) > max(keep, POOL_EXAMPLES):  # very many tiny pieces: accept a short sequence
+        while len(self.pool) > keep and self._length() == size:
             self._fill(size)
+        while len(self.pool) > max(keep, POOL_EXAMPLES, self.limits[1]):  # too tiny to fill a whole sequence
+            self._fill(self._length())
 
     def finish(self) -> None:
         """Place everything; what is left after whole sequences goes to lengths that are powers of two."""
-        size = int(self.limits[0])
         while self.pool:
-            waiting = sum(p.tokens for p in self.pool)
-            self._fill(size if waiting >= size else 1 << (waiting.bit_length() - 1))
+            self._fill(self._length())
 
 
 def pack_sequences(

@@ -149,6 +149,22 @@ def test_packing_is_an_exact_round_trip(docs, nothing):
     assert packing.pack_sequences(nothing, path, 1).count() == 0
 
 
+@pytest.mark.parametrize("tokens, segments", [(1, 64), (20, 64), (35, 64), (35, 8)])
+def test_short_documents_need_no_padding(tokens, segments):
+    packer = packing.Packer(2048, segments, 2048, 0)
+    for i in range(500):
+        packer.add(packing.Piece(i, bytes(4 * tokens), 0))
+        assert len(packer.pool) <= 64
+    packer.finish()
+    lengths: dict[int, int] = {}
+    for _, _, length, *_, sequence, _ in packer.placed:
+        lengths[sequence] = lengths.get(sequence, 0) + length
+    assert sum(lengths.values()) == 500 * tokens
+    assert all(n & (n - 1) == 0 for n in lengths.values())
+    if (tokens, segments) == (35, 64):  # 64 such documents fill a whole sequence
+        assert list(lengths.values()).count(2048) == 500 * tokens // 2048
+
+
 def test_packing_limits_loss_bearing_tokens(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack_sequences(docs, path, 1, 256, max_loss_tokens=100, prompt=F.repeat(F.lit("say it "), F.lit(20)))
