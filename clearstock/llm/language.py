@@ -172,6 +172,7 @@ def fit_language_model(
 
     The fit reads a bounded sample: the ``max_texts`` rows per language with the
     smallest hash of ``doc_id``, and of their words the ``max_words`` most frequent.
+    Long runs of letters are read in parts, as they are when a text is scored.
     """
     known = docs.where(labelled & F.col("lang").isNotNull() & F.col("text").isNotNull())
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
@@ -187,18 +188,17 @@ def fit_language_model(
         sample = sample.union(more)
     texts = known.join(F.broadcast(sample.distinct()), ["doc_id", "lang"], "left_semi")
     words = (
-        texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+        texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,%d})" % PART))).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
     columns = []
     for lang in languages:
         top = words.where(F.col("lang") == lang).orderBy(F.desc("count"), "word").limit(max_words).collect()
-        cut = [(r["word"][:PART], r["count"]) for r in top]
-        counts = np.array([c for _, c in cut], float)
+        counts = np.array([r["count"] for r in top], float)
         columns.append(
-            fit_piece_probabilities([w for w, _ in cut], counts, table, rounds)
-            if cut
+            fit_piece_probabilities([r["word"] for r in top], counts, table, rounds)
+            if top
             else np.full(table.n, 1.0 / table.n)
         )
     return LanguageModel(tuple(languages), tuple(pieces), np.stack(columns, axis=1))

@@ -183,6 +183,14 @@ def test_mix_meets_targets_and_reruns_agree(docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_language_learns_from_whole_runs_of_letters(spark):
+    # Made-up languages without spaces, alike in the first letters of each run only.
+    rows = [(i, "a" * 20 + letter * 40, lang) for lang, letter in (("x", "e"), ("y", "o")) for i in range(5)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(texts, F.lit(True), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert all(r["lang_pred"] == r["lang"] for r in language.identify_language(texts, model).collect())
+
+
 def test_language_and_toxicity_learn(spark, docs, nothing):
     rng = random.Random(5)
     tongue = {"x": ["kato", "mira", "solu"], "y": ["brent", "quick", "wharf"]}
