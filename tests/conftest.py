@@ -1,8 +1,7 @@
-"""Shared fixtures: a local Spark session and the folders of test tables."""
+"""Shared fixtures: a local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -12,25 +11,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-TABLES = (
-    "products",
-    "product_lines",
-    "product_groups",
-    "movement_types",
-    "movements",
-    "consumption",
-    "sales_docs",
-    "sales_doc_lines",
-    "prices",
-    "balances",
-    "tiers",
-)
-
-
-def data_dir() -> Path:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
 
 @pytest.fixture(scope="session")
 def spark():

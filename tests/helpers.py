@@ -1,7 +1,8 @@
-"""Comparison helpers: run DuckDB reference SQL and compare rows exactly."""
+"""Where the test tables are, and comparison with DuckDB reference SQL row by row."""
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -23,6 +24,11 @@ TABLES = (
 )
 
 
+def data_dir() -> Path:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duck(folder: Path | str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

@@ -14,7 +14,7 @@ from clearstock.operators.checks import (
     validate_tiers,
 )
 from clearstock.sources.loaders import load_movements
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_key_violations_report_duplicates_and_nulls(spark):

@@ -11,8 +11,7 @@ from clearstock import jobs
 from clearstock.plans import campaign, sales_campaign
 from clearstock.runs import STANDARD_RUN
 from clearstock.sources.tables import Tables
-from conftest import data_dir
-from helpers import same_rows
+from helpers import data_dir, same_rows
 
 
 def plan_text(df) -> str:

@@ -20,7 +20,7 @@ from clearstock.operators.ledger import stock_and_recent_receipt, stock_as_of
 from clearstock.operators.tiers import tier_bands
 from clearstock.schemas import MOVEMENTS, TIERS
 from clearstock.streaming.ledger_stock import running_stock
-from conftest import data_dir
+from helpers import data_dir
 
 AS_OF = datetime(2024, 6, 15)
 CFG = CampaignConfig(run_date=AS_OF, as_of=AS_OF)

@@ -9,8 +9,7 @@ import pytest
 
 from clearstock import jobs
 from clearstock.oracle import ORDERED, reference_sql
-from helpers import duck, same_rows
-from conftest import data_dir
+from helpers import data_dir, duck, same_rows
 
 FOLDERS = ("sf0.01", "odd")
 

@@ -15,7 +15,7 @@ from clearstock.operators.sales import monthly_sales
 from clearstock.runs import BACKDATED_RUN, EARLY_YEAR_RUN, PREVIOUS_RUN, STANDARD_RUN
 from clearstock.sources import store
 from clearstock.sources.tables import Tables
-from conftest import data_dir
+from helpers import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -14,8 +14,7 @@ from clearstock.streaming.ledger_stock import (
     run_ledger_stock_stream,
     running_stock,
 )
-from conftest import data_dir
-from helpers import same_rows
+from helpers import data_dir, same_rows
 
 CFG = CampaignConfig()
 

@@ -13,7 +13,7 @@ from clearstock import jobs
 from clearstock.operators.valuation import moving_average_ledger
 from clearstock.runs import STANDARD_RUN
 from clearstock.schemas import INPUT_SCHEMAS
-from conftest import data_dir
+from helpers import data_dir
 
 
 def walked(movements, costs) -> dict:
