@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clearstock.llm import (
     html_text,
     language,
+    manifest,
     mixing,
     nearest,
     packing,
@@ -152,3 +153,22 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, tables_dir, "documents"), (3, 1, 2), 1.5, 2.0).select(
         "doc_id", "size", "source_size", "target", "taken"
     )
+
+
+def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle root of all documents, and whether each document still folds to it after a trial of tampering.
+
+    Every seventh document, by a checksum of its id, claims one character more than it had.
+    """
+    docs = _table(spark, tables_dir, "documents")
+
+    def digest(n_chars: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.when(fold(F.col("doc_id"), 7) == 0, digest(F.col("n_chars") + 1))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), tampered.alias("tampered"))
+    proved = manifest.prove_rows(leaves, F.col("leaf"), "lang", ["doc_id"])
+    folded = manifest.folded_root(F.coalesce("tampered", "leaf"), F.col("path"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
