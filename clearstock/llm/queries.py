@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearstock.llm import (
+    anchors,
     html_text,
     language,
     manifest,
@@ -155,20 +156,40 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merkle root of all documents, and whether each document still folds to it after a trial of tampering.
+def document_proofs(docs: DataFrame, claimed_n_chars: str) -> DataFrame:
+    """Merkle root of all documents, and whether each document folds to it as it is claimed to be.
 
-    Every seventh document, by a checksum of its id, claims one character more than it had.
+    ``claimed_n_chars`` names the column with the length that is claimed for a document; its
+    other values are taken as they are.
     """
-    docs = _table(spark, tables_dir, "documents")
 
-    def digest(n_chars: Column) -> Column:
-        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    def digest(n_chars: str) -> Column:
+        return manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", n_chars, "text")])
 
-    tampered = F.when(fold(F.col("doc_id"), 7) == 0, digest(F.col("n_chars") + 1))
-    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), tampered.alias("tampered"))
+    changed = ~F.col(claimed_n_chars).eqNullSafe(F.col("n_chars"))
+    leaves = docs.select(
+        "doc_id", "lang", digest("n_chars").alias("leaf"), F.when(changed, digest(claimed_n_chars)).alias("claimed")
+    )
     proved = manifest.prove_rows(leaves, F.col("leaf"), "lang", ["doc_id"])
-    folded = manifest.folded_root(F.coalesce("tampered", "leaf"), F.col("path"))
     return proved.select(
-        "doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        manifest.folded_root(F.coalesce("claimed", "leaf"), F.col("path")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def edited_fingerprints(docs: DataFrame, edited: str, following: str) -> DataFrame:
+    """Fingerprint of every document beside those of an edited text and of another document's text."""
+    found = anchors.compare_fingerprints(docs, "text", {edited: "near_edited", following: "near_next"})
+    return found.select(
+        "doc_id",
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.sha2(F.col(edited).cast("binary"), 256).alias("edited_sha256"),
+        anchors.written(F.col("fingerprint")).alias("fingerprint"),
+        anchors.written(F.col(f"{edited}_fingerprint")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )

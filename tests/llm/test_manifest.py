@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,10 +48,11 @@ def made_up_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize("band", [1, 3, 10])
-def test_proofs_match_a_plain_tree(spark, tmp_path, monkeypatch, band):
+def test_proofs_match_a_plain_tree(spark, monkeypatch, band):
     monkeypatch.setattr(manifest, "BAND", band)  # narrow bands send small trees through several of them
     rows = made_up_rows()
-    spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    claims = docs.withColumn("first", F.when(F.col("doc_id") % 3 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars")))
 
     def digest(r, more=0):
         n_chars = None if r[4] is None else r[4] + more
@@ -62,12 +62,12 @@ def test_proofs_match_a_plain_tree(spark, tmp_path, monkeypatch, band):
     members = {lang: sorted(r for r in rows if r[2] == lang) if lang is not None else [r for r in rows if r[2] is None] for lang in langs}
     trees = {lang: tree([digest(r) for r in members[lang]]) for lang in langs}
     crown = tree([trees[lang][-1][0] for lang in langs])
-    found = {r["doc_id"]: r for r in queries.dataset_proofs(spark, str(tmp_path)).collect()}
+    found = {r["doc_id"]: r for r in queries.document_proofs(claims, "first").collect()}
     assert len(found) == len(rows)
     for place, lang in enumerate(langs):
         for i, r in enumerate(members[lang]):
             path = siblings(trees[lang], i) + siblings(crown, place)
-            folded = digest(r, int(zlib.crc32(str(r[0]).encode()) % 7 == 0))
+            folded = digest(r, int(r[0] % 3 == 0))
             for sibling, on_left in path:
                 folded = sha(*([folded] if sibling is None else [sibling, folded] if on_left else [folded, sibling]))
             root = crown[-1][0]
