@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearstock.llm import (
+    alignment,
     anchors,
     html_text,
     language,
@@ -156,6 +157,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how well their ids correspond."""
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"), *files)
+
+
 def document_proofs(docs: DataFrame, claimed_n_chars: str) -> DataFrame:
     """Merkle root of all documents, and whether each document folds to it as it is claimed to be.
 
