@@ -36,7 +36,7 @@ OTHER_SPACE = re.compile(r"[^\S \t\n\f\v]")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE_MARK = "▁"
 #: Limits of what a worker remembers between texts: words in each of two halves, and their longest length.
-KNOWN_UNITS = 100_000
+KNOWN_UNITS = 80_000
 LONGEST_KNOWN = 40
 #: Pairs whose counts every task may hold, at 17 bytes each.
 HELD_PAIRS = 3_000_000
@@ -92,6 +92,9 @@ class Aligner:
 
     def _a_tokens(self, units: list[str], data: list[bytes]) -> tuple[Tokens, np.ndarray]:
         """Tokens of a and where they end. Spans count characters."""
+        if units[0].isascii():  # whole characters only: a token's span is as long as its entry
+            tokens = Tokens([e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)], self.a_bytes, data)
+            return tokens, tokens.decoded_ends
         found = self.a.encode_batch(units, add_special_tokens=False)
         tokens = Tokens([e.ids for e in found], self.a_bytes, data)
         spans = np.array([span for e in found for span in e.offsets], np.int64).reshape(-1, 2)
@@ -106,8 +109,14 @@ class Aligner:
 
     def _b_tokens(self, units: list[str], data: list[bytes]) -> tuple[Tokens, np.ndarray]:
         """As for a. Spans count bytes, and this tokenizer itself puts a space before every text."""
+        bare = [u[1:] if u[0] == " " else u for u in units]
+        if units[0].isascii():
+            ids = [i or [self.space] for i in self.b.encode(bare, num_threads=1)]
+            ids = [i if u[0] == " " or i[0] != self.space else i[1:] for u, i in zip(units, ids)]
+            tokens = Tokens(ids, self.b_bytes, data)
+            return tokens, tokens.decoded_ends
         ids, ends, at = [], [], 0
-        found = self.b.encode([u[1:] if u[0] == " " else u for u in units], return_type="proto", num_threads=1)
+        found = self.b.encode(bare, return_type="proto", num_threads=1)
         for unit, size, proto in zip(units, map(len, data), found):
             spaced = unit[0] == " "
             pieces = [(p.id, p.end) for p in proto.pieces] or [(self.space, 0)]
@@ -121,6 +130,7 @@ class Aligner:
         return tokens, np.where(self.is_raw_byte[tokens.ids], tokens.decoded_ends, ends)
 
     def _align(self, units: list[str]) -> list[Unit]:
+        """Align units that are all ASCII, or all not."""
         if not units:
             return []
         data = [u.encode() for u in units]
@@ -160,7 +170,8 @@ class Aligner:
         met = set().union(*cut)
         known = {u: found for u in met if (found := self.recent.get(u) or self.older.get(u))}
         new = [u for u in met if u not in known]
-        known.update(zip(new, self._align(new)))
+        for part in ([u for u in new if u.isascii()], [u for u in new if not u.isascii()]):
+            known.update(zip(part, self._align(part)))
         self.recent.update((u, found) for u, found in known.items() if len(u) <= LONGEST_KNOWN)
         if len(self.recent) > KNOWN_UNITS:  # words not met since the last change are forgotten
             self.recent, self.older = {}, self.recent
@@ -184,8 +195,8 @@ def _aligned(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         align = aligner(a_file, b_file)
         row_id = TaskContext.get().partitionId() << 40
         for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
+            for start in range(0, whole.num_rows, 512):
+                batch = whole.slice(start, 512)
                 rows, pairs = [], []
                 for units in align(batch.column(1).to_pylist()):
                     n_a, n_b, groups, links = zip(*units) if units else ((), (), (), ())
@@ -212,14 +223,18 @@ def _with_held_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n_docs, best = held.value
-        for batch in batches:
-            links = batch.column("pairs")
-            at = np.searchsorted(pair, links.flatten().to_numpy())
-            bounds = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
-            sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)]) for x in (best, n_docs)]
-            columns = [pa.array(s[bounds[1:]] - s[bounds[:-1]]) for s in sums]
-            kept = batch.select([n for n in batch.schema.names if n != "pairs"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, *columns], names=[*kept.schema.names, "n_best", "count_sum"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 256):
+                batch = whole.slice(start, 256)
+                links = batch.column("pairs")
+                at = np.searchsorted(pair, links.flatten().to_numpy())
+                bounds = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
+                sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)]) for x in (best, n_docs)]
+                columns = [pa.array(s[bounds[1:]] - s[bounds[:-1]]) for s in sums]
+                kept = batch.select([n for n in batch.schema.names if n != "pairs"])
+                yield pa.RecordBatch.from_arrays(
+                    [*kept.columns, *columns], names=[*kept.schema.names, "n_best", "count_sum"]
+                )
 
     return aligned.mapInArrow(run, ALIGNED.replace("pairs array<long>", "n_best long, count_sum long"))
 
