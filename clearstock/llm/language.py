@@ -31,7 +31,7 @@ PART = 20
 #: Probability of a single character outside a language's learned pieces.
 FLOOR = 1e-7
 #: Words whose scores a Python worker keeps between texts.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 _ONE = np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 

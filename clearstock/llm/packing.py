@@ -29,7 +29,8 @@ from tokenizers import Tokenizer
 #: A run of ASCII white space and the word behind it; no token crosses the end of a word.
 UNITS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_UNITS = 1_800_000
+#: Words whose ids a Python worker keeps between texts, at about 170 bytes each.
+CACHED_UNITS = 600_000
 LONGEST_CACHED = 48
 POOL_EXAMPLES = 48
 PIECES = (
@@ -44,7 +45,7 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -52,7 +53,9 @@ class TextEncoder:
         return [array("I", e.ids).tobytes() for e in found]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        units = [[t] if OTHER_SPACE.search(t) else UNITS.findall(t) for t in texts]
+        units = [
+            [t] if OTHER_SPACE.search(t) or any(s in t for s in self.special) else UNITS.findall(t) for t in texts
+        ]
         new = list(set().union(*units).difference(self.known))
         self.known.update(zip(new, self._encode(new)))
         out = [b"".join(map(self.known.__getitem__, us)) for us in units]
@@ -159,7 +162,7 @@ def pack_sequences(
 ) -> DataFrame:
     """Tokenize whole texts and pack them into sequences of at most ``max_tokens``.
 
-    Every document ends with ``end_id``. ``prompt`` names text that precedes a
+    Names of special tokens in a text become those tokens. Every document ends with ``end_id``. ``prompt`` names text that precedes a
     document's own text and bears no loss, as in instruction data. Returns one row
     per piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``, ``loss_tokens``,

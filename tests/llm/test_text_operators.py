@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clearstock.llm import language, mixing, packing, passages, personal_data, simhash, toxicity
 
@@ -28,6 +29,7 @@ def made_up_texts() -> list[str | None]:
     texts += [f"{t[:80]} {shared} {t[80:200]}" for t in texts[:12]]
     texts += [texts[3], texts[3], texts[5] + " tail", None, "", "   ", "one", " ".join(words * 40), "é" * 30_000]
     texts += ["Mail ann@mail.example.com or +1 (212) 555-0100.\n10.0.0.256 10.0.0.25 card 4111 1111 1111 1111", "12 34"]
+    texts += ["a b <|endoftext|> c", "x<|endoftext|>y  <|endoftext|>\n"]
     return texts
 
 
@@ -138,7 +140,7 @@ def test_context_reveals_unseen_identifiers(spark):
 def test_packing_is_an_exact_round_trip(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack_sequences(docs.dropDuplicates(["doc_id"]), path, 1, 256, max_segments=8).toPandas()
-    encode = packing.TextEncoder(path).tokenizer.encode
+    encode = Tokenizer.from_file(path).encode
     for i, text in enumerate(made_up_texts()):
         pieces = rows[rows.doc_id == i].sort_values("start")
         ids = np.frombuffer(b"".join(pieces.ids), "<u4").tolist()
@@ -149,6 +151,14 @@ def test_packing_is_an_exact_round_trip(docs, nothing):
     assert packing.pack_sequences(nothing, path, 1).count() == 0
 
 
+def test_workers_remember_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_UNITS", 100)
+    encode = packing.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i in range(0, 1000, 10):
+        encode([f"word{k} the" for k in range(i, i + 10)])
+        assert len(encode.known) <= 111
+
+
 @pytest.mark.parametrize("tokens, segments", [(1, 64), (20, 64), (35, 64), (35, 8)])
 def test_short_documents_need_no_padding(tokens, segments):
     packer = packing.Packer(2048, segments, 2048, 0)
