@@ -16,14 +16,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearstock.config import CampaignConfig
-from clearstock.operators import checks, demand, hierarchy, ledger, sales, tiers, valuation
-from clearstock.plans import backtest, campaign, reports, sales_campaign
+from clearstock.config import CampaignConfig, shift_months
+from clearstock.operators import aliases, checks, demand, hierarchy, history, ledger, rates, sales, series, tiers, valuation
+from clearstock.plans import backtest, bundles, campaign, ranking, reports, sales_campaign
 from clearstock.runs import (
     BACKDATED_RUN,
     BACKTEST_MONTHS,
+    DATA_MONTHS,
     EARLY_YEAR_RUN,
+    FORECAST_MONTHS,
     PREVIOUS_RUN,
+    RESTATED_MONTHS,
     REVIEW_ITEM,
     REVIEW_PAIR,
     SLICE_MONTHS,
@@ -239,6 +242,22 @@ def excess_backtest(
     return backtest.excess_backtest(_tables(spark, tables_dir), cfg, *months)
 
 
+def excess_pareto(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Campaign items ranked by excess value and classed A, B or C by their share of the total."""
+    return ranking.excess_pareto(campaign.excess_campaign(_tables(spark, tables_dir), cfg))
+
+
+def budgeted_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """The items that clear the most value per unit of bonus for a quarter of the full bonus cost."""
+    return ranking.budgeted_campaign(campaign.excess_campaign(_tables(spark, tables_dir), cfg))
+
+
+def bundle_partners(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """What customers buy together with each excess item, on at least three documents."""
+    t = _tables(spark, tables_dir)
+    return bundles.bundle_partners(campaign.excess_campaign(t, cfg), t.sales_docs, t.sales_doc_lines, cfg)
+
+
 # Sales-driven campaign --------------------------------------------------------
 
 
@@ -282,6 +301,31 @@ def average_consumption(spark: SparkSession, tables_dir: str, cfg: CampaignConfi
     return demand.average_consumption(_tables(spark, tables_dir).consumption, cfg)
 
 
+def intermittent_demand(
+    spark: SparkSession, tables_dir: str, months: tuple[date, date] = FORECAST_MONTHS, cfg: CampaignConfig = STANDARD_RUN
+) -> DataFrame:
+    """Demand of items that rarely sell, forecast from how much and how often they do at every monthly review."""
+    return series.intermittent_demand(_tables(spark, tables_dir).consumption, DATA_MONTHS[0], *months, DATA_MONTHS[1])
+
+
+def demand_shifts(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """When each item's monthly demand changed most, up to the month before the run."""
+    last = shift_months(cfg.run_moment.replace(day=1), -1).date()
+    return series.demand_shifts(_tables(spark, tables_dir).consumption, DATA_MONTHS[0], last)
+
+
+def document_rates(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Amounts of sales lines whose document lacks a rate, at the latest earlier document's rate."""
+    t = _tables(spark, tables_dir)
+    return rates.document_rates(t.sales_docs, t.sales_doc_lines, cfg)
+
+
+def item_aliases(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Item ids in sales lines that match no catalogue item, each with the item probably meant."""
+    t = _tables(spark, tables_dir)
+    return aliases.item_aliases(t.sales_doc_lines, t.products, cfg.deduplicate)
+
+
 def valid_sales_docs(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     """Non-void invoices and retail receipts."""
     return sales.valid_sales_docs(_tables(spark, tables_dir).sales_docs, cfg)
@@ -434,6 +478,18 @@ def monthly_stock_positions(
     return ledger.monthly_stock_positions(_tables(spark, tables_dir).movements, cfg, through or cfg.run_moment)
 
 
+def restated_stock(
+    spark: SparkSession, tables_dir: str, months: tuple[date, date] = RESTATED_MONTHS, cfg: CampaignConfig = STANDARD_RUN
+) -> DataFrame:
+    """Main-warehouse stock at every monthly review, as known then and as known now."""
+    return history.restated_stock(_tables(spark, tables_dir).movements, cfg, *months)
+
+
+def stockout_periods(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """Every period without stock in the main warehouse."""
+    return history.stockout_periods(_tables(spark, tables_dir).movements, cfg)
+
+
 def stock_receipt_layers(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     """The inflows each item's stock still consists of, the oldest units leaving first."""
     return ledger.stock_receipt_layers(_tables(spark, tables_dir).movements, cfg)

@@ -247,7 +247,114 @@ SELECT tier_id, 'min_months' AS column_name FROM tiers WHERE min_months IS NULL
 UNION ALL SELECT tier_id, 'tier_name' FROM tiers WHERE tier_name IS NULL
 UNION ALL SELECT tier_id, 'bonus' FROM tiers WHERE bonus IS NULL"""
 
+RESTATED_STOCK_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT movement_id, item_id, direction, qty, moved_at, recorded_at FROM movements WHERE {POSTED_F0}),
+reviews AS (
+  SELECT unnest(generate_series(TIMESTAMP '2021-02-01', TIMESTAMP '2024-06-01', INTERVAL 1 MONTH)) AS review)
+SELECT CAST(review AS DATE) AS review_date, item_id,
+       CAST(COALESCE(SUM({SIGNED}) FILTER (WHERE recorded_at <= review), 0) AS DECIMAL(28,4)) AS stock_then,
+       CAST(COALESCE(SUM({SIGNED}), 0) AS DECIMAL(28,4)) AS stock_now,
+       COUNT(*) FILTER (WHERE recorded_at > review) AS n_late
+FROM reviews JOIN m ON moved_at <= review GROUP BY review, item_id"""
+
+STOCKOUT_PERIODS_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT movement_id, item_id, direction, qty, moved_at FROM movements
+  WHERE {POSTED_F0} AND moved_at <= {AS_OF}),
+instants AS (SELECT item_id, moved_at, COALESCE(SUM({SIGNED}), 0) AS change FROM m GROUP BY ALL),
+levels AS (
+  SELECT item_id, moved_at, SUM(change) OVER (PARTITION BY item_id ORDER BY moved_at) AS stock FROM instants),
+marked AS (
+  SELECT *, COALESCE(stock <= 0 AND LAG(stock) OVER w <= 0, FALSE) AS still_out FROM levels
+  WINDOW w AS (PARTITION BY item_id ORDER BY moved_at)),
+starts AS (SELECT item_id, moved_at AS started_at FROM marked WHERE stock <= 0 AND NOT still_out),
+periods AS (
+  SELECT *, (SELECT MIN(moved_at) FROM levels l WHERE l.item_id = s.item_id AND moved_at > started_at AND stock > 0)
+            AS ended_at FROM starts s)
+SELECT item_id, started_at, ended_at,
+       CAST(date_sub('day', started_at, COALESCE(ended_at, {AS_OF})) AS INTEGER) AS days,
+       CAST((SELECT MIN(stock) FROM levels l WHERE l.item_id = p.item_id AND moved_at >= started_at
+             AND (ended_at IS NULL OR moved_at < ended_at)) AS DECIMAL(28,4)) AS lowest_stock
+FROM periods p"""
+
+DOCUMENT_RATES_SQL = f"""
+WITH lenders AS (SELECT * FROM {DISTINCT_DOCS} WHERE fx_rate > 0),
+asked AS (
+  SELECT * FROM {DISTINCT_DOCS} WHERE {VALID_DOC} AND fx_rate IS NULL AND currency IS DISTINCT FROM 'D'),
+rated AS (
+  SELECT a.*, (SELECT {{'rate': fx_rate, 'at': issued_at}} FROM lenders l WHERE l.issued_at <= a.issued_at
+               ORDER BY issued_at DESC, doc_type DESC, series DESC, doc_no DESC LIMIT 1) AS lent
+  FROM asked a),
+d AS (SELECT * REPLACE (lent.rate AS fx_rate), lent.at AS rated_at FROM rated)
+SELECT l.doc_type, l.series, l.doc_no, line_no, item_id, fx_rate AS rate, rated_at,
+       CAST({convert_to_dollars()} AS DECIMAL(28,2)) AS amount
+FROM {DISTINCT_LINES} l JOIN d USING (doc_type, series, doc_no)"""
+
+ITEM_ALIASES_SQL = f"""
+WITH unknown AS (
+  SELECT item_id, COUNT(*) AS n_lines, CAST(SUM(qty) AS DECIMAL(28,4)) AS qty FROM {DISTINCT_LINES}
+  WHERE item_id <> '' AND item_id NOT IN (SELECT item_id FROM products) GROUP BY item_id),
+near AS (
+  SELECT u.item_id, p.item_id AS likely, levenshtein(u.item_id, p.item_id) AS distance
+  FROM unknown u, products p WHERE levenshtein(u.item_id, p.item_id) <= 2),
+best AS (
+  SELECT item_id, MIN(likely) AS likely, distance, COUNT(*) AS n FROM near n
+  WHERE distance = (SELECT MIN(distance) FROM near o WHERE o.item_id = n.item_id) GROUP BY item_id, distance)
+SELECT item_id, likely AS likely_item_id, CAST(distance AS INTEGER) AS distance, COALESCE(n, 0) AS n_nearest,
+       n_lines, qty
+FROM unknown LEFT JOIN best USING (item_id)"""
+
+MONTHLY_DEMAND = """
+monthly AS (
+  SELECT item_id, year * 12 + month - 2021 * 12 AS m, SUM(qty) AS qty FROM consumption
+  WHERE month BETWEEN 1 AND 12 AND qty IS NOT NULL AND year >= 2021 GROUP BY ALL)"""
+
+DEMAND_SHIFTS_SQL = f"""
+WITH {MONTHLY_DEMAND},
+filled AS (
+  SELECT i.item_id, g.m, COALESCE(qty, 0) AS qty
+  FROM (SELECT DISTINCT item_id FROM monthly) i CROSS JOIN generate_series(1, 41) g(m)
+  LEFT JOIN monthly USING (item_id, m)),
+sums AS (
+  SELECT item_id, m, SUM(qty) OVER (PARTITION BY item_id ORDER BY m) AS upto,
+         SUM(qty) OVER (PARTITION BY item_id) AS total FROM filled),
+cuts AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY abs(41 * upto - m * total) DESC, m) AS place
+  FROM sums WHERE m <= 40)
+SELECT item_id, CAST(DATE '2021-01-01' + to_months(CAST(m AS INTEGER)) AS DATE) AS shift_month,
+       CAST(upto AS DOUBLE) / m AS avg_before, CAST(total - upto AS DOUBLE) / (41 - m) AS avg_after,
+       CAST(total - upto AS DOUBLE) / (41 - m) - CAST(upto AS DOUBLE) / m AS shift
+FROM cuts WHERE place = 1 AND 41 * upto <> m * total"""
+
+INTERMITTENT_DEMAND_SQL = f"""
+WITH RECURSIVE {MONTHLY_DEMAND},
+hits AS (
+  SELECT item_id, m, CAST(qty AS DOUBLE) AS qty, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY m) AS k
+  FROM monthly WHERE qty > 0),
+states AS (
+  SELECT item_id, k, m, qty AS size, CAST(m AS DOUBLE) AS gap FROM hits WHERE k = 1
+  UNION ALL
+  SELECT h.item_id, h.k, h.m, size + 0.1 * (h.qty - size), gap + 0.1 * (h.m - s.m - gap)
+  FROM states s JOIN hits h ON h.item_id = s.item_id AND h.k = s.k + 1),
+reviews AS (
+  SELECT g.r, s.* FROM generate_series(5, 42) g(r) JOIN states s ON s.m < g.r
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY g.r, s.item_id ORDER BY s.m DESC) = 1)
+SELECT CAST(DATE '2020-12-01' + to_months(CAST(r AS INTEGER)) AS DATE) AS review_date, item_id, size, gap AS interval,
+       12 * size / gap AS forecast_12m,
+       CAST(12 * (SELECT {fixed_average('SUM(o.qty)', 4)} FROM monthly o
+                  WHERE o.item_id = s.item_id AND o.m BETWEEN r - 4 AND r - 1) AS DECIMAL(28,2)) AS fixed_12m,
+       CASE WHEN r <= 30 THEN (SELECT CAST(COALESCE(SUM(o.qty), 0) AS DECIMAL(28,4)) FROM monthly o
+                               WHERE o.item_id = s.item_id AND o.m BETWEEN r AND r + 11) END AS actual_12m
+FROM reviews s"""
+
 REFERENCE_SQL = {
+    "restated_stock": RESTATED_STOCK_SQL,
+    "stockout_periods": STOCKOUT_PERIODS_SQL,
+    "document_rates": DOCUMENT_RATES_SQL,
+    "item_aliases": ITEM_ALIASES_SQL,
+    "demand_shifts": DEMAND_SHIFTS_SQL,
+    "intermittent_demand": INTERMITTENT_DEMAND_SQL,
     "stock_as_of": STOCK_AS_OF_SQL,
     "posted_movements": POSTED_MOVEMENTS_SQL,
     "signed_movements": SIGNED_MOVEMENTS_SQL,

@@ -54,7 +54,7 @@ def _clean_docs(docs: DataFrame) -> DataFrame:
     )
 
 
-def _valid_filter(cfg: CampaignConfig):
+def valid_filter(cfg: CampaignConfig):
     cond = not_void(F.col("status"), cfg.void_status)
     if cfg.doc_types is not None:
         cond = cond & F.col("doc_type").isin(*cfg.doc_types)
@@ -68,7 +68,7 @@ def _window_filter(cfg: CampaignConfig):
 
 def valid_sales_docs(sales_docs: DataFrame, cfg: CampaignConfig) -> DataFrame:
     """Non-void documents of the chosen types; a missing status counts as valid."""
-    return _clean_docs(distinct_docs(sales_docs.where(_valid_filter(cfg)), cfg.deduplicate))
+    return _clean_docs(distinct_docs(sales_docs.where(valid_filter(cfg)), cfg.deduplicate))
 
 
 def sales_window(sales_docs: DataFrame, cfg: CampaignConfig) -> DataFrame:
@@ -120,7 +120,7 @@ def qualifying_lines(
     lines = sales_doc_lines
     if item_ids is not None:
         lines = lines.where(F.col("item_id").isin(*list(item_ids)))
-    return _lines_of(sales_docs.where(_valid_filter(cfg) & _window_filter(cfg)), lines, cfg).select(
+    return lines_of(sales_docs.where(valid_filter(cfg) & _window_filter(cfg)), lines, cfg).select(
         "item_id",
         month_key(F.col("issued_at")).alias("month"),
         "qty",
@@ -128,7 +128,7 @@ def qualifying_lines(
     )
 
 
-def _lines_of(chosen_docs: DataFrame, sales_doc_lines: DataFrame, cfg: CampaignConfig) -> DataFrame:
+def lines_of(chosen_docs: DataFrame, sales_doc_lines: DataFrame, cfg: CampaignConfig) -> DataFrame:
     """Each line of the chosen documents once.
 
     Lines meet their headers before copies are removed, so only lines of the chosen
@@ -145,10 +145,10 @@ def sales_around(
 ) -> DataFrame:
     """Per item, valid sales from ``before`` until ``at`` and from ``at`` until ``after`` (ends exclusive)."""
     issued = F.col("issued_at")
-    docs = sales_docs.where(_valid_filter(cfg) & (issued >= ts_literal(before)) & (issued < ts_literal(after)))
+    docs = sales_docs.where(valid_filter(cfg) & (issued >= ts_literal(before)) & (issued < ts_literal(after)))
     later = issued >= ts_literal(at)
     return (
-        _lines_of(docs, sales_doc_lines, cfg)
+        lines_of(docs, sales_doc_lines, cfg)
         .select("item_id", "qty", later.alias("later"), F.when(later, _amount(cfg)).alias("amount"))
         .groupBy("item_id")
         .agg(

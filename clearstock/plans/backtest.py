@@ -33,12 +33,16 @@ def _reviews(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
-def excess_backtest(t: Tables, cfg: CampaignConfig, first: date, last: date) -> DataFrame:
+def excess_backtest(
+    t: Tables, cfg: CampaignConfig, first: date, last: date, forecast: DataFrame | None = None
+) -> DataFrame:
     """Projected demand and excess of monthly reviews against the following year's consumption.
 
     Reviews take place at 00:00 on the first day of each month from ``first`` to ``last``.
     Returns one row per review and item then in scope. ``overstated_qty`` is positive where
-    the campaign would have cleared stock that was needed later.
+    the campaign would have cleared stock that was needed later. ``forecast`` gives another
+    projection to test instead of the fixed average: ``forecast_12m`` per ``review_date`` and
+    item, none for items without demand.
     """
     low, high = _month(first), _month(last)
     horizon = cfg.horizons[0]
@@ -83,7 +87,14 @@ def excess_backtest(t: Tables, cfg: CampaignConfig, first: date, last: date) ->
         .agg(F.sum(F.when(past, F.col("qty"))).alias("before"), F.sum(F.when(~past, F.col("qty"))).alias("after"))
     )
 
+    if forecast is not None:
+        number = F.year("review_date") * 12 + F.month("review_date") - 1
+        consumed = consumed.join(
+            forecast.select("item_id", number.alias("review"), "forecast_12m"), ["item_id", "review"], "full_outer"
+        )
     demand = projected(fixed_average(F.col("before"), cfg.avg_months), horizon).cast(T.DecimalType(17, 2))
+    if forecast is not None:
+        demand = F.coalesce(F.round("forecast_12m", 2), F.lit(0.0)).cast(T.DecimalType(17, 2))
     measured = (
         stock.join(consumed, ["item_id", "review"], "left")
         .withColumn("demand_12m", demand)

@@ -336,7 +336,45 @@ SELECT review_date, item_id, stock, demand_12m, GREATEST(stock - demand_12m, 0)
   GREATEST(stock - demand_12m, 0) - GREATEST(stock - actual_12m, 0) AS overstated_qty
 FROM measured"""
 
+EXCESS_PARETO_SQL = over_campaign(
+    """SELECT item_id, excess_value, value_rank, running_value,
+       CAST(running_value AS DOUBLE) / CAST(total AS DOUBLE) AS running_share,
+       CASE WHEN 100 * (running_value - excess_value) < 80 * total THEN 'A'
+            WHEN 100 * (running_value - excess_value) < 95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM (SELECT item_id, excess_value, ROW_NUMBER() OVER w AS value_rank, SUM(excess_value) OVER w AS running_value,
+             SUM(excess_value) OVER () AS total
+      FROM campaign WHERE excess_value > 0 WINDOW w AS (ORDER BY excess_value DESC, item_id))"""
+)
+BUDGETED_CAMPAIGN_SQL = over_campaign(
+    """SELECT item_id, tier_id, excess_qty, excess_value, CAST(cost AS DECIMAL(28,4)) AS cost, running_cost
+FROM (SELECT *, SUM(cost) OVER (ORDER BY bonus > 0, price_per_bonus DESC, item_id ROWS UNBOUNDED PRECEDING) AS running_cost,
+             SUM(cost) OVER () AS total
+      FROM (SELECT *, GREATEST(bonus, 0) * excess_qty AS cost,
+                   CASE WHEN bonus > 0 THEN CAST(net_price AS DOUBLE) / CAST(bonus AS DOUBLE) END AS price_per_bonus
+            FROM campaign WHERE tier_id IS NOT NULL AND excess_value > 0))
+WHERE 4 * running_cost <= total"""
+)
+BUNDLE_PARTNERS_SQL = over_campaign(
+    f"""SELECT item_id, partner_id, n_docs, n_docs / docs AS support, n_docs / a.n AS confidence,
+       (n_docs / a.n) / (b.n / docs) AS lift
+FROM (SELECT a.item_id, b.item_id AS partner_id, COUNT(*) AS n_docs
+      FROM baskets a JOIN baskets b ON a.doc = b.doc AND a.item_id <> b.item_id
+      WHERE a.item_id IN (SELECT item_id FROM campaign WHERE excess_qty > 0) GROUP BY ALL HAVING COUNT(*) >= 3)
+JOIN counts a USING (item_id) JOIN counts b ON b.item_id = partner_id, (SELECT COUNT(DISTINCT doc) AS docs FROM baskets)"""
+).replace(
+    "WITH ",
+    f"""WITH baskets AS (
+  SELECT DISTINCT (doc_type, series, doc_no) AS doc, item_id FROM sales_doc_lines
+  JOIN (SELECT DISTINCT doc_type, series, doc_no FROM sales_docs WHERE {VALID_DOC}) USING (doc_type, series, doc_no)),
+counts AS (SELECT item_id, COUNT(*) AS n FROM baskets GROUP BY item_id),
+""",
+    1,
+)
+
 REFERENCE_SQL = {
+    "excess_pareto": EXCESS_PARETO_SQL,
+    "budgeted_campaign": BUDGETED_CAMPAIGN_SQL,
+    "bundle_partners": BUNDLE_PARTNERS_SQL,
     "excess_backtest": EXCESS_BACKTEST_SQL,
     "ledger_quality": LEDGER_QUALITY_SQL,
     "campaign_version_trend": CAMPAIGN_VERSION_TREND_SQL,

@@ -33,3 +33,9 @@ REVIEW_ITEM = "JT 0000001 MX"
 REVIEW_PAIR = ("JT 0000001 MX", "KIT 0000002")
 # A year and an inclusive month range of consumption shown for the review item.
 SLICE_YEAR, SLICE_MONTHS = 2023, (6, 9)
+
+# First month of the ledger and of consumption, and the last month that was over at the standard review.
+DATA_MONTHS = (date(2021, 1, 1), date(2024, 5, 1))
+# Monthly reviews at which stock is restated, and those that forecast the demand of items that rarely sell.
+RESTATED_MONTHS = (date(2021, 2, 1), date(2024, 6, 1))
+FORECAST_MONTHS = (date(2021, 5, 1), date(2024, 6, 1))

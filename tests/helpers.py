@@ -41,7 +41,7 @@ def norm(value):
     if isinstance(value, Decimal):
         return value.normalize() if value != 0 else Decimal(0)
     if isinstance(value, float):
-        return Decimal(repr(value)).normalize()
+        return Decimal(f"{value:.12g}").normalize()  # sums may round differently in the last digits
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
     return value
