@@ -36,6 +36,7 @@ from clearstock.runs import (
 from clearstock.sources import loaders, store
 from clearstock.sources.paths import fresh_dir
 from clearstock.sources.tables import Tables, stream_path, table_path
+from clearstock.streaming import cover_alerts as alerts
 from clearstock.streaming import ledger_stock
 
 SNAPSHOT_VIEW = "campaign_snapshot"
@@ -694,3 +695,14 @@ def ledger_stock_stream(
     table = f"{work}/table"
     ledger_stock.run_ledger_stock_stream(spark, stream_path(tables_dir, "movements"), table, f"{work}/checkpoint", cfg)
     return ledger_stock.read_ledger_stock(spark, table)
+
+
+def cover_alerts(
+    spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN, store_dir: str | None = None
+) -> DataFrame:
+    """Stream the ledger and return one alert for each time an item's cover changed its clearance tier."""
+    t = _tables(spark, tables_dir)
+    work = f"{store_dir}/cover_alerts" if store_dir else fresh_dir(spark, "streams", "cover_alerts")
+    source = stream_path(tables_dir, "movements")
+    alerts.run_cover_alerts(spark, source, t.consumption, t.tiers, f"{work}/table", f"{work}/checkpoint", cfg)
+    return alerts.read_cover_alerts(spark, f"{work}/table")

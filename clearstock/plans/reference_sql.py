@@ -371,7 +371,23 @@ counts AS (SELECT item_id, COUNT(*) AS n FROM baskets GROUP BY item_id),
     1,
 )
 
+COVER_ALERTS_SQL = STANDARD + f""",
+m AS (SELECT DISTINCT movement_id, item_id, direction, qty, recorded_at FROM movements WHERE {POSTED_F0}),
+levels AS (
+  SELECT movement_id, m.item_id, recorded_at, COALESCE(avg_qty, 0) AS avg_qty,
+         SUM(COALESCE({SIGNED}, 0)) OVER (PARTITION BY m.item_id ORDER BY recorded_at, movement_id) AS stock
+  FROM m LEFT JOIN dem ON dem.item_id = m.item_id),
+covers AS (SELECT *, {COVER} AS cover_months FROM levels),
+tiered AS (
+  SELECT c.*, tier_id FROM covers c LEFT JOIN bands ON floor(cover_months) BETWEEN band_from AND band_to),
+changes AS (
+  SELECT *, LAG(tier_id) OVER (PARTITION BY item_id ORDER BY recorded_at, movement_id) AS tier_before FROM tiered)
+SELECT movement_id, item_id, recorded_at, CAST(stock AS DECIMAL(28,4)) AS stock,
+       CAST(cover_months AS DECIMAL(28,2)) AS cover_months, tier_before, tier_id AS tier_after
+FROM changes WHERE tier_before IS DISTINCT FROM tier_id"""
+
 REFERENCE_SQL = {
+    "cover_alerts": COVER_ALERTS_SQL,
     "excess_pareto": EXCESS_PARETO_SQL,
     "budgeted_campaign": BUDGETED_CAMPAIGN_SQL,
     "bundle_partners": BUNDLE_PARTNERS_SQL,

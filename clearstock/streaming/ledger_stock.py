@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,28 @@ STOCK_SCHEMA = T.StructType(
 KEY = ("item_id", "warehouse_id")
 
 
+@contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Start a stream inside with its state in RocksDB, unless the session chose a provider.
+
+    The id state grows with the ledger, so it belongs on local disk, not on the heap. Not
+    tracking the total row count spares RocksDB a lookup before every write (a sixth of a
+    first load's time).
+    """
+    chosen = {}
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        chosen[STATE_PROVIDER_KEY] = ROCKSDB_PROVIDER
+        if spark.conf.get(ROCKSDB_ROW_TRACKING_KEY, None) is None:
+            chosen[ROCKSDB_ROW_TRACKING_KEY] = "false"
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in chosen:
+            spark.conf.unset(key)
+
+
 def running_stock(ledger: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG) -> DataFrame:
     """Totals per (item, warehouse) over counted movements, each movement id once.
 
@@ -123,17 +147,7 @@ def run_ledger_stock_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     totals = running_stock(reader.parquet(source), cfg)
-    # The id state grows with the ledger; keep it on local disk, not on the heap,
-    # unless the session chose a provider. Not tracking the total row count spares
-    # RocksDB a lookup before every write (a sixth of a first load's time).
-    chosen = {}
-    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
-        chosen[STATE_PROVIDER_KEY] = ROCKSDB_PROVIDER
-        if spark.conf.get(ROCKSDB_ROW_TRACKING_KEY, None) is None:
-            chosen[ROCKSDB_ROW_TRACKING_KEY] = "false"
-    for key, value in chosen.items():
-        spark.conf.set(key, value)
-    try:
+    with state_settings(spark):
         query = (
             totals.writeStream.outputMode("update")
             .foreachBatch(_upsert_into(table_path))
@@ -141,9 +155,6 @@ def run_ledger_stock_stream(
             .trigger(availableNow=True)
             .start()
         )
-    finally:
-        for key in chosen:
-            spark.conf.unset(key)
     query.awaitTermination()
 
 
