@@ -191,16 +191,14 @@ def campaign_version_changes(
     previous: CampaignConfig | None = None,
     cfg: CampaignConfig = STANDARD_RUN,
 ) -> DataFrame:
-    """What changed in the stored campaign between its last two refreshes.
+    """What changed between the stored campaigns of the previous and the current review.
 
-    A fresh store is refreshed for the previous review and then for the current
-    one, each version tagged with its review date; the report compares the two
-    stored versions read back through the store's manifest, as a monthly review
-    would, instead of recomputing the previous run.
+    Each review stores its campaign in a folder of its own; the report compares what is stored
+    there, as a monthly review would, instead of recomputing the previous run.
     """
-    campaign_store = _reviewed_store(spark, tables_dir, (previous or cfg.months_later(-1), cfg))
-    older, newer = campaign_store.latest_versions(2)
-    return reports.campaign_changes(campaign_store.read_version(older), campaign_store.read_version(newer))
+    stored = _stored_reviews(spark, tables_dir, (previous or cfg.months_later(-1), cfg))
+    (_, older), (_, newer) = stored
+    return reports.campaign_changes(older, newer)
 
 
 def campaign_version_trend(
@@ -209,26 +207,21 @@ def campaign_version_trend(
     previous: CampaignConfig | None = None,
     cfg: CampaignConfig = STANDARD_RUN,
 ) -> DataFrame:
-    """Items, stock, excess and its value per group and tier for every stored review.
-
-    A fresh store is refreshed for the previous review and then the current one;
-    each stored version, labelled by its review date, is read back and summed.
-    """
-    campaign_store = _reviewed_store(spark, tables_dir, (previous or cfg.months_later(-1), cfg))
-    return reports.campaign_trend(
-        (tag, campaign_store.read_version(version)) for tag, version in campaign_store.latest_by_tag()
-    )
+    """Items, stock, excess and its value per group and tier in the stored campaign of every review."""
+    return reports.campaign_trend(_stored_reviews(spark, tables_dir, (previous or cfg.months_later(-1), cfg)))
 
 
-def _reviewed_store(spark: SparkSession, tables_dir: str, runs) -> store.CampaignStore:
-    """A new campaign store refreshed once per run, each version tagged with its review date."""
+def _stored_reviews(spark: SparkSession, tables_dir: str, runs) -> list[tuple[str, DataFrame]]:
+    """Review date and stored campaign of each run, after storing them in one folder per review."""
     t = _tables(spark, tables_dir)
-    campaign_store = store.CampaignStore(spark, fresh_dir(spark, "stores", "campaign"))
+    root = fresh_dir(spark, "stores", "reviews")
+    found = []
     for run in runs:
-        campaign_store.refresh(
-            campaign.campaign_rows(t, run), tiers=t.tiers, prices=t.prices, tag=run.as_of_moment.date().isoformat()
-        )
-    return campaign_store
+        review = run.as_of_moment.date().isoformat()
+        campaign_store = store.CampaignStore(spark, f"{root}/{review}")
+        campaign_store.refresh(campaign.campaign_rows(t, run), tiers=t.tiers, prices=t.prices)
+        found.append((review, campaign_store.read()))
+    return found
 
 
 def stock_age_profile(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
@@ -450,9 +443,10 @@ def valued_ledger(
     """Store quantity, moving average cost and value after every movement, in item order for quick lookups."""
     t = _tables(spark, tables_dir)
     root = f"{store_dir}/valued_ledger" if store_dir else fresh_dir(spark, "stores", "valued_ledger")
-    table = store.VersionedTable(spark, root, valuation.VALUED_LEDGER)
-    table.commit([table.write_part(valuation.moving_average_ledger(t.movements, t.receipt_costs, cfg))])
-    return table.read()
+    store.write_table(
+        valuation.moving_average_ledger(t.movements, t.receipt_costs, cfg), root, valuation.VALUED_LEDGER
+    )
+    return store.read_stored(spark, root, valuation.VALUED_LEDGER)
 
 
 def described_movements(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:

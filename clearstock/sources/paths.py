@@ -49,3 +49,34 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, never used folder under the shared root."""
     return shared_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def _files(spark: SparkSession, root: str):
+    """Spark's own access to the file system of ``root``, with its path classes."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    return hadoop, hadoop.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """The folders directly inside ``root``, by name; none if it does not exist."""
+    hadoop, files = _files(spark, root)
+    path = hadoop.Path(root)
+    if not files.exists(path):
+        return []
+    return sorted(status.getPath().toString() for status in files.listStatus(path) if status.isDirectory())
+
+
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders inside ``root`` that Spark finished writing, oldest first.
+
+    Spark leaves an empty ``_SUCCESS`` file in a folder once a write is complete.
+    """
+    hadoop, files = _files(spark, root)
+    return [f for f in subfolders(spark, root) if files.exists(hadoop.Path(f, "_SUCCESS"))]
+
+
+def next_folder(spark: SparkSession, root: str) -> str:
+    """A new folder inside ``root`` whose name sorts behind all that are there, finished or not."""
+    names = [f.rsplit("/", 1)[-1] for f in subfolders(spark, root)]
+    number = max((int(name.split("-")[0]) for name in names), default=0) + 1
+    return f"{root.rstrip('/')}/{number:010d}-{uuid.uuid4().hex[:8]}"

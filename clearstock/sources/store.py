@@ -1,22 +1,18 @@
 """Stored result tables: the campaign, the tier table and session snapshots.
 
-A stored table is a folder of immutable parts plus a small manifest. Each
-change writes its new part completely, validates it, and only then appends one
-manifest row naming the parts of the new version. Readers take the newest
-manifest row, so a failed or stopped load or refresh leaves the previous rows
-exactly as they were, and nothing is ever overwritten in place.
-
-Campaign parts are laid out for reads by group, tier, line and item:
-partitioned by group and sorted within files, so a report on one group reads
-one folder and Parquet statistics skip the rest.
+A stored table is a folder with one sub-folder per write. Each write goes to a new
+sub-folder as a plain Parquet dataset, after its rows were checked, and readers take the
+newest one that Spark has marked complete with its ``_SUCCESS`` file. A failed or stopped
+load or refresh therefore leaves the previous rows exactly as they were. Earlier writes
+stay until someone removes them.
+
+Campaign folders are laid out for reads by group, tier, line and item: partitioned by
+group and sorted within files, so a report on one group reads one folder and Parquet
+statistics skip the rest.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +29,8 @@ from clearstock.operators.checks import (
 )
 from clearstock.plans.campaign import conform_campaign
 from clearstock.schemas import CAMPAIGN, CAMPAIGN_NAMES, TIERS
-from clearstock.sources.paths import ensure_checkpoint_dir
+from clearstock.sources.paths import complete_folders, ensure_checkpoint_dir, next_folder
 
-MANIFEST_SCHEMA = "version long, parts array<string>, tag string"
 CLUSTER_ORDER = ("group_id", "tier_id", "line_id", "item_id")
 
 
@@ -54,167 +49,45 @@ def write_layout(campaign: DataFrame, path: str) -> None:
     )
 
 
-def write_clustered(campaign: DataFrame, path: str) -> None:
-    """Write the campaign clustered, replacing what an earlier call wrote to ``path``.
+def write_table(rows: DataFrame, root: str, schema: T.StructType) -> None:
+    """Replace the stored rows; readers see the new ones once they are written completely."""
+    rows.select(*schema.fieldNames()).write.parquet(next_folder(rows.sparkSession, root))
 
-    The new rows become visible once they are written completely; a failed write
-    leaves the previous ones.
-    """
-    table = CampaignStore(campaign.sparkSession, path)
-    table.commit([table.write_part(campaign)])
+
+def read_stored(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows that were stored last; none if nothing was."""
+    folders = complete_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folders[-1]).select(*schema.fieldNames())
 
 
-def read_clustered(spark: SparkSession, path: str) -> DataFrame:
-    """The campaign that ``write_clustered`` wrote last."""
-    return CampaignStore(spark, path).read()
+def write_clustered(campaign: DataFrame, root: str) -> None:
+    """Write the campaign clustered, replacing what an earlier call stored in ``root``."""
+    write_layout(campaign.select(*CAMPAIGN_NAMES), next_folder(campaign.sparkSession, root))
 
 
-def read_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Read one clustered folder with its declared schema and stored column order."""
-    return spark.read.schema(CAMPAIGN).parquet(path).select(*CAMPAIGN_NAMES)
+def read_clustered(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign that ``write_clustered`` stored last."""
+    return read_stored(spark, root, CAMPAIGN)
 
 
-class VersionedTable:
-    """A table made of immutable parts, switched atomically through a manifest."""
+class CampaignStore:
+    """The stored campaign: clear, load (append) and refresh, all or nothing. One writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
-        self.manifest = f"{self.root}/manifest"
-
-    def _latest(self):
-        try:
-            rows = (
-                self.spark.read.schema(MANIFEST_SCHEMA)
-                .parquet(self.manifest)
-                .orderBy(F.desc("version"))
-                .limit(1)
-                .collect()
-            )
-        except AnalysisException:
-            return None
-        return rows[0] if rows else None
-
-    def _latest_parts(self) -> list[str] | None:
-        latest = self._latest()
-        return list(latest["parts"]) if latest is not None else None
-
-    def current_tag(self) -> str | None:
-        """The tag the current version was committed with, if any."""
-        latest = self._latest()
-        return latest["tag"] if latest is not None else None
 
     def exists(self) -> bool:
-        return self._latest_parts() is not None
-
-    def history(self) -> DataFrame:
-        """Every committed version, oldest first: version, number of parts and tag."""
-        return (
-            self.spark.read.schema(MANIFEST_SCHEMA)
-            .parquet(self.manifest)
-            .select("version", F.size("parts").alias("n_parts"), "tag")
-            .orderBy("version")
-        )
-
-    def latest_versions(self, n: int) -> list[int]:
-        """The numbers of the last ``n`` committed versions, oldest first.
-
-        Every commit counts, a compaction's included; pick versions by ``tag``
-        from ``history`` to compare particular refreshes.
-        """
-        rows = self.history().orderBy(F.desc("version")).limit(n).collect()
-        return sorted(row["version"] for row in rows)
-
-    def latest_by_tag(self) -> list[tuple[str, int]]:
-        """(tag, version) of the newest version of every tag, oldest first; untagged ones are left out.
-
-        A compaction keeps its version's tag, so each tag names one set of rows.
-        """
-        rows = (
-            self.history()
-            .where(F.col("tag").isNotNull())
-            .groupBy("tag")
-            .agg(F.max("version").alias("version"))
-            .orderBy("version")
-            .collect()
-        )
-        return [(row["tag"], row["version"]) for row in rows]
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows as they were at a committed version; the parts of older versions are never rewritten."""
-        rows = (
-            self.spark.read.schema(MANIFEST_SCHEMA)
-            .parquet(self.manifest)
-            .where(F.col("version") == F.lit(version))
-            .collect()
-        )
-        if not rows:
-            raise KeyError(f"no committed version {version} in {self.root}")
-        parts = list(rows[0]["parts"])
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.read_parts(parts)
-
-    def new_part(self) -> str:
-        return f"{self.root}/parts/{uuid.uuid4().hex}"
-
-    def read_parts(self, paths: list[str]) -> DataFrame:
-        """All parts in one scan."""
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+        return bool(complete_folders(self.spark, self.root))
 
     def read(self) -> DataFrame:
-        parts = self._latest_parts() or []
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.read_parts(parts)
-
-    def commit(self, parts: list[str], tag: str | None = None) -> None:
-        """Make ``parts`` the current version; a single small append.
-
-        Versions are times, but never fall behind the last one, whatever the writer's clock says.
-        """
-        latest = self._latest()
-        version = max(time.time_ns(), latest["version"] + 1 if latest is not None else 0)
-        row = [(version, parts, tag)]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
-
-    def write_part(self, rows: DataFrame) -> str:
-        part = self.new_part()
-        rows.select(*self.schema.fieldNames()).write.parquet(part)
-        return part
-
-    def compact(self) -> None:
-        """Rewrite the current parts as one, so reads stay a single small scan after many loads."""
-        parts = self.current_parts()
-        if len(parts) > 1:
-            self.commit([self.write_part(self.read())], self.current_tag())
-
-    def current_parts(self) -> list[str]:
-        return self._latest_parts() or []
-
-
-class CampaignStore(VersionedTable):
-    """The stored campaign: clear, load (append) and refresh, all or nothing."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, CAMPAIGN)
-
-    def read_parts(self, paths: list[str]) -> DataFrame:
-        """One scan per part: each part is its own group-partitioned folder."""
-        result = read_layout(self.spark, paths[0])
-        for path in paths[1:]:
-            result = result.unionByName(read_layout(self.spark, path))
-        return result
-
-    def write_part(self, rows: DataFrame) -> str:
-        part = self.new_part()
-        write_layout(rows, part)
-        return part
+        return read_clustered(self.spark, self.root)
 
     def clear(self) -> None:
-        """Remove every row; the table and its schema stay."""
-        self.commit([])
+        """Remove every row; the table stays."""
+        write_clustered(self.spark.createDataFrame([], CAMPAIGN), self.root)
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
         """Freeze computed rows once, check keys and widths, and shape them for storing."""
@@ -228,58 +101,23 @@ class CampaignStore(VersionedTable):
         )
         return conform_campaign(frozen)
 
-    def _refuse_stored_items(self, keys: DataFrame, parts: list[str]) -> None:
-        if parts:
-            stored = self.read_parts(parts).select("item_id")
-            raise_if_any(keys.join(stored, "item_id", "left_semi"), "items already stored")
-
     def load(self, rows: DataFrame) -> None:
-        """Append computed campaign rows; fail without change if any item is already stored.
-
-        The stored items are checked against the version current at the start.
-        If another writer commits while the rows are being written, the check
-        is repeated against that newer version before this load commits, so
-        two loads cannot both store an item unless they commit at the same
-        instant (Parquet offers no atomic compare-and-set). A refused load
-        leaves its written part uncommitted, and readers never see it.
-        """
+        """Add computed campaign rows to the stored ones; fail without change if any item is stored already."""
         conformed = self._prepared(rows)
-        keys = conformed.select("item_id")
-        checked = self._latest()
-        self._refuse_stored_items(keys, list(checked["parts"]) if checked is not None else [])
-        part = self.write_part(conformed)
-        while True:
-            latest = self._latest()
-            if (latest is None and checked is None) or (
-                latest is not None and checked is not None and latest["version"] == checked["version"]
-            ):
-                break
-            checked = latest
-            self._refuse_stored_items(keys, list(checked["parts"]))
-        stored, tag = (list(checked["parts"]), checked["tag"]) if checked is not None else ([], None)
-        self.commit([*stored, part], tag)
-
-    def refresh(
-        self,
-        rows: DataFrame,
-        tiers: DataFrame | None = None,
-        prices: DataFrame | None = None,
-        tag: str | None = None,
-    ) -> None:
-        """Replace the stored rows with freshly computed ones, after validating inputs and rows.
-
-        Clearing and loading happen as one switch: until the new rows are
-        completely written and valid, readers keep seeing the previous ones,
-        and the previous version stays readable with ``read_version``. ``tag``
-        labels the new version, for instance with the review date.
-        """
+        stored = self.read()
+        raise_if_any(
+            conformed.select("item_id").join(stored.select("item_id"), "item_id", "left_semi"), "items already stored"
+        )
+        write_clustered(stored.unionByName(conformed), self.root)
+
+    def refresh(self, rows: DataFrame, tiers: DataFrame | None = None, prices: DataFrame | None = None) -> None:
+        """Replace the stored rows with freshly computed ones, after validating inputs and rows."""
         inputs = (tier_checks(tiers) if tiers is not None else []) + (
             price_checks(prices) if prices is not None else []
         )
         if inputs:
             raise_on_violations(inputs)
-        part = self.write_part(self._prepared(rows))
-        self.commit([part], tag)
+        write_clustered(self._prepared(rows), self.root)
 
 
 def create_tier_table(spark: SparkSession, tiers: DataFrame, root: str) -> DataFrame:
@@ -289,15 +127,13 @@ def create_tier_table(spark: SparkSession, tiers: DataFrame, root: str) -> DataF
     a missing threshold, name or bonus, or a value too wide for its column.
     """
     validate_tiers(tiers)
-    table = VersionedTable(spark, root, TIERS)
-    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TIERS.fields]
-    table.commit([table.write_part(tiers.select(*columns))])
-    return table.read()
+    write_table(tiers.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TIERS.fields]), root, TIERS)
+    return read_tier_table(spark, root)
 
 
 def read_tier_table(spark: SparkSession, root: str) -> DataFrame:
     """The tier rows that ``create_tier_table`` stored last."""
-    return VersionedTable(spark, root, TIERS).read()
+    return read_stored(spark, root, TIERS)
 
 
 def freeze_campaign(spark: SparkSession, campaign: DataFrame, name: str) -> DataFrame:
@@ -321,10 +157,12 @@ def drop_campaign_snapshot(spark: SparkSession, name: str) -> bool:
 __all__ = [
     "CampaignStore",
     "ValidationError",
-    "VersionedTable",
     "create_tier_table",
     "drop_campaign_snapshot",
     "freeze_campaign",
     "read_clustered",
+    "read_stored",
+    "read_tier_table",
     "write_clustered",
+    "write_table",
 ]

@@ -8,24 +8,18 @@ watermark: a late row counts however late it is, so the id state is kept for
 good; use the RocksDB state store provider so that it lives on disk rather
 than in executor memory.
 
-Each micro-batch upserts the totals that changed into the stock table. Every
-attempt at a batch writes to a new folder of its own and, once the write is
-complete, records itself in an append-only commit log; an attempt cut short
-by a failure is never recorded, so readers never see it, and nothing is ever
-overwritten or deleted. Readers take the newest committed attempt of each
-batch and, per key, the row of the newest batch. The checkpoint records which
-files and batches are done, so a restart neither loses nor repeats rows (a
-replayed batch computes the same rows from the same offsets and state).
+Each micro-batch writes the totals that changed to a new folder of its own. Readers take
+the newest complete folder of each batch and, per key, the row of the newest batch. An
+attempt cut short by a failure is never complete, and nothing is overwritten. The
+checkpoint records which files and batches are done, so a restart neither loses nor
+repeats rows (a replayed batch computes the same rows from the same offsets and state).
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +28,7 @@ from clearstock.config import DEFAULT_CONFIG, CampaignConfig
 from clearstock.functions.codes import posted
 from clearstock.functions.numbers import signed_quantity
 from clearstock.schemas import MOVEMENTS
-from clearstock.sources.store import VersionedTable
+from clearstock.sources.paths import complete_folders, next_folder, subfolders
 from clearstock.sources.tables import blank_to_null
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -98,30 +92,11 @@ def running_stock(ledger: DataFrame, cfg: CampaignConfig = DEFAULT_CONFIG) -> Da
 # Files read per micro-batch unless the caller says otherwise.
 DEFAULT_FILES_PER_BATCH = 1024
 
-COMMIT_SCHEMA = "batch_id long, attempt string, committed_at long, block long"
-# The commit log is partitioned by blocks of batch ids, so a read after a
-# compaction opens only the blocks that can hold later batches.
-BATCHES_PER_BLOCK = 1000
-
-
-def _batch_root(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/batches"
-
-
-def _commit_log(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/commits"
-
 
 def _upsert_into(table_path: str):
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        changed.select(*STOCK_SCHEMA.fieldNames()).write.parquet(
-            f"{_batch_root(table_path)}/batch_id={batch_id}/attempt={attempt}"
-        )
-        commit = [(batch_id, attempt, time.time_ns(), batch_id // BATCHES_PER_BLOCK)]
-        changed.sparkSession.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").partitionBy(
-            "block"
-        ).parquet(_commit_log(table_path))
+        place = next_folder(changed.sparkSession, f"{table_path}/batch_id={batch_id}")
+        changed.select(*STOCK_SCHEMA.fieldNames()).write.parquet(place)
 
     return upsert
 
@@ -158,77 +133,15 @@ def run_ledger_stock_stream(
     query.awaitTermination()
 
 
-def _snapshots(spark: SparkSession, table_path: str) -> VersionedTable:
-    return VersionedTable(spark, f"{table_path.rstrip('/')}_snapshots", STOCK_SCHEMA)
-
-
-def _committed(spark: SparkSession, table_path: str, after: int) -> list:
-    """(batch_id, attempt) of the newest committed attempt of every batch after ``after``.
-
-    The log holds one small row per committed attempt; only the batches since
-    the last compaction are brought to the driver, as a list of folders to read.
-    """
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(_commit_log(table_path))
-    except AnalysisException:
-        return []
-    first_block = max(after, 0) // BATCHES_PER_BLOCK
-    later = log.where((F.col("block") >= F.lit(first_block)) & (F.col("batch_id") > F.lit(after)))
-    newest = later.groupBy("batch_id").agg(
-        F.max_by("attempt", "committed_at").alias("attempt")
-    )
-    return newest.orderBy("batch_id").collect()
-
-
-def _batches(spark: SparkSession, table_path: str, after: int) -> DataFrame | None:
-    committed = _committed(spark, table_path, after)
-    if not committed:
-        return None
-    root = _batch_root(table_path)
-    schema = T.StructType(
-        STOCK_SCHEMA.fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-    )
-    paths = [f"{root}/batch_id={row['batch_id']}/attempt={row['attempt']}" for row in committed]
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("attempt")
-
-
 def read_ledger_stock(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stock table: per (item, warehouse) the totals of the newest batch that changed them.
-
-    Reads the latest compacted snapshot, if any, and only the committed batch
-    folders written after it.
-    """
-    snapshots = _snapshots(spark, table_path)
-    tag = snapshots.current_tag()
-    upto = int(tag) if tag is not None else -1
-    parts = []
-    if upto >= 0:
-        parts.append(snapshots.read().withColumn("batch_id", F.lit(upto).cast("long")))
-    batches = _batches(spark, table_path, upto)
-    if batches is not None:
-        parts.append(batches)
-    if not parts:
+    """The stock table: per (item, warehouse) the totals of the newest batch that changed them."""
+    attempts = [complete_folders(spark, batch) for batch in subfolders(spark, table_path)]
+    newest = [found[-1] for found in attempts if found]
+    if not newest:
         return spark.createDataFrame([], STOCK_SCHEMA)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    schema = T.StructType([*STOCK_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(schema).option("basePath", table_path).parquet(*newest)
     latest = rows.groupBy(*KEY).agg(
         F.max_by(F.struct("stock", "n_movements", "last_moved_at"), F.col("batch_id")).alias("row")
     )
     return latest.select(*KEY, "row.stock", "row.n_movements", "row.last_moved_at")
-
-
-def compact_ledger_stock(spark: SparkSession, table_path: str) -> None:
-    """Fold every committed batch so far into one snapshot.
-
-    A long-running stream leaves one folder per micro-batch; after compaction a
-    read scans the snapshot plus the batches that came later. The snapshot is
-    switched in through a manifest, so readers never see it half written, and
-    batch folders are left in place for the stream.
-    """
-    snapshots = _snapshots(spark, table_path)
-    tag = snapshots.current_tag()
-    committed = _committed(spark, table_path, int(tag) if tag is not None else -1)
-    if not committed:
-        return
-    newest = committed[-1]["batch_id"]
-    current = read_ledger_stock(spark, table_path)
-    snapshots.commit([snapshots.write_part(current)], str(newest))

@@ -66,18 +66,6 @@ def test_a_second_clustered_write_replaces_the_first(spark, tables, scratch):
     assert store.read_clustered(spark, scratch).count() == 5
 
 
-def test_versions_never_fall_behind_and_loads_keep_the_tag(spark, tables, scratch, monkeypatch):
-    rows = jobs.campaign.campaign_rows(Tables(spark, tables), STANDARD_RUN)
-    campaign_store = store.CampaignStore(spark, scratch)
-    some = [r["item_id"] for r in rows.select("item_id").limit(4).collect()]
-    campaign_store.refresh(rows.where(rows.item_id.isin(some)), tag="june")
-    monkeypatch.setattr(store.time, "time_ns", lambda: 1)
-    campaign_store.load(rows.where(~rows.item_id.isin(some)).limit(5))
-    assert campaign_store.read().count() == 9
-    (tag, version), = campaign_store.latest_by_tag()
-    assert tag == "june" and campaign_store.read_version(version).count() == 9
-
-
 def test_wide_tier_values_are_reported_and_refused(spark, tables, monkeypatch):
     wide = Tables(spark, tables).tiers.selectExpr(
         "tier_id", "min_months", "repeat('x', 51) AS tier_name", "discount", "bonus"

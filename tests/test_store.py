@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -11,13 +12,16 @@ from clearstock.config import CampaignConfig
 from clearstock.operators.checks import ValidationError
 from clearstock.plans.campaign import campaign_rows, excess_campaign
 from clearstock.plans.reports import campaign_trend
+from clearstock.sources.paths import next_folder
 from clearstock.sources.store import (
     CampaignStore,
     create_tier_table,
     drop_campaign_snapshot,
     freeze_campaign,
     read_clustered,
+    read_tier_table,
     write_clustered,
+    write_layout,
 )
 from fixtures import golden_tables, movement_rows
 from helpers import same_rows
@@ -56,39 +60,26 @@ def test_load_twice_fails_and_keeps_first_load(spark, scratch):
     assert store.read().count() == 0
 
 
-def test_load_rechecks_a_version_committed_meanwhile(spark, scratch):
+def test_loads_add_to_the_stored_rows(spark, scratch):
     t = golden_tables(spark)
     rows = campaign_rows(t, RUN)
     store = CampaignStore(spark, scratch)
-    other = CampaignStore(spark, scratch)
-    write_part = store.write_part
-
-    def write_while_another_load_commits(df):
-        part = write_part(df)
-        other.load(rows.where("item_id = 'A'"))
-        return part
-
-    store.write_part = write_while_another_load_commits
-    with pytest.raises(ValidationError, match="already stored"):
-        store.load(rows)
-    assert [r.item_id for r in store.read().collect()] == ["A"]
-    store.write_part = write_part
-    store.load(rows.where("item_id <> 'A'"))
+    assert not store.exists() and store.read().count() == 0
+    store.load(rows.where("item_id < 'E'"))
+    store.load(rows.where("item_id >= 'E'"))
     assert same_rows(rows_of(store.read()), rows_of(excess_campaign(t, RUN)))[0]
 
 
-def test_loads_append_parts_and_compaction_keeps_rows(spark, scratch):
+def test_a_write_cut_short_is_never_read(spark, scratch):
     t = golden_tables(spark)
-    rows = campaign_rows(t, RUN)
     store = CampaignStore(spark, scratch)
-    store.load(rows.where("item_id < 'E'"))
-    store.load(rows.where("item_id >= 'E'"))
-    assert len(store.current_parts()) == 2
-    expected = rows_of(excess_campaign(t, RUN))
-    assert same_rows(rows_of(store.read()), expected)[0]
-    store.compact()
-    assert len(store.current_parts()) == 1
-    assert same_rows(rows_of(store.read()), expected)[0]
+    store.refresh(campaign_rows(t, RUN))
+    before = rows_of(store.read())
+    partial = next_folder(spark, scratch)
+    write_layout(excess_campaign(t, RUN).limit(2), partial)
+    # As a run leaves its folder that stopped before its last step.
+    (Path(partial) / "_SUCCESS").rename(Path(partial) / "_unfinished")
+    assert same_rows(rows_of(store.read()), before)[0]
 
 
 def test_failed_refresh_leaves_previous_rows(spark, scratch):
@@ -102,26 +93,6 @@ def test_failed_refresh_leaves_previous_rows(spark, scratch):
     assert same_rows(rows_of(store.read()), before)[0]
 
 
-def test_earlier_versions_stay_readable_after_refreshes(spark, scratch):
-    t = golden_tables(spark)
-    later = CampaignConfig(run_date=datetime(2024, 1, 9), as_of=datetime(2024, 1, 9))
-    store = CampaignStore(spark, scratch)
-    store.refresh(campaign_rows(t, RUN), tiers=t.tiers, prices=t.prices, tag="2023-10-09")
-    store.refresh(campaign_rows(t, later), tiers=t.tiers, prices=t.prices, tag="2024-01-09")
-    dup_prices = t.prices.unionByName(spark.createDataFrame([("A", Decimal("3"))], t.prices.schema))
-    with pytest.raises(ValidationError):
-        store.refresh(campaign_rows(t, later), tiers=t.tiers, prices=dup_prices, tag="refused")
-    history = store.history().collect()
-    assert [(r.n_parts, r.tag) for r in history] == [(1, "2023-10-09"), (1, "2024-01-09")]
-    older, newer = store.latest_versions(2)
-    assert (older, newer) == (history[0].version, history[1].version)
-    assert store.latest_by_tag() == [("2023-10-09", older), ("2024-01-09", newer)]
-    assert same_rows(rows_of(store.read_version(older)), rows_of(excess_campaign(t, RUN)))[0]
-    assert same_rows(rows_of(store.read_version(newer)), rows_of(excess_campaign(t, later)))[0]
-    with pytest.raises(KeyError):
-        store.read_version(older - 1)
-
-
 def test_cover_too_large_for_storage_fails_the_load(spark, scratch):
     t = golden_tables(spark)
     huge = spark.createDataFrame(
@@ -151,10 +122,7 @@ def test_tier_table_rejects_bad_rows_and_keeps_previous(spark, scratch, row, pro
     bad = t.tiers.unionByName(spark.createDataFrame([row], t.tiers.schema))
     with pytest.raises(ValidationError, match=problem):
         create_tier_table(spark, bad, scratch)
-    from clearstock.sources.store import VersionedTable
-    from clearstock.schemas import TIERS
-
-    assert same_rows(rows_of(VersionedTable(spark, scratch, TIERS).read()), before)[0]
+    assert same_rows(rows_of(read_tier_table(spark, scratch)), before)[0]
 
 
 def test_clustered_layout_reads_back_unchanged(spark, scratch):

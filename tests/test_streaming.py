@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 from clearstock.config import CampaignConfig
 from clearstock.schemas import MOVEMENTS
+from clearstock.sources.paths import next_folder
 from clearstock.streaming.ledger_stock import (
     STOCK_SCHEMA,
-    compact_ledger_stock,
     read_ledger_stock,
     run_ledger_stock_stream,
     running_stock,
@@ -53,7 +54,6 @@ def test_batches_resent_late_rows_and_restart(spark, scratch):
     ]
     _write_batch(spark, source, "b1", first)
     run_ledger_stock_stream(spark, source, table, checkpoint, CFG)
-    compact_ledger_stock(spark, table)
     second = [
         _row(1, "A", "F0", "I", "10", "1", "2024-01-01"),
         _row(7, "A", "F0", "I", None, "1", "2024-02-01"),
@@ -64,8 +64,6 @@ def test_batches_resent_late_rows_and_restart(spark, scratch):
     run_ledger_stock_stream(spark, source, table, checkpoint, CFG)
     run_ledger_stock_stream(spark, source, table, checkpoint, CFG)
     got = [tuple(r) for r in read_ledger_stock(spark, table).collect()]
-    compact_ledger_stock(spark, table)
-    assert same_rows([tuple(r) for r in read_ledger_stock(spark, table).collect()], got)[0]
     expected = [
         ("A", "F0", Decimal("8"), 4, datetime(2024, 2, 1)),
         ("B", None, Decimal("7"), 1, datetime(2024, 1, 4)),
@@ -96,12 +94,12 @@ def test_attempt_cut_short_is_never_read(spark, scratch):
     source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt"
     _write_batch(spark, source, "b1", [_row(1, "A", "F0", "I", "10", "1", "2024-01-01")])
     run_ledger_stock_stream(spark, source, table, checkpoint, CFG)
-    # Made up for the test: the partial output of an attempt that failed before
-    # committing, for the same batch and for a batch that never committed.
+    # Made up for the test: partial output of attempts that failed before their end, for the
+    # same batch and for one that was never finished.
     bogus = spark.createDataFrame([("A", "F0", Decimal("999"), 99, datetime(2030, 1, 1))], STOCK_SCHEMA)
-    bogus.write.parquet(f"{table}/batches/batch_id=0/attempt=cut-short")
-    bogus.write.parquet(f"{table}/batches/batch_id=7/attempt=cut-short")
+    for batch in (0, 7):
+        partial = next_folder(spark, f"{table}/batch_id={batch}")
+        bogus.write.parquet(partial)
+        (Path(partial) / "_SUCCESS").rename(Path(partial) / "_unfinished")
     got = [tuple(r) for r in read_ledger_stock(spark, table).collect()]
     assert got == [("A", "F0", Decimal("10.0000"), 1, datetime(2024, 1, 1))]
-    compact_ledger_stock(spark, table)
-    assert [tuple(r) for r in read_ledger_stock(spark, table).collect()] == got
