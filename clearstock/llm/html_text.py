@@ -29,8 +29,13 @@ from pyspark.sql import functions as F
 
 from clearstock.llm.links import frozen
 
+#: A comment, a tag, or another declaration. A tag whose quotes do not match ends at its next
+#: bracket, and one that is cut off at the end of the page.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>", re.S
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)(?:((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|([^>]*+)(?:>|\Z))"
+    r"|<[!?/][^>]*+(?:>|\Z)",
+    re.S,
 )
 ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+")
@@ -67,13 +72,38 @@ class Page:
     texts: list[tuple[int, int, str]] = field(default_factory=list)
 
 
+class OpenElements:
+    """The elements open at a place in the page, with the depths at which each tag is open."""
+
+    def __init__(self):
+        self.nodes, self.tags = [0], ["#root"]
+        self.depths: dict[str, list[int]] = {"": [0]}  # "": containers, which the root counts as
+
+    def push(self, node: int, tag: str) -> None:
+        for name in (tag, "") if tag in CONTAINERS else (tag,):
+            self.depths.setdefault(name, []).append(len(self.nodes))
+        self.nodes.append(node)
+        self.tags.append(tag)
+
+    def close(self, names: set[str], within_container: bool) -> None:
+        """Close the innermost element of these names and all inside it, if there is one."""
+        depth = max((self.depths[name][-1] for name in names if self.depths.get(name)), default=0)
+        if depth == 0 or within_container and depth < self.depths[""][-1]:
+            return
+        for tag in self.tags[depth:]:
+            self.depths[tag].pop()
+            if tag in CONTAINERS:
+                self.depths[""].pop()
+        del self.nodes[depth:], self.tags[depth:]
+
+
 def parse_page(source: str) -> Page:
     """Read HTML of any quality: unclosed, misnested and cut-off elements included."""
-    page, stack, block, at = Page(), [0], 0, 0
+    page, stack, block, at = Page(), OpenElements(), 0, 0
 
     def add_text(raw: str) -> None:
         if raw:
-            page.texts.append((stack[-1], block, html.unescape(raw)))
+            page.texts.append((stack.nodes[-1], block, html.unescape(raw)))
 
     while at < len(source):
         found = TOKEN.search(source, at)
@@ -88,22 +118,13 @@ def parse_page(source: str) -> Page:
         if tag not in INLINE:
             block += 1
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if page.tags[stack[depth]] == tag:
-                    del stack[depth:]
-                    break
+            stack.close({tag}, within_container=False)
             continue
-        closes = ENDS.get(tag, set() if tag in INLINE or tag in VOID else {"p"})
-        for depth in range(len(stack) - 1, 0, -1):
-            open_tag = page.tags[stack[depth]]
-            if open_tag in closes:
-                del stack[depth:]
-                break
-            if open_tag in CONTAINERS:
-                break
+        stack.close(ENDS.get(tag, set() if tag in INLINE or tag in VOID else {"p"}), within_container=True)
         page.tags.append(tag)
-        page.parents.append(stack[-1])
-        named = ATTRIBUTE.findall(found[3]) if found[3] else ()
+        page.parents.append(stack.nodes[-1])
+        attributes = found[3] or found[4]
+        named = ATTRIBUTE.findall(attributes) if attributes else ()
         page.names.append(" ".join("".join(a) for a in named))
         if tag in RAW or tag in PLAIN:
             end = re.compile(rf"</{tag}\b[^>]*>|\Z", re.I).search(source, at)
@@ -112,7 +133,7 @@ def parse_page(source: str) -> Page:
             at = end.end()
             block += 1
         elif tag not in VOID:  # HTML ignores the slash of a self-closing tag
-            stack.append(len(page.tags) - 1)
+            stack.push(len(page.tags) - 1, tag)
     return page
 
 

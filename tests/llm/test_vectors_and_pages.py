@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +121,16 @@ def test_decoding_never_contradicts_itself():
                     left |= not chosen[above]
                     assert not (left and chosen[above])
                     above = page.parents[above]
+
+
+@pytest.mark.parametrize("cut", ["<div class='x", '<a title="x>', "<di", "</p", "<!-- note", "<!doct", "<b 'q>"])
+def test_unfinished_tags_leave_no_text(cut):
+    page = html_text.parse_page(f"<p>kept text</p>{cut}")
+    assert "".join(text for *_, text in page.texts) == "kept text"
+
+
+@pytest.mark.parametrize("piece", ["<b>x</i>", "<b><h1></h1>", "</i>", "<li><b>", "<p><div><b></p>"])
+def test_broken_pages_are_read_in_linear_time(piece):
+    start = time.process_time()
+    page = html_text.parse_page("<p><div>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20 and len(page.parents) == len(page.tags)
