@@ -297,11 +297,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         F.coalesce("doc_id", F.lit(-1)).alias("dealt_by"), "doc_id", "text", F.hash("text").alias("text_check")
     ).repartition("dealt_by")
 
-    # A copy of a whole earlier text is one factor and needs no search.
+    # A copy of a whole earlier text is one factor and needs no search, unless its id has other texts too.
     prints = named.select("doc_id", F.xxhash64("text").alias("print"), F.hash("text").alias("text_check"))
     first = prints.groupBy("print", "text_check").agg(F.min("doc_id").alias("source_doc"), F.max("doc_id").alias("last"))
     copies = prints.join(first.where("source_doc < last"), ["print", "text_check"]).where("source_doc < doc_id")
 
+    repeated = named.groupBy("doc_id").count().where("count > 1")
+    settled = copies.select("doc_id").join(repeated, "doc_id", "left_anti")
+
     group = Window.partitionBy("anchor", "own")
     shared = (
         _anchors(named, window)
@@ -310,7 +313,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         .where("role > 0 OR batches > 1")
         .groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("anchors"))
-        .join(copies, "doc_id", "left_anti")
+        .join(settled, "doc_id", "left_anti")
         .withColumnRenamed("doc_id", "dealt_by")
     )
     searched = dealt.join(shared, "dealt_by").select("doc_id", "text_check", "text", "anchors")

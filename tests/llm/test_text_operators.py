@@ -67,6 +67,16 @@ def test_repeated_passages_match_brute_force(docs, nothing):
     assert passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_every_text_of_a_repeated_id_is_searched(spark):
+    rng = random.Random(9)
+    a, b = (" ".join(str(rng.random()) for _ in range(40)) for _ in range(2))
+    passage = " ".join(a.split()[:20])
+    rows = [(1, a), (2, a), (2, f"{b} {passage}"), (3, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = passages.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted(tuple(r) for r in found) == [(1, 40, 0), (2, 40, 40), (2, 60, 20), (3, 40, 40)]
+
+
 def expected_fingerprint(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []
