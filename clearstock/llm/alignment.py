@@ -36,7 +36,7 @@ OTHER_SPACE = re.compile(r"[^\S \t\n\f\v]")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE_MARK = "▁"
 #: Limits of what a worker remembers between texts: words in each of two halves, and their longest length.
-KNOWN_UNITS = 80_000
+KNOWN_UNITS = 100_000
 LONGEST_KNOWN = 40
 #: Pairs whose counts every task may hold, at 17 bytes each.
 HELD_PAIRS = 3_000_000
@@ -89,6 +89,7 @@ class Aligner:
         self.b_texts = [[f"{i}{mark}" for i in range(len(pieces))] for mark in ",;"]
         self.recent: dict[str, Unit] = {}
         self.older: dict[str, Unit] = {}
+        self.changed: set[str] = set()
 
     def _a_tokens(self, units: list[str], data: list[bytes]) -> tuple[Tokens, np.ndarray]:
         """Tokens of a and where they end. Spans count characters."""
@@ -167,16 +168,23 @@ class Aligner:
             [] if not t else [" " + t] if OTHER_SPACE.search(t) else UNITS.findall(" " + t)
             for t in texts
         ]
-        met = set().union(*cut)
-        known = {u: found for u in met if (found := self.recent.get(u) or self.older.get(u))}
-        new = [u for u in met if u not in known]
+        known, new = self.recent, []
+        for unit in set().union(*cut).difference(known):
+            if unit in self.older:
+                known[unit] = self.older[unit]
+            else:
+                new.append(unit)
         for part in ([u for u in new if u.isascii()], [u for u in new if not u.isascii()]):
             known.update(zip(part, self._align(part)))
-        self.recent.update((u, found) for u, found in known.items() if len(u) <= LONGEST_KNOWN)
-        if len(self.recent) > KNOWN_UNITS:  # words not met since the last change are forgotten
-            self.recent, self.older = {}, self.recent
-        changed = {u for u in new if not known[u]}
-        return [[] if changed and not changed.isdisjoint(us) else [known[u] for u in us] for us in cut]
+        self.changed.update(u for u in new if not known[u])
+        found = [[] if self.changed and not self.changed.isdisjoint(us) else [known[u] for u in us] for us in cut]
+        for unit in new:
+            if len(unit) > LONGEST_KNOWN:
+                del known[unit]
+        if len(known) > KNOWN_UNITS:  # words not met since the last change are forgotten
+            self.recent, self.older = {}, known
+            self.changed.intersection_update(known)
+        return found
 
 
 @lru_cache(maxsize=1)
