@@ -15,10 +15,11 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clearstock.config import CampaignConfig, shift_months
 from clearstock.operators import aliases, checks, demand, hierarchy, history, ledger, rates, sales, series, tiers, valuation
-from clearstock.plans import backtest, bundles, campaign, ranking, reports, sales_campaign
+from clearstock.plans import backtest, bundles, campaign, clearance, ranking, reports, sales_campaign
 from clearstock.runs import (
     BACKDATED_RUN,
     BACKTEST_MONTHS,
@@ -246,6 +247,19 @@ def budgeted_campaign(spark: SparkSession, tables_dir: str, cfg: CampaignConfig
     return ranking.budgeted_campaign(campaign.excess_campaign(_tables(spark, tables_dir), cfg))
 
 
+def clearance_margin(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """What each tiered item's excess would bring at its discounted price, against what it cost."""
+    t = _tables(spark, tables_dir)
+    costs = valuation.moving_average_ledger(t.movements.where(F.col("warehouse_id") == cfg.warehouse), t.receipt_costs, cfg)
+    return clearance.clearance_margin(campaign.excess_campaign(t, cfg), costs, cfg)
+
+
+def excess_transfers(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
+    """How much of each item's excess other warehouses could use within a year."""
+    t = _tables(spark, tables_dir)
+    return clearance.excess_transfers(campaign.excess_campaign(t, cfg), t.movements, t.balances, cfg)
+
+
 def bundle_partners(spark: SparkSession, tables_dir: str, cfg: CampaignConfig = STANDARD_RUN) -> DataFrame:
     """What customers buy together with each excess item, on at least three documents."""
     t = _tables(spark, tables_dir)

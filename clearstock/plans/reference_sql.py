@@ -371,6 +371,21 @@ counts AS (SELECT item_id, COUNT(*) AS n FROM baskets GROUP BY item_id),
     1,
 )
 
+EXCESS_TRANSFERS_SQL = over_campaign(
+    f"""SELECT item_id, warehouse_id, CAST(year_use AS DECIMAL(28,4)) AS year_use, CAST(need AS DECIMAL(28,4)) AS need_qty,
+       CAST(GREATEST(LEAST(need, excess_qty - (upto - need)), 0) AS DECIMAL(28,4)) AS send_qty
+FROM (SELECT *, SUM(need) OVER (PARTITION BY item_id ORDER BY need DESC, warehouse_id) AS upto
+      FROM (SELECT item_id, warehouse_id, year_use, year_use - GREATEST(stock, 0) AS need
+            FROM (SELECT item_id, warehouse_id, COALESCE(SUM({SIGNED}), 0) AS stock,
+                         COALESCE(SUM(qty) FILTER (WHERE direction = 'S' AND movement_type IN ('21', '22')
+                                                   AND moved_at > TIMESTAMP '2023-06-15'), 0) AS year_use
+                  FROM (SELECT DISTINCT movement_id, item_id, warehouse_id, direction, qty, movement_type, moved_at
+                        FROM movements WHERE status <> '9' AND status <> '' AND moved_at <= {STANDARD_AS_OF})
+                  GROUP BY ALL))
+      WHERE need > 0 AND warehouse_id IN (SELECT warehouse_id FROM balances WHERE warehouse_id NOT IN ('F0', ''))
+        AND item_id IN (SELECT item_id FROM campaign WHERE excess_qty > 0))
+JOIN campaign USING (item_id)"""
+)
 COVER_ALERTS_SQL = STANDARD + f""",
 m AS (SELECT DISTINCT movement_id, item_id, direction, qty, recorded_at FROM movements WHERE {POSTED_F0}),
 levels AS (
@@ -387,6 +402,7 @@ SELECT movement_id, item_id, recorded_at, CAST(stock AS DECIMAL(28,4)) AS stock,
 FROM changes WHERE tier_before IS DISTINCT FROM tier_id"""
 
 REFERENCE_SQL = {
+    "excess_transfers": EXCESS_TRANSFERS_SQL,
     "cover_alerts": COVER_ALERTS_SQL,
     "excess_pareto": EXCESS_PARETO_SQL,
     "budgeted_campaign": BUDGETED_CAMPAIGN_SQL,

@@ -9,7 +9,7 @@ import pytest
 
 from clearstock.config import CampaignConfig
 from clearstock.operators import aliases, history, rates, series
-from clearstock.plans import backtest, bundles, ranking
+from clearstock.plans import backtest, bundles, clearance, ranking
 from fixtures import golden_tables, ts
 
 RUN = CampaignConfig(run_date=datetime(2021, 6, 1), as_of=datetime(2021, 6, 1))
@@ -187,3 +187,32 @@ def test_item_aliases(spark):
         "nothing like it": (None, None, 0, 1, 2),
         "x": (None, None, 0, 1, 2),
     }
+
+
+def test_clearance_margin(spark):
+    campaign = spark.createDataFrame(
+        [("A", 1, Decimal(10), 20, Decimal(5)), ("B", 2, None, None, Decimal(1)), ("C", 1, Decimal(3), None, Decimal(2)), ("D", None, Decimal(9), 5, Decimal(9))],
+        "item_id string, tier_id int, net_price decimal(14,4), discount int, excess_qty decimal(12,2)",
+    )
+    costs = spark.createDataFrame(
+        [
+            (1, "A", "F0", ts("2021-01-01"), 6.0), (3, "A", "F0", ts("2021-02-01"), 9.0), (2, "A", "F0", ts("2021-02-01"), 7.0),
+            (4, "A", "F0", ts("2021-07-01"), 99.0), (5, "A", "F1", ts("2021-03-01"), 99.0), (6, "B", "F0", ts("2021-01-01"), 2.0),
+        ],
+        "movement_id long, item_id string, warehouse_id string, moved_at timestamp_ntz, average_cost double",
+    )
+    found = sorted(tuple(r)[:1] + tuple(r)[3:] for r in clearance.clearance_margin(campaign, costs, RUN).collect())
+    # A: 5 units at 10 less 20 %, which cost 9 each after the last movement up to June.
+    assert found == [("A", 40.0, 9.0, 45.0, -5.0), ("B", None, 2.0, 2.0, None), ("C", 6.0, None, None, None)]
+
+
+def test_excess_goes_to_the_largest_need_first(spark):
+    moves = [("F1", "S", 6, "21"), ("F1", "I", 1, "12"), ("F2", "S", 9, "22"), ("F2", "I", 12, "12"), ("T0", "S", 4, "21"), ("A1", "S", 4, "21"), ("A1", "S", 3, "31")]
+    rows = [(i, "A", wh, way, Decimal(q), "1", kind, ts("2021-05-01"), ts("2021-05-02"), None) for i, (wh, way, q, kind) in enumerate(moves)]
+    movements = golden_tables(spark).movements
+    movements = spark.createDataFrame([*rows, rows[0]], movements.schema)
+    balances = spark.createDataFrame([("B", wh, Decimal(0)) for wh in ("F0", "F1", "F2", "T0", "A1", "")], "item_id string, warehouse_id string, stock decimal(18,4)")
+    campaign = spark.createDataFrame([("A", Decimal(9)), ("B", Decimal(5))], "item_id string, excess_qty decimal(12,2)")
+    found = clearance.excess_transfers(campaign, movements, balances, RUN).collect()
+    # F2 still has 3, so it needs 6; F1 went below 0, which counts as 0.
+    assert sorted(tuple(r)[1:] for r in found) == [("A1", 4, 4, 0), ("F1", 6, 6, 6), ("F2", 9, 6, 3), ("T0", 4, 4, 0)]
