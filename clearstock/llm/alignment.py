@@ -11,6 +11,7 @@ by word, and a Python worker remembers the words it meets most.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -199,7 +200,7 @@ ALIGNED = "doc_id long, row_id long, n_a long, n_b long, n_groups long, n_links
 def _aligned(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """Every document's alignment, with all its linked pairs of ids (a's in the upper 32 bits)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(a_file, b_file)
         row_id = TaskContext.get().partitionId() << 40
         for whole in batches:
@@ -219,6 +220,13 @@ def _aligned(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
                 names = ["doc_id", "row_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns, linked], names=names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # nothing here refers to itself, and collections would only walk through all known words
+        try:
+            yield from aligned(batches)
+        finally:
+            gc.enable()
+
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED)
 
 
@@ -230,6 +238,7 @@ def _with_held_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # its words are not needed any more
         pair, n_docs, best = held.value
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
