@@ -37,7 +37,7 @@ OTHER_SPACE = re.compile(r"[^\S \t\n\f\v]")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE_MARK = "▁"
 #: Limits of what a worker remembers between texts: words in each of two halves, and their longest length.
-KNOWN_UNITS = 100_000
+KNOWN_UNITS = 70_000
 LONGEST_KNOWN = 40
 #: Pairs whose counts every task may hold, at 17 bytes each.
 HELD_PAIRS = 3_000_000
