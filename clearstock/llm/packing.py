@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 UNITS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Words whose ids a Python worker keeps between texts, at about 170 bytes each.
-CACHED_UNITS = 900_000
+CACHED_UNITS = 1_300_000
 LONGEST_CACHED = 48
 POOL_EXAMPLES = 48
 PIECES = (
