@@ -12,9 +12,6 @@ need no padding.
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,52 +21,21 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-#: A run of ASCII white space and the word behind it; no token crosses the end of a word.
-UNITS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
-OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-#: Words whose ids a Python worker keeps between texts, at about 170 bytes each.
-CACHED_UNITS = 1_300_000
-LONGEST_CACHED = 48
-POOL_EXAMPLES = 48
+
+from clearstock.llm.byte_bpe import TokenIds
+
+#: Examples that wait for a place; the more, the fewer are cut.
+POOL_EXAMPLES = 96
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, loss_tokens long,"
     " sequence_id long, offset long"
 )
 
 
-class TextEncoder:
-    """Token ids of whole texts as little-endian 32-bit integers, with the first words met remembered."""
-
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        units = [
-            [t] if OTHER_SPACE.search(t) or any(s in t for s in self.special) else UNITS.findall(t) for t in texts
-        ]
-        new = list(set().union(*units).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        out = [b"".join(map(self.known.__getitem__, us)) for us in units]
-        full = len(self.known) > CACHED_UNITS
-        for unit in new:
-            if full or len(unit) > LONGEST_CACHED:
-                del self.known[unit]
-        return out
-
-
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer_file: str) -> TextEncoder:
+def text_encoder(tokenizer_file: str) -> TokenIds:
     """One encoder for all tasks of a Python worker."""
-    return TextEncoder(tokenizer_file)
+    return TokenIds(tokenizer_file, special_names=True)
 
 
 @dataclass
@@ -195,8 +161,9 @@ def pack_sequences(
         for whole in batches:
             for at in range(0, whole.num_rows, 128):
                 ids, prompts, texts = (c.to_pylist() for c in whole.slice(at, 128).columns)
-                for doc_id, before, tokens in zip(ids, encode(prompts), encode(texts)):
-                    packer.add(Piece(doc_id, before + tokens + end, len(before) // 4))
+                for doc_id, before, text in zip(ids, prompts, texts):
+                    head = encode(before).astype("<u4").tobytes() if before else b""
+                    packer.add(Piece(doc_id, head + encode(text).astype("<u4").tobytes() + end, len(head) // 4))
                 yield placed()
         packer.finish()
         yield placed()

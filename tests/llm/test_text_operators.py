@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clearstock.llm import language, mixing, packing, passages, personal_data, simhash, toxicity
+from clearstock.llm import byte_bpe, language, mixing, packing, passages, personal_data, simhash, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string, bits string"
@@ -161,12 +161,17 @@ def test_packing_is_an_exact_round_trip(docs, nothing):
     assert packing.pack_sequences(nothing, path, 1).count() == 0
 
 
-def test_workers_remember_a_bounded_number_of_words(monkeypatch):
-    monkeypatch.setattr(packing, "CACHED_UNITS", 100)
-    encode = packing.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for i in range(0, 1000, 10):
-        encode([f"word{k} the" for k in range(i, i + 10)])
-        assert len(encode.known) <= 111
+@pytest.mark.parametrize("name, special_names", [("byte_bpe_50k.json", True), ("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)])
+def test_token_ids_equal_those_of_the_library(name, special_names):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = not special_names
+    rng = random.Random(4)
+    odd = ["\n \u3000" * 300_000 + "x", "ab" * 50_000, "\r\n\x1c\x85 \xa0x", "I'm 1½ 😀\u200d🔥  e\u0301 \U000e0001", "don'T  "]
+    words = ["".join(rng.choices("etaoin shr1é-'ß\n漢", k=30)) for _ in range(3000)]
+    encode = byte_bpe.TokenIds(path, special_names)
+    for text in [*filter(None, made_up_texts()), *odd, *words]:
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("tokens, segments", [(1, 64), (20, 64), (35, 64), (35, 8)])
@@ -174,7 +179,7 @@ def test_short_documents_need_no_padding(tokens, segments):
     packer = packing.Packer(2048, segments, 2048, 0)
     for i in range(500):
         packer.add(packing.Piece(i, bytes(4 * tokens), 0))
-        assert len(packer.pool) <= 64
+        assert len(packer.pool) <= packing.POOL_EXAMPLES
     packer.finish()
     lengths: dict[int, int] = {}
     for _, _, length, *_, sequence, _ in packer.placed:
