@@ -5,15 +5,16 @@ one, in bytes for the other. These spans are the coarse cuts. Where several toke
 one character, as with byte fallback, the spans do not say which bytes belong to which
 token; there the tokens' decoded bytes refine the cuts.
 
-No token of either vocabulary reaches over the end of a word, so texts are aligned word
-by word, and a Python worker remembers the words it meets most.
+No token of either vocabulary reaches over the end of a word, so a text can be aligned in
+parts. Words of ASCII letters need no spans, as each of their tokens is as long as its entry
+in the vocabulary; whole rows of them are aligned at once. Other words are aligned one by one,
+and a Python worker remembers those it meets most.
 """
 
 from __future__ import annotations
 
 import gc
 import hashlib
-import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,18 +26,20 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from clearstock.llm.byte_bpe import TokenIds, byte_letters
 from clearstock.llm.links import frozen
 from clearstock.sources.paths import fresh_dir
 
-#: White space and the word behind it.
-UNITS = re.compile(r"[ \t\n\f\v]*[^ \t\n\f\v]+|[ \t\n\f\v]+")
+#: Words of ASCII letters in a row, or one other word, each with the white space before it.
+UNITS = re.compile(
+    r"(?:[ \t\n\f\v]*+[^ \t\n\f\v\x80-\U0010ffff]++(?![\x80-\U0010ffff]))++|[ \t\n\f\v]*[^ \t\n\f\v]+|[ \t\n\f\v]+"
+)
 #: Other white space, at which the tokenizers may cut differently; such texts are one unit.
 OTHER_SPACE = re.compile(r"[^\S \t\n\f\v]")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE_MARK = "▁"
-#: Limits of what a worker remembers between texts: words in each of two halves, and their longest length.
+#: Limits of what a worker remembers between texts: words beyond ASCII in each of two halves, and their longest length.
 KNOWN_UNITS = 70_000
 LONGEST_KNOWN = 40
 #: Pairs whose counts every task may hold, at 17 bytes each.
@@ -46,22 +49,16 @@ HELD_PAIRS = 3_000_000
 Unit = tuple[int, int, str, bytes] | tuple[()]
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letters by which byte-level vocabularies write the 256 bytes."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Tokens:
     """The tokens of many units in a row: ids, the bytes at which they end, and tokens per unit."""
 
-    def __init__(self, ids: list[list[int]], entries: list[bytes], units: list[bytes]):
-        self.counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.ids = np.fromiter(chain.from_iterable(ids), np.int64, int(self.counts.sum()))
-        decoded = [entries[i] for i in self.ids.tolist()]
-        self.decoded_ends = np.cumsum(np.fromiter(map(len, decoded), np.int64, len(decoded)))
+    def __init__(self, ids: np.ndarray, counts: np.ndarray, lengths: np.ndarray):
+        self.ids, self.counts = ids, counts
+        self.decoded_ends = np.cumsum(lengths[ids])
         self.changed: set[int] = set()  # units whose bytes the tokenizer does not keep
+
+    def compare(self, entries: list[bytes], units: list[bytes]) -> None:
+        decoded = [entries[i] for i in self.ids.tolist()]
         if b"".join(decoded) != b"".join(units):
             at = np.cumsum(self.counts) - self.counts
             self.changed = {
@@ -69,13 +66,18 @@ class Tokens:
             }
 
 
+def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many there are of each list."""
+    counts = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int64, int(counts.sum())), counts
+
+
 class Aligner:
     """Aligns texts as a byte-level BPE file (a) and a SentencePiece file (b) cut them."""
 
     def __init__(self, a_file: str, b_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = Tokenizer.from_file(a_file)
-        self.a.encode_special_tokens = True
+        self.a_ids = TokenIds(a_file, special_names=False)
+        self.a = self.a_ids.tokenizer
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_file)
         letters = byte_letters()
         entries = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
@@ -85,9 +87,10 @@ class Aligner:
         self.is_raw_byte = np.array([m is not None for m in raw])
         self.b_bytes = [bytes([int(m[1], 16)]) if m else p.replace(SPACE_MARK, " ").encode() for m, p in zip(raw, pieces)]
         self.space = self.b.piece_to_id(SPACE_MARK)
+        self.a_lengths, self.b_lengths = (np.array([len(x) for x in xs]) for xs in (self.a_bytes, self.b_bytes))
         # Each id as text, before another id of its side and before what follows its side.
-        self.a_texts = [[f"{i}{mark}" for i in range(len(entries))] for mark in ",|"]
-        self.b_texts = [[f"{i}{mark}" for i in range(len(pieces))] for mark in ",;"]
+        sides = [(len(entries), ","), (len(entries), "|"), (len(pieces), ","), (len(pieces), ";")]
+        self.written = np.array([f"{i}{mark}" for n, mark in sides for i in range(n)], object)
         self.recent: dict[str, Unit] = {}
         self.older: dict[str, Unit] = {}
         self.changed: set[str] = set()
@@ -95,10 +98,16 @@ class Aligner:
     def _a_tokens(self, units: list[str], data: list[bytes]) -> tuple[Tokens, np.ndarray]:
         """Tokens of a and where they end. Spans count characters."""
         if units[0].isascii():  # whole characters only: a token's span is as long as its entry
-            tokens = Tokens([e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)], self.a_bytes, data)
+            # White space at the end of a unit would join that of the next one.
+            closed = sum(not u[-1].isspace() for u in units)
+            parts = filter(None, ["".join(units[:closed]), *units[closed:]])
+            ids = np.concatenate([self.a_ids(part) for part in parts]).astype(np.int64)
+            unit_ends = np.cumsum(np.fromiter(map(len, data), np.int64, len(data)))
+            upto = np.searchsorted(np.cumsum(self.a_lengths[ids]), unit_ends, "right")
+            tokens = Tokens(ids, np.diff(upto, prepend=0), self.a_lengths)
             return tokens, tokens.decoded_ends
         found = self.a.encode_batch(units, add_special_tokens=False)
-        tokens = Tokens([e.ids for e in found], self.a_bytes, data)
+        tokens = Tokens(*flat([e.ids for e in found]), self.a_lengths)
         spans = np.array([span for e in found for span in e.offsets], np.int64).reshape(-1, 2)
         letters = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
         widths = 1 + (letters >= 0x80) + (letters >= 0x800) + (letters >= 0x10000)
@@ -115,7 +124,8 @@ class Aligner:
         if units[0].isascii():
             ids = [i or [self.space] for i in self.b.encode(bare, num_threads=1)]
             ids = [i if u[0] == " " or i[0] != self.space else i[1:] for u, i in zip(units, ids)]
-            tokens = Tokens(ids, self.b_bytes, data)
+            tokens = Tokens(*flat(ids), self.b_lengths)
+            tokens.compare(self.b_bytes, data)
             return tokens, tokens.decoded_ends
         ids, ends, at = [], [], 0
         found = self.b.encode(bare, return_type="proto", num_threads=1)
@@ -127,38 +137,40 @@ class Aligner:
             ids.append([i for i, _ in pieces])
             ends += [at + spaced + end for _, end in pieces]
             at += size
-        tokens = Tokens(ids, self.b_bytes, data)
+        tokens = Tokens(*flat(ids), self.b_lengths)
+        tokens.compare(self.b_bytes, data)
         # The bytes of one character all report the end of the character.
         return tokens, np.where(self.is_raw_byte[tokens.ids], tokens.decoded_ends, ends)
 
     def _align(self, units: list[str]) -> list[Unit]:
-        """Align units that are all ASCII, or all not."""
+        """Align units that are all ASCII, or all not; those that end in white space come last."""
         if not units:
             return []
         data = [u.encode() for u in units]
         (a, a_ends), (b, b_ends) = self._a_tokens(units, data), self._b_tokens(units, data)
-        if changed := a.changed | b.changed:
+        if changed := b.changed:  # a keeps all bytes
             kept = iter(self._align([u for k, u in enumerate(units) if k not in changed]))
             return [() if k in changed else next(kept) for k in range(len(units))]
+        unit_ends = np.cumsum(np.fromiter(map(len, data), np.int64, len(data)))
+        ends = np.zeros((2, unit_ends[-1] + 1), bool)
+        ends[0, a_ends] = ends[1, b_ends] = True
         # Between two neighbouring cuts lies one token of each side: one pair.
-        cuts = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
-        shared = np.append(cuts[1:] == cuts[:-1], False)
-        both, cuts = cuts[shared], cuts[~shared]
-        pairs = a.ids[np.searchsorted(a_ends, cuts)] << 32 | b.ids[np.searchsorted(b_ends, cuts)]
+        cuts = np.flatnonzero(ends.any(axis=0))
+        in_a, in_b = ends[:, cuts]
+        pairs = a.ids[np.cumsum(in_a) - in_a] << 32 | b.ids[np.cumsum(in_b) - in_b]
         # The text of a group: the ids of a that end in it, then those of b.
-        texts = []
-        for tokens, ends, (inner, last) in ((a, a_ends, self.a_texts), (b, b_ends, self.b_texts)):
-            closes = (both[np.searchsorted(both, ends)] == ends).tolist()
-            texts.append([(last if c else inner)[i] for i, c in zip(tokens.ids.tolist(), closes)])
-        group = np.concatenate([2 * np.searchsorted(both, a_ends), 2 * np.searchsorted(both, b_ends) + 1])
-        ordered = np.array(texts[0] + texts[1], object)[np.argsort(group, kind="stable")].tolist()
-        unit_ends = np.cumsum(np.fromiter(map(len, data), np.int64, len(data)))
+        both = in_a & in_b
+        group = 2 * (np.cumsum(both) - both)
+        n_a, n_b = len(self.a_lengths), len(self.b_lengths)
+        entries = np.concatenate([a.ids + n_a * both[in_a], 2 * n_a + b.ids + n_b * both[in_b]])
+        order = np.argsort(np.concatenate([group[in_a], group[in_b] + 1]), kind="stable")
+        ordered = self.written[entries[order]].tolist()
         pair_to = np.searchsorted(cuts, unit_ends, "right").tolist()
         text_to = np.cumsum(a.counts + b.counts).tolist()
         raw = pairs.tobytes()
         return [
-            (n_a, n_b, "".join(ordered[t0:t1]), raw[8 * p0 : 8 * p1])
-            for n_a, n_b, t0, t1, p0, p1 in zip(
+            (tokens_a, tokens_b, "".join(ordered[t0:t1]), raw[8 * p0 : 8 * p1])
+            for tokens_a, tokens_b, t0, t1, p0, p1 in zip(
                 a.counts.tolist(), b.counts.tolist(), [0, *text_to], text_to, [0, *pair_to], pair_to
             )
         ]
@@ -175,12 +187,13 @@ class Aligner:
                 known[unit] = self.older[unit]
             else:
                 new.append(unit)
+        new.sort(key=lambda u: u[-1].isspace())
         for part in ([u for u in new if u.isascii()], [u for u in new if not u.isascii()]):
             known.update(zip(part, self._align(part)))
         self.changed.update(u for u in new if not known[u])
         found = [[] if self.changed and not self.changed.isdisjoint(us) else [known[u] for u in us] for us in cut]
         for unit in new:
-            if len(unit) > LONGEST_KNOWN:
+            if unit.isascii() or len(unit) > LONGEST_KNOWN:
                 del known[unit]
         if len(known) > KNOWN_UNITS:  # words not met since the last change are forgotten
             self.recent, self.older = {}, known
