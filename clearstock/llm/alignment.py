@@ -5,10 +5,9 @@ one, in bytes for the other. These spans are the coarse cuts. Where several toke
 one character, as with byte fallback, the spans do not say which bytes belong to which
 token; there the tokens' decoded bytes refine the cuts.
 
-No token of either vocabulary reaches over the end of a word, so a text can be aligned in
-parts. Words of ASCII letters need no spans, as each of their tokens is as long as its entry
-in the vocabulary; whole rows of them are aligned at once. Other words are aligned one by one,
-and a Python worker remembers those it meets most.
+No token of either vocabulary reaches over the end of a word, so texts are aligned word
+by word, and a Python worker remembers the words it meets most. In words of ASCII letters
+each token is as long as its entry in the vocabulary, so no spans are asked for.
 """
 
 from __future__ import annotations
@@ -31,15 +30,13 @@ from clearstock.llm.byte_bpe import TokenIds, byte_letters
 from clearstock.llm.links import frozen
 from clearstock.sources.paths import fresh_dir
 
-#: Words of ASCII letters in a row, or one other word, each with the white space before it.
-UNITS = re.compile(
-    r"(?:[ \t\n\f\v]*+[^ \t\n\f\v\x80-\U0010ffff]++(?![\x80-\U0010ffff]))++|[ \t\n\f\v]*[^ \t\n\f\v]+|[ \t\n\f\v]+"
-)
+#: White space and the word behind it.
+UNITS = re.compile(r"[ \t\n\f\v]*[^ \t\n\f\v]+|[ \t\n\f\v]+")
 #: Other white space, at which the tokenizers may cut differently; such texts are one unit.
 OTHER_SPACE = re.compile(r"[^\S \t\n\f\v]")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 SPACE_MARK = "▁"
-#: Limits of what a worker remembers between texts: words beyond ASCII in each of two halves, and their longest length.
+#: Limits of what a worker remembers between texts: words in each of two halves, and their longest length.
 KNOWN_UNITS = 70_000
 LONGEST_KNOWN = 40
 #: Pairs whose counts every task may hold, at 17 bytes each.
@@ -193,7 +190,7 @@ class Aligner:
         self.changed.update(u for u in new if not known[u])
         found = [[] if self.changed and not self.changed.isdisjoint(us) else [known[u] for u in us] for us in cut]
         for unit in new:
-            if unit.isascii() or len(unit) > LONGEST_KNOWN:
+            if len(unit) > LONGEST_KNOWN:
                 del known[unit]
         if len(known) > KNOWN_UNITS:  # words not met since the last change are forgotten
             self.recent, self.older = {}, known
