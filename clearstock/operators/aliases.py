@@ -2,7 +2,8 @@
 
 Two ids at most two edits apart have a text in common that both turn into by leaving out at
 most two characters. These shortened texts are the join keys, so only likely pairs meet, and
-the exact edit distance decides among them.
+the exact edit distance decides among them. There are about a hundred keys per id, which Spark's
+size estimates do not foresee, so the join is told not to broadcast them.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def item_aliases(sales_doc_lines: DataFrame, products: DataFrame, deduplicate: b
     asked = unknown.select("item_id", F.explode(shortened(F.col("item_id"))).alias("key"))
     items = products.select(F.col("item_id").alias("likely_item_id"), F.explode(shortened(F.col("item_id"))).alias("key"))
     nearest = (
-        asked.join(items, "key")
+        asked.join(items.hint("merge"), "key")
         .select("item_id", "likely_item_id")
         .distinct()
         .withColumn("distance", F.levenshtein("item_id", "likely_item_id"))

@@ -189,6 +189,17 @@ def test_item_aliases(spark):
     }
 
 
+def test_item_aliases_broadcast_no_shortened_ids(spark, scratch):
+    """A small file of ids has a hundred times as many keys, too many for the driver of a large catalogue."""
+    line = ("01", "S", 1, 1, "JT 1", Decimal(2), None)
+    schema = "doc_type string, series string, doc_no bigint, line_no int, item_id string, qty decimal(18,4), net_amount decimal(18,4)"
+    spark.createDataFrame([line], schema).write.parquet(f"{scratch}/lines")
+    spark.createDataFrame([("JT 2",)], "item_id string").write.parquet(f"{scratch}/products")
+    found = aliases.item_aliases(spark.read.parquet(f"{scratch}/lines"), spark.read.parquet(f"{scratch}/products"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan and "BroadcastHashJoin [key#" not in plan
+
+
 def test_clearance_margin(spark):
     campaign = spark.createDataFrame(
         [("A", 1, Decimal(10), 20, Decimal(5)), ("B", 2, None, None, Decimal(1)), ("C", 1, Decimal(3), None, Decimal(2)), ("D", None, Decimal(9), 5, Decimal(9))],
