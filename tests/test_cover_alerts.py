@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from clearstock.config import CampaignConfig
 from clearstock.schemas import MOVEMENTS
-from clearstock.streaming.cover_alerts import read_cover_alerts, run_cover_alerts
+from clearstock.streaming.cover_alerts import NO_TIER, _tier_watch, read_cover_alerts, run_cover_alerts
 from fixtures import golden_tables, ts
 
 RUN = CampaignConfig(run_date=datetime(2023, 10, 9), as_of=datetime(2023, 10, 9))
@@ -52,3 +53,35 @@ def test_restarts_neither_lose_nor_repeat_alerts(spark, scratch, per_file):
             )
     found = read_cover_alerts(spark, f"{scratch}/alerts").drop("recorded_at").collect()
     assert sorted(tuple(r) for r in found) == EXPECTED
+
+
+class HeldValue:
+    """A state value kept in memory, in place of Spark's store."""
+
+    value = None
+    exists = lambda self: self.value is not None
+    get = lambda self: self.value
+
+    def getValueState(self, name, schema):
+        return self
+
+    def update(self, value):
+        self.value = value
+
+
+def test_one_call_follows_many_items():
+    """Large catalogues would otherwise cost a Python call and a state lookup per item."""
+    watch = _tier_watch([(12, 23, 1), (24, 99, 2)])
+    watch.init(HeldValue())
+
+    def arrive(*rows):
+        made = pd.DataFrame(rows, columns=["movement_id", "item_id", "recorded_at", "change"])
+        made = made.assign(recorded_at=pd.to_datetime(made["recorded_at"]), change=made["change"] * 10_000, average=100)
+        found = pd.concat(watch.handleInputRows((0,), iter([made[:2], made[2:]]), None))
+        found["stock"] = found["stock_units"] // 10_000
+        return sorted(zip(*[found[c].tolist() for c in ("movement_id", "item_id", "stock", "tier_before", "tier_after")]))
+
+    first = [(3, "A", "2023-01-03", 12), (2, "B", "2023-01-01", 13), (1, "A", "2023-01-02", 12), (4, None, "2023-01-01", 5)]
+    assert arrive(*first) == [(1, "A", 12, NO_TIER, 1), (2, "B", 13, NO_TIER, 1), (3, "A", 24, 1, 2)]
+    second = [(5, "C", "2023-01-04", 12), (6, None, "2023-01-04", 7), (7, "A", "2023-01-04", -12)]
+    assert arrive(*second) == [(5, "C", 12, NO_TIER, 1), (6, None, 12, NO_TIER, 1), (7, "A", 12, 2, 1)]
