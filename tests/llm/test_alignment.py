@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -92,3 +93,21 @@ def test_odd_rows_and_bounded_memory(spark, monkeypatch):
     for i in range(0, 1000, 10):
         align([f"word{k} the" for k in range(i, i + 10)])
         assert len(align.recent) + len(align.older) <= 2 * 61
+
+
+def test_rows_reach_python_in_small_batches(spark):
+    """Rows with all their pairs are large, so a usual batch of them would fill an executor's memory."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    chosen = spark.conf.get(alignment.BATCH_ROWS_KEY)
+    with alignment.small_batches(spark):
+        found = spark.range(0, 2000, 1, 1).mapInArrow(sizes, "n long").collect()
+    assert max(r["n"] for r in found) <= alignment.BATCH_ROWS
+    assert spark.conf.get(alignment.BATCH_ROWS_KEY) == chosen
+    # No row is left to go through Python later, when the setting is gone.
+    docs = spark.createDataFrame([(1, "made up")], "doc_id long, text string")
+    plan = alignment.align_tokenizers(docs, *FILES)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan
