stockout_periods: one ledger scan and half the shuffled data

Symptom: The query scanned the ledger twice and shuffled about five times what it read.
Evidence: On 2.8 million ledger rows (0.08 GB) it wrote 385 MB of shuffle data, read 463 MB and took 407 JVM CPU seconds a GB. Stocks at each instant were built three times, and nearly every step dealt its rows anew.
Fix: Stock changes are dealt once by item and day and stay there. Only totals per day, opening stocks and the parts of periods are shuffled after that, and both uses of the changes share one scan. A busy item is still spread over its days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 852 -> 462 s, shuffle 4.19 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.41 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 562 -> 403 MB; at 6 GB of input CPU 3366 -> 1937 s, shuffle 25.55 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 738 MB; with hot keys, at 1 GB of input CPU 766 -> 506 s, shuffle 3.84 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.40 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 528 -> 361 MB.

@@ -93,46 +93,53 @@ def stockout_periods(movements: DataFrame, cfg: CampaignConfig) -> DataFrame:
     ``ended_at`` is NULL while it lasts. ``days`` counts full days, to ``as_of`` if it lasts.
     """
     change = F.coalesce(signed_quantity(F.col("direction"), F.col("qty"), cfg.outbound), dec(0))
-    instants = (
+    # Dealt once by item and day, changes stay there: only totals of days and parts of periods move on. Rows without an
+    # item or day are in no period; left out here, they spare the join below a shuffle for a filter of its own.
+    day = F.to_date("at")
+    changes = (
         posted_movements(movements, cfg)
-        .groupBy("item_id", F.to_date("moved_at").alias("day"), F.col("moved_at").alias("at"))
-        .agg(F.sum(change).cast(QTY).alias("change"))
+        .select("item_id", F.col("moved_at").alias("at"), change.alias("change"))
+        .where(F.col("item_id").isNotNull() & day.isNotNull())
+        .repartition("item_id", day)
+        .withColumn("day", day)
     )
-    before = Window.partitionBy("item_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("item_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     opening = (
-        instants.groupBy("item_id", "day")
-        .agg(F.sum("change").alias("change"), F.min("at").alias("first_at"))
-        .select(
-            "item_id",
-            "day",
-            F.coalesce(F.sum("change").over(before), dec(0)).alias("opening"),
-            F.coalesce(F.min("first_at").over(before), F.col("first_at")).alias("first_at"),
-        )
+        changes.groupBy("item_id", "day")
+        .agg(F.sum("change").alias("change"))
+        .select("item_id", "day", F.sum("change").over(earlier_days).alias("opening"))
     )
-    within = Window.partitionBy("item_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Up to and including the instant, so that all movements of one instant have the same stock.
+    within = Window.partitionBy("item_id", "day").orderBy("at")
     stock, at = F.col("stock"), F.col("at")
-    was_out = (stock - F.col("change") <= 0) & (at > F.col("first_at"))
-    states = (
-        instants.join(opening, ["item_id", "day"])
-        .withColumn("stock", (F.col("opening") + F.sum("change").over(within)).cast(QTY))
+    was_out = F.coalesce(F.col("before") <= 0, F.lit(False))
+    carried = F.coalesce("opening", dec(0))
+    parts = (
+        changes.select("item_id", "day", "at", F.sum("change").over(within).alias("moved"))
+        .withColumn("moved_before", F.lag("moved").over(within))
+        .join(opening, ["item_id", "day"])
+        .withColumn("stock", (carried + F.col("moved")).cast(QTY))
+        .withColumn("before", F.coalesce(carried + F.col("moved_before"), "opening"))
         .where((stock <= 0) | was_out)
         .select(
             "item_id",
             "day",
-            "at",
             F.when(stock <= 0, stock).alias("out_stock"),
             F.when(stock > 0, at).alias("ended_at"),
-            F.when((stock <= 0) & ~was_out, at).alias("started_at"),
+            F.max(F.when((stock <= 0) & ~was_out, at)).over(within).alias("started_at"),
         )
+        .groupBy("item_id", "day", "started_at")
+        .agg(F.min("ended_at").alias("ended_at"), F.min("out_stock").alias("lowest_stock"))
     )
-    # A row belongs to the latest start, on its own day or an earlier one.
-    earlier = states.groupBy("item_id", "day").agg(F.max("started_at").alias("last_start"))
-    earlier = earlier.select("item_id", "day", F.max("last_start").over(before).alias("carried"))
+    # Parts that start and end on their day are whole periods. Of the others a day has two at most, the first without a
+    # start; an item's follow each other, and each belongs to the latest start.
+    whole = F.when(F.col("ended_at").isNotNull(), F.col("started_at"))
+    upto = Window.partitionBy("item_id", "whole").orderBy("day", "started_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ended = F.coalesce("ended_at", ts_literal(cfg.as_of_moment))
     return (
-        states.join(earlier, ["item_id", "day"])
-        .withColumn("started_at", F.coalesce(F.max("started_at").over(within), F.col("carried")))
-        .groupBy("item_id", "started_at")
-        .agg(F.min("ended_at").alias("ended_at"), F.min("out_stock").alias("lowest_stock"))
+        parts.withColumn("whole", whole)
+        .withColumn("started_at", F.max("started_at").over(upto))
+        .groupBy("item_id", "whole", "started_at")
+        .agg(F.min("ended_at").alias("ended_at"), F.min("lowest_stock").alias("lowest_stock"))
         .select("item_id", "started_at", "ended_at", F.timestamp_diff("DAY", "started_at", ended).cast("int").alias("days"), "lowest_stock")
     )

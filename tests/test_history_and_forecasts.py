@@ -60,6 +60,40 @@ def test_stockout_periods(spark):
     ]
 
 
+def test_stockout_periods_within_and_across_days(spark):
+    rows = [
+        ("A", "I", "1", "2021-01-01 08:00:00", "2021-01-01"),
+        ("A", "S", "1", "2021-01-01 09:00:00", "2021-01-01"),  # out for an hour
+        ("A", "I", "2", "2021-01-01 10:00:00", "2021-01-01"),
+        ("A", "S", "1", "2021-01-01 11:00:00", "2021-01-01"),  # two at one instant
+        ("A", "S", "1", "2021-01-01 11:00:00", "2021-01-01"),
+        ("A", "S", "4", "2021-01-02 11:00:00", "2021-01-02"),  # out all day
+        ("A", "I", "5", "2021-01-03 11:00:00", "2021-01-03"),
+        ("A", "S", "1", "2021-01-03 12:00:00", "2021-01-03"),
+        ("A", "I", "1", "2021-01-03 13:00:00", "2021-01-03"),
+        ("B", "I", None, "2021-05-31", "2021-05-31"),  # no quantity: out from the start
+        (None, "S", "1", "2021-01-01", "2021-01-01"),
+        ("C", "I", "1", "2021-01-01", "2021-01-01"),
+    ]
+    found = history.stockout_periods(ledger(spark, rows), RUN)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("A", datetime(2021, 1, 1, 9), datetime(2021, 1, 1, 10), 0, Decimal("0")),
+        ("A", datetime(2021, 1, 1, 11), datetime(2021, 1, 3, 11), 2, Decimal("-4")),
+        ("A", datetime(2021, 1, 3, 12), datetime(2021, 1, 3, 13), 0, Decimal("0")),
+        ("B", datetime(2021, 5, 31), None, 1, Decimal("0")),
+    ]
+
+
+def test_stockout_periods_read_the_ledger_once(spark, scratch):
+    """Days' opening stocks and the periods come from the same scan and the same shuffle by item and day."""
+    ledger(spark, [("A", "S", "2", "2021-01-01", "2021-01-01")]).write.parquet(scratch + "/ledger")
+    found = history.stockout_periods(spark.read.parquet(scratch + "/ledger"), RUN)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    assert plan.count(" Exchange ") <= 5
+
+
 def test_intermittent_demand_and_backtest(spark):
     rows = [("A", 2021, 2, 10), ("A", 2021, 2, 10), ("A", 2021, 3, -1), ("A", 2021, 5, 40), ("A", 2021, None, 99)]
     used = spark.createDataFrame([(i, y, m, Decimal(q)) for i, y, m, q in rows], CONSUMPTION)
