@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql.streaming.query import StreamingQuery
 
 from clearstock.config import CampaignConfig
 from clearstock.schemas import MOVEMENTS
@@ -55,6 +56,47 @@ def test_restarts_neither_lose_nor_repeat_alerts(spark, scratch, per_file):
     assert sorted(tuple(r) for r in found) == EXPECTED
 
 
+def arrived(spark, folder, rows):
+    """Writes ledger rows of id, item, quantity and recorded_at, and returns a demand table without that item."""
+    made = [(i, item, "F0", "I", Decimal(qty), "1", "12", ts("2022-01-01"), at and ts(at), None) for i, item, qty, at in rows]
+    spark.createDataFrame(made, MOVEMENTS).coalesce(1).write.parquet(folder)
+    return spark.createDataFrame([("C", 2023, 6, Decimal(4))], "item_id string, year int, month int, qty decimal(18,4)")
+
+
+def test_movements_without_a_time_or_item(spark, scratch):
+    """Movements without a time come last and keep none; those without an item are followed together."""
+    rows = [(1, "E", "0.18", None), (2, "E", "0.12", "2023-01-01 10:00:00.000001"), (3, None, "0.12", "2023-01-02")]
+    demand = arrived(spark, f"{scratch}/ledger", rows)
+    run_cover_alerts(
+        spark, f"{scratch}/ledger", demand, golden_tables(spark).tiers, f"{scratch}/alerts", f"{scratch}/checkpoint", RUN
+    )
+    found = read_cover_alerts(spark, f"{scratch}/alerts").select("movement_id", "item_id", "recorded_at", "tier_before", "tier_after")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "E", None, 1, 2),
+        (2, "E", datetime(2023, 1, 1, 10, 0, 0, 1), None, 1),
+        (3, None, datetime(2023, 1, 2), None, 1),
+    ]
+
+
+def test_movements_join_demand_where_their_state_is(spark, scratch, monkeypatch):
+    """Movements are dealt by id and by item group, and not once more for the join with demand."""
+    demand = arrived(spark, f"{scratch}/ledger", [(1, "E", "0.12", "2023-01-01")])
+    plans, wait = [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(
+        StreamingQuery, "awaitTermination", lambda query: (wait(query), plans.append(query._jsq.explainInternal(False)))
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run_cover_alerts(
+            spark, f"{scratch}/ledger", demand, golden_tables(spark).tiers, f"{scratch}/alerts", f"{scratch}/checkpoint", RUN
+        )
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    movements = plans[0].split("SortMergeJoin")
+    assert "Exchange" not in movements[0]
+    assert movements[1].count("Exchange hashpartitioning(movement_id") == 1
+
+
 class HeldValue:
     """A state value kept in memory, in place of Spark's store."""
 

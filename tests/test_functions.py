@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clearstock.config import CampaignConfig
 from clearstock.functions.codes import not_void, posted
-from clearstock.functions.dates import month_key, parse_day_first, ts_literal
+from clearstock.functions.dates import epoch_micros, month_key, parse_day_first, ts_literal
 from clearstock.functions.numbers import (
     convert_currency,
     fits_width,
@@ -50,6 +50,17 @@ def test_dates(spark):
     assert row.d == date(2023, 10, 9) and row.m == "2024-02"
 
 
+def test_epoch_micros_ignores_the_session_time_zone(spark):
+    moment = datetime(2024, 3, 31, 2, 30, 0, 7)  # skipped by clocks in Berlin
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        row = one(spark, epoch_micros(ts_literal(moment)).alias("t"), epoch_micros(ts_literal(datetime(1969, 12, 31, 23, 59, 59))).alias("before"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.t, row.before) == ((moment - datetime(1970, 1, 1)) // timedelta(microseconds=1), -1_000_000)
+
+
 def test_codes(spark):
     df = spark.createDataFrame([("1",), ("9",), ("",), (None,)], "status string")
     got = df.select("status", posted(F.col("status"), "9").alias("p"), not_void(F.col("status"), "9").alias("v"))
